@@ -144,3 +144,72 @@ GROUP BY player_name
 def kills_by_name(player_matches: DataFrame) -> DataFrame:
     """Total kills per exact player name; every name appears (the documented ad-hoc query)."""
     return player_matches.groupBy("player_name").agg(F.sum("kills").alias("kills"))
+
+
+# SQL over the stored tables (views named after them) stating what each
+# leaderboard returns; the tests compare the operators with these in DuckDB.
+
+DATASET_SUMMARY_SQL = """
+SELECT (SELECT count(*) FROM matches) AS matches,
+       (SELECT count(*) FROM player_matches) AS player_rows,
+       (SELECT count(DISTINCT account_id) FROM player_matches) AS unique_players
+"""
+
+TOP_KILLS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY kills DESC NULLS LAST, account_id ASC NULLS LAST, player_name NULLS FIRST)
+            AS INTEGER) AS rank_no, *
+FROM (SELECT account_id, player_name, count(*) AS games, CAST(sum(kills) AS BIGINT) AS kills,
+             CAST(sum(deaths) AS BIGINT) AS deaths, CAST(sum(assists) AS BIGINT) AS assists,
+             round(avg(kda) * 100) / 100 AS avg_kda
+      FROM player_matches GROUP BY account_id, player_name)
+QUALIFY rank_no <= 10
+"""
+
+_GAME_ROWS = """
+SELECT p.match_id, p.player_id, p.player_name, replace(p.hero_name, 'npc_dota_hero_', '') AS hero,
+       round(m.duration_minutes * 100) / 100 AS match_minutes, p.net_worth,
+       round(p.net_worth / nullif(m.duration_minutes, 0) * 100) / 100 AS net_worth_per_min
+FROM player_matches p JOIN matches m USING (match_id)
+"""
+
+TOP_NET_WORTH_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY net_worth DESC NULLS LAST, match_id, player_id) AS INTEGER) AS rank_no,
+       match_id, player_id, player_name, hero, match_minutes, net_worth
+FROM ({_GAME_ROWS}) QUALIFY rank_no <= 10
+"""
+
+NET_WORTH_PER_MINUTE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY net_worth_per_min DESC NULLS LAST, match_id, player_id) AS INTEGER)
+           AS rank_no,
+       match_id, player_id, player_name, hero, match_minutes, net_worth, net_worth_per_min
+FROM ({_GAME_ROWS}) QUALIFY rank_no <= 10
+"""
+
+DAMAGE_EFFICIENCY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY hero_damage_per_1k_net_worth DESC NULLS LAST, match_id, player_id)
+            AS INTEGER) AS rank_no, *
+FROM (SELECT match_id, player_id, player_name, replace(hero_name, 'npc_dota_hero_', '') AS hero,
+             hero_damage, net_worth, round(hero_damage / net_worth * 1000 * 100) / 100 AS hero_damage_per_1k_net_worth
+      FROM player_matches WHERE net_worth > 0)
+QUALIFY rank_no <= 10
+"""
+
+TEAMFIGHT_PARTICIPATION_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY avg_teamfight_participation_pct DESC NULLS LAST,
+                                        account_id ASC NULLS LAST, player_name NULLS FIRST) AS INTEGER) AS rank_no, *
+FROM (SELECT account_id, player_name, count(*) AS games,
+             round(avg(teamfight_participation) * 100 * 100) / 100 AS avg_teamfight_participation_pct,
+             round(min(teamfight_participation) * 100 * 100) / 100 AS lowest_game_pct,
+             round(max(teamfight_participation) * 100 * 100) / 100 AS highest_game_pct
+      FROM player_matches GROUP BY account_id, player_name)
+QUALIFY rank_no <= 10
+"""
+
+LOW_ECONOMY_IMPACT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY impact_score DESC NULLS LAST, match_id, player_id) AS INTEGER) AS rank_no, *
+FROM (SELECT match_id, player_id, player_name, replace(hero_name, 'npc_dota_hero_', '') AS hero,
+             net_worth, hero_damage, round(teamfight_participation * 100 * 100) / 100 AS teamfight_participation_pct,
+             round((hero_damage * teamfight_participation) / net_worth * 1000 * 100) / 100 AS impact_score
+      FROM player_matches WHERE net_worth > 0 AND teamfight_participation IS NOT NULL)
+QUALIFY rank_no <= 10
+"""

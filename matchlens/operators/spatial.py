@@ -256,3 +256,161 @@ def hero_movement_density(samples: DataFrame, bounds: Bounds, size: int = GRID_S
         histogram_cell(F.col("normalized_x"), size).alias("grid_x"),
         histogram_cell(F.col("normalized_y"), size).alias("grid_y"),
     ).agg(F.count(F.lit(1)).alias("seconds"))
+
+
+# SQL over the stored tables (views named after them) stating what each
+# operator returns, for the default grid of 10 cells and exposure of 60; the
+# tests compare the operators with these in DuckDB.
+
+def _histogram_cell_sql(v: str, size: int = GRID_SIZE) -> str:
+    """Count of interior histogram edges ``i * (1.0 / size)`` that are ``<= v``."""
+    edges = " + ".join(
+        f"CASE WHEN CAST({i} AS DOUBLE) * (CAST(1 AS DOUBLE) / {size}) <= {v} THEN 1 ELSE 0 END"
+        for i in range(1, size)
+    )
+    return f"CAST(({edges}) AS INTEGER)"
+
+
+IN_BOUNDS_SQL = """
+WITH g AS (
+    SELECT DISTINCT match_id, player_id, sample_index, game_time_seconds, x, y, net_worth
+    FROM player_timeseries WHERE game_time_seconds >= 0
+), d AS (
+    SELECT *, net_worth - lag(net_worth) OVER w AS net_worth_delta
+    FROM g WINDOW w AS (PARTITION BY match_id, player_id ORDER BY sample_index)
+), n AS (
+    SELECT d.*, (x - b.xmin) / (b.xmax - b.xmin) AS normalized_x, (y - b.ymin) / (b.ymax - b.ymin) AS normalized_y
+    FROM d, map_bounds b
+), inb AS (
+    SELECT * FROM n WHERE normalized_x BETWEEN 0 AND 1 AND normalized_y BETWEEN 0 AND 1
+)
+"""
+
+NORMALIZE_POSITIONS_SQL = IN_BOUNDS_SQL + """
+SELECT match_id, player_id, sample_index, x, y, normalized_x, normalized_y, net_worth_delta FROM inb
+"""
+
+COORDINATE_RANGE_SQL = """
+SELECT match_id, player_id,
+       round(min(x) * 100) / 100 AS min_x, round(max(x) * 100) / 100 AS max_x,
+       round(min(y) * 100) / 100 AS min_y, round(max(y) * 100) / 100 AS max_y
+FROM player_timeseries WHERE game_time_seconds >= 0
+GROUP BY match_id, player_id
+"""
+
+NORMALIZED_RANGE_SQL = IN_BOUNDS_SQL + """
+SELECT match_id, player_id,
+       round(min(normalized_x) * 10000) / 10000 AS min_normalized_x,
+       round(max(normalized_x) * 10000) / 10000 AS max_normalized_x,
+       round(min(normalized_y) * 10000) / 10000 AS min_normalized_y,
+       round(max(normalized_y) * 10000) / 10000 AS max_normalized_y
+FROM n GROUP BY match_id, player_id
+"""
+
+GRID_CELLS_SQL = IN_BOUNDS_SQL + """
+SELECT match_id, player_id, sample_index,
+       CAST(least(9, greatest(0, floor(normalized_x * 10))) AS INTEGER) AS grid_x,
+       CAST(least(9, greatest(0, floor(normalized_y * 10))) AS INTEGER) AS grid_y
+FROM inb
+"""
+
+SPATIAL_GROWTH_CELLS_SQL = IN_BOUNDS_SQL + """, cells AS (
+    SELECT match_id, player_id,
+           CAST(least(9, greatest(0, floor(normalized_x * 10))) AS INTEGER) AS grid_x,
+           CAST(least(9, greatest(0, floor(normalized_y * 10))) AS INTEGER) AS grid_y,
+           count(*) AS growth_events, CAST(sum(net_worth_delta) AS BIGINT) AS total_nw_growth,
+           max(net_worth_delta) AS max_nw_growth,
+           sum(normalized_x) AS sx, sum(normalized_y) AS sy
+    FROM inb WHERE net_worth_delta > 0
+    GROUP BY ALL
+), growth AS (
+    SELECT match_id, player_id, grid_x, grid_y, growth_events, total_nw_growth,
+           round(100 * total_nw_growth / sum(total_nw_growth) OVER (PARTITION BY match_id, player_id) * 100) / 100
+               AS growth_share_pct,
+           round(total_nw_growth / growth_events * 100) / 100 AS avg_nw_growth,
+           max_nw_growth,
+           round(sx / growth_events * 10000) / 10000 AS avg_normalized_x,
+           round(sy / growth_events * 10000) / 10000 AS avg_normalized_y
+    FROM cells
+)
+"""
+
+SPATIAL_GROWTH_SQL = SPATIAL_GROWTH_CELLS_SQL + "SELECT * FROM growth"
+
+SPATIAL_CONCENTRATION_SQL = SPATIAL_GROWTH_CELLS_SQL + """
+SELECT match_id, player_id,
+       list_reduce(list(growth_share_pct ORDER BY rn), lambda a, b: a + b) AS top_share
+FROM (SELECT *, row_number() OVER (PARTITION BY match_id, player_id
+                                   ORDER BY total_nw_growth DESC, grid_y, grid_x) AS rn FROM growth)
+WHERE rn <= 5
+GROUP BY match_id, player_id
+"""
+
+HISTOGRAM_SQL = IN_BOUNDS_SQL + f""", h AS (
+    SELECT match_id, player_id, {_histogram_cell_sql("normalized_x")} AS grid_x,
+           {_histogram_cell_sql("normalized_y")} AS grid_y, net_worth_delta
+    FROM inb
+), cells AS (
+    SELECT match_id, player_id, grid_x, grid_y, count(*) AS seconds,
+           CAST(sum(net_worth_delta) FILTER (WHERE net_worth_delta > 0) AS BIGINT) AS nw_growth
+    FROM h GROUP BY ALL
+), grid AS (
+    SELECT p.match_id, p.player_id, CAST(gx.i AS INTEGER) AS grid_x, CAST(gy.i AS INTEGER) AS grid_y,
+           coalesce(c.seconds, 0) AS seconds, CAST(coalesce(c.nw_growth, 0) AS BIGINT) AS nw_growth,
+           CASE WHEN coalesce(c.seconds, 0) >= 60 THEN coalesce(c.nw_growth, 0) / c.seconds ELSE 0.0 END
+               AS nw_per_second
+    FROM (SELECT DISTINCT match_id, player_id FROM cells) p
+    CROSS JOIN range(10) gx(i) CROSS JOIN range(10) gy(i)
+    LEFT JOIN cells c ON c.match_id = p.match_id AND c.player_id = p.player_id
+        AND c.grid_x = gx.i AND c.grid_y = gy.i
+)
+"""
+
+MOVEMENT_DENSITY_SQL = HISTOGRAM_SQL + "SELECT match_id, player_id, grid_x, grid_y, seconds FROM cells"
+
+GROWTH_DENSITY_SQL = HISTOGRAM_SQL + """
+SELECT match_id, player_id, grid_x, grid_y, nw_growth FROM cells WHERE nw_growth IS NOT NULL
+"""
+
+EFFICIENCY_GRID_SQL = HISTOGRAM_SQL + "SELECT * FROM grid"
+
+TOP_EFFICIENCY_CELLS_SQL = HISTOGRAM_SQL + """
+SELECT match_id, player_id, CAST(rank_no AS INTEGER) AS rank_no, grid_x, grid_y, seconds, nw_growth, nw_per_second
+FROM (SELECT *, row_number() OVER (PARTITION BY match_id, player_id
+                                   ORDER BY nw_per_second DESC, grid_y, grid_x) AS rank_no
+      FROM grid WHERE seconds >= 60)
+WHERE rank_no <= 15
+"""
+
+SPATIAL_SUMMARY_SQL = HISTOGRAM_SQL + """
+SELECT s.match_id, s.player_id, s.in_bounds_samples, s.positive_events, s.positive_growth,
+       c.movement_grid_total, c.growth_grid_total
+FROM (SELECT match_id, player_id, count(*) AS in_bounds_samples,
+             count(*) FILTER (WHERE net_worth_delta > 0) AS positive_events,
+             CAST(coalesce(sum(net_worth_delta) FILTER (WHERE net_worth_delta > 0), 0) AS BIGINT) AS positive_growth
+      FROM inb GROUP BY ALL) s
+JOIN (SELECT match_id, player_id, CAST(sum(seconds) AS BIGINT) AS movement_grid_total,
+             CAST(coalesce(sum(nw_growth), 0) AS BIGINT) AS growth_grid_total
+      FROM cells GROUP BY ALL) c USING (match_id, player_id)
+"""
+
+HEATMAP_LAYERS_SQL = HISTOGRAM_SQL + """
+SELECT match_id, player_id, layer, grid_x, grid_y, CASE WHEN v > 0 THEN v END AS cell_value
+FROM (
+    SELECT match_id, player_id, 'movement' AS layer, grid_x, grid_y, CAST(seconds AS DOUBLE) AS v FROM grid
+    UNION ALL
+    SELECT match_id, player_id, 'growth', grid_x, grid_y, CAST(nw_growth AS DOUBLE) FROM grid
+    UNION ALL
+    SELECT match_id, player_id, 'efficiency', grid_x, grid_y, nw_per_second FROM grid
+)
+"""
+
+HERO_MOVEMENT_DENSITY_SQL = f"""
+WITH n AS (
+    SELECT hero_id, (x - b.xmin) / (b.xmax - b.xmin) AS nx, (y - b.ymin) / (b.ymax - b.ymin) AS ny
+    FROM player_timeseries, map_bounds b WHERE game_time_seconds >= 0
+)
+SELECT hero_id, {_histogram_cell_sql("nx")} AS grid_x, {_histogram_cell_sql("ny")} AS grid_y, count(*) AS seconds
+FROM n WHERE nx BETWEEN 0 AND 1 AND ny BETWEEN 0 AND 1
+GROUP BY ALL
+"""

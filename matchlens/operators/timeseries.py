@@ -185,3 +185,92 @@ def team_net_worth_advantage(samples: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(dire, nw)), F.lit(0)).cast("bigint").alias("dire_net_worth"),
     )
     return agg.withColumn("advantage", F.col("radiant_net_worth") - F.col("dire_net_worth"))
+
+
+# SQL over the stored tables (views named after them) stating what each
+# operator returns; the tests compare the operators with these in DuckDB.
+
+GAMEPLAY_DELTAS_SQL = """
+WITH g AS (
+    SELECT DISTINCT match_id, player_id, sample_index, game_time_seconds, x, y, net_worth
+    FROM player_timeseries
+    WHERE game_time_seconds >= 0
+), d AS (
+    SELECT *,
+           lag(net_worth) OVER w AS prev_net_worth,
+           net_worth - lag(net_worth) OVER w AS net_worth_delta
+    FROM g
+    WINDOW w AS (PARTITION BY match_id, player_id ORDER BY sample_index)
+)
+"""
+
+SAMPLE_DELTAS_SQL = GAMEPLAY_DELTAS_SQL + """
+SELECT match_id, player_id, sample_index, game_time_seconds, x, y, net_worth, net_worth_delta FROM d
+"""
+
+PLAYER_COVERAGE_SQL = """
+SELECT match_id, player_id, account_id, player_name, hero_name, is_radiant,
+       min(game_time_seconds) AS first_second, max(game_time_seconds) AS last_second,
+       count(*) AS samples
+FROM player_timeseries
+GROUP BY ALL
+"""
+
+MINUTE_LAST_SQL = """
+WITH s AS (
+    SELECT *, CAST(floor(game_time_seconds / 60) AS BIGINT) AS minute
+    FROM player_timeseries WHERE game_time_seconds >= 0
+), last AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY match_id, player_id, minute ORDER BY game_time_seconds DESC, sample_index DESC) AS rn
+        FROM s) WHERE rn = 1
+)
+"""
+
+MINUTE_SNAPSHOTS_SQL = MINUTE_LAST_SQL + """
+SELECT match_id, player_id, minute, round(game_time_seconds * 100) / 100 AS game_second,
+       net_worth, xp, round(x * 100) / 100 AS x, round(y * 100) / 100 AS y
+FROM last
+"""
+
+MINUTE_GROWTH_SQL = MINUTE_LAST_SQL + """, g AS (
+SELECT match_id, player_id, minute, net_worth,
+       net_worth - lag(net_worth) OVER w AS net_worth_gained,
+       xp, xp - lag(xp) OVER w AS xp_gained,
+       round(x * 100) / 100 AS x, round(y * 100) / 100 AS y
+FROM last
+WINDOW w AS (PARTITION BY match_id, player_id ORDER BY minute)
+)
+SELECT * FROM g
+"""
+
+BEST_MINUTES_SQL = MINUTE_GROWTH_SQL.replace("SELECT * FROM g", """
+SELECT match_id, player_id, CAST(rank_no AS INTEGER) AS rank_no, minute, net_worth_gained, net_worth, x, y
+FROM (SELECT *, row_number() OVER (PARTITION BY match_id, player_id
+                                   ORDER BY net_worth_gained DESC, minute) AS rank_no
+      FROM g WHERE net_worth_gained IS NOT NULL)
+WHERE rank_no <= 10
+""")
+
+DELTA_STATS_SQL = GAMEPLAY_DELTAS_SQL + """
+SELECT match_id, player_id,
+       count(*) FILTER (WHERE prev_net_worth IS NOT NULL) AS snapshots,
+       CASE WHEN snapshots > 0 THEN count(*) FILTER (WHERE net_worth_delta > 0) END AS positive_snapshots,
+       CASE WHEN snapshots > 0 THEN count(*) FILTER (WHERE net_worth_delta = 0) END AS zero_snapshots,
+       CASE WHEN snapshots > 0 THEN count(*) FILTER (WHERE net_worth_delta < 0) END AS negative_snapshots,
+       CAST(sum(net_worth_delta) FILTER (WHERE net_worth_delta > 0) AS BIGINT) AS total_positive_growth
+FROM d
+GROUP BY match_id, player_id
+"""
+
+TEAM_NET_WORTH_ADVANTAGE_SQL = MINUTE_LAST_SQL + """
+SELECT match_id, minute,
+       count(*) FILTER (WHERE net_worth IS NOT NULL AND is_radiant) AS radiant_players,
+       count(*) FILTER (WHERE net_worth IS NOT NULL AND NOT is_radiant) AS dire_players,
+       CAST(coalesce(sum(net_worth) FILTER (WHERE is_radiant), 0) AS BIGINT) AS radiant_net_worth,
+       CAST(coalesce(sum(net_worth) FILTER (WHERE NOT is_radiant), 0) AS BIGINT) AS dire_net_worth,
+       radiant_net_worth - dire_net_worth AS advantage
+FROM last
+GROUP BY match_id, minute
+"""

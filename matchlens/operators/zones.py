@@ -226,3 +226,92 @@ def camp_share_by_hero(
     return per_hero.withColumn(
         "camp_share", _share(F.col("camp_positive_growth"), F.col("total_positive_growth"))
     )
+
+
+# SQL over the stored tables (views named after them) stating what each
+# operator returns; the tests compare the operators with these in DuckDB.
+
+ASSIGNED_SQL = """
+WITH g AS (
+    SELECT DISTINCT match_id, player_id, sample_index, game_time_seconds, x, y, net_worth, hero_id
+    FROM player_timeseries WHERE game_time_seconds >= 0
+), d AS (
+    SELECT *, net_worth - lag(net_worth) OVER w AS net_worth_delta
+    FROM g WINDOW w AS (PARTITION BY match_id, player_id ORDER BY sample_index)
+), z AS (
+    SELECT zone_order, id AS camp_id, type AS camp_type, center.x AS cx, center.y AS cy, zone.rx AS rx, zone.ry AS ry
+    FROM camp_zones
+), pairs AS (
+    SELECT d.match_id, d.player_id, d.sample_index, z.zone_order, z.camp_id, z.camp_type,
+           sqrt((d.x - z.cx) * (d.x - z.cx) + (d.y - z.cy) * (d.y - z.cy)) AS dist
+    FROM d JOIN z ON z.rx > 0 AND z.ry > 0 AND d.x IS NOT NULL AND d.y IS NOT NULL
+        AND ((d.x - z.cx) / z.rx) * ((d.x - z.cx) / z.rx) + ((d.y - z.cy) / z.ry) * ((d.y - z.cy) / z.ry) <= 1
+), best AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY match_id, player_id, sample_index ORDER BY dist, zone_order) AS rn
+        FROM pairs) WHERE rn = 1
+), a AS (
+    SELECT d.*, best.camp_id, best.camp_type
+    FROM d LEFT JOIN best USING (match_id, player_id, sample_index)
+), summary AS (
+    SELECT match_id, player_id, camp_id, camp_type, count(*) AS seconds_near_camp,
+           CAST(sum(greatest(coalesce(net_worth_delta, 0), 0)) AS BIGINT) AS positive_nw_growth,
+           CAST(max(greatest(coalesce(net_worth_delta, 0), 0)) AS BIGINT) AS max_positive_delta,
+           min(game_time_seconds) AS first_second, max(game_time_seconds) AS last_second,
+           positive_nw_growth / seconds_near_camp AS nw_growth_per_second
+    FROM a WHERE camp_id IS NOT NULL AND camp_type IS NOT NULL
+    GROUP BY match_id, player_id, camp_id, camp_type
+), contribution AS (
+    SELECT match_id, player_id, max(hero_id) AS hero_id,
+           CAST(coalesce(sum(net_worth_delta) FILTER (WHERE net_worth_delta > 0), 0) AS BIGINT) AS total_positive_growth,
+           CAST(coalesce(sum(greatest(coalesce(net_worth_delta, 0), 0))
+                FILTER (WHERE camp_id IS NOT NULL AND camp_type IS NOT NULL), 0) AS BIGINT) AS camp_positive_growth
+    FROM a GROUP BY match_id, player_id
+)
+"""
+
+ZONE_CONTAINMENT_SQL = ASSIGNED_SQL + "SELECT match_id, player_id, sample_index, camp_id, zone_order FROM pairs"
+
+ASSIGN_CAMPS_SQL = ASSIGNED_SQL + """
+SELECT match_id, player_id, sample_index, game_time_seconds, x, y, net_worth, net_worth_delta, camp_id, camp_type FROM a
+"""
+
+CAMP_SUMMARY_SQL = ASSIGNED_SQL + "SELECT * FROM summary"
+
+CAMP_REPORT_SQL = ASSIGNED_SQL + """
+SELECT match_id, player_id, CAST(rank_no AS INTEGER) AS rank_no, camp_id, camp_type, seconds_near_camp,
+       positive_nw_growth, round_even(nw_growth_per_second * 100, 0) / 100 AS nw_growth_per_second,
+       max_positive_delta,
+       round_even(first_second / 60 * 100, 0) / 100 AS first_minute,
+       round_even(last_second / 60 * 100, 0) / 100 AS last_minute
+FROM (SELECT *, row_number() OVER (PARTITION BY match_id, player_id
+                                   ORDER BY positive_nw_growth DESC, camp_id) AS rank_no FROM summary)
+WHERE rank_no <= 20
+"""
+
+CAMP_COVERAGE_SQL = ASSIGNED_SQL + """
+SELECT match_id, player_id, count(*) AS gameplay_samples, count(camp_id) AS samples_in_zone
+FROM a GROUP BY match_id, player_id
+"""
+
+CAMP_CONTRIBUTION_SQL = ASSIGNED_SQL + """
+SELECT match_id, player_id, total_positive_growth, camp_positive_growth,
+       CASE WHEN total_positive_growth = 0 THEN 0.0
+            ELSE camp_positive_growth / total_positive_growth * 100 END AS camp_share
+FROM contribution
+"""
+
+CAMP_SHARE_BY_HERO_SQL = ASSIGNED_SQL + """
+SELECT hero_id, count(*) AS players,
+       CAST(sum(total_positive_growth) AS BIGINT) AS total_positive_growth,
+       CAST(sum(camp_positive_growth) AS BIGINT) AS camp_positive_growth,
+       CASE WHEN sum(total_positive_growth) = 0 THEN 0.0
+            ELSE sum(camp_positive_growth) / sum(total_positive_growth) * 100 END AS camp_share
+FROM contribution GROUP BY hero_id
+"""
+
+CAMP_ZONES_SQL = """
+SELECT CAST(zone_order AS INTEGER) AS zone_order, id AS camp_id, type AS camp_type,
+       center.x AS center_x, center.y AS center_y, zone.rx AS rx, zone.ry AS ry
+FROM camp_zones
+"""
