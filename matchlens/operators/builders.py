@@ -103,3 +103,61 @@ def game_clock(samples: DataFrame, matches: DataFrame, ticks_per_second: float =
         "match_id", "player_id", "sample_index", "tick",
         seconds.alias("game_time_seconds"), (seconds / F.lit(60.0)).alias("game_time_minutes"),
     )
+
+
+# SQL over the stored tables (views named after them) stating what the builders
+# return; the tests compare the operators with these in DuckDB.
+
+DOCUMENTS_SQL = r"""
+WITH docs AS (
+    SELECT *, TRY_CAST(regexp_extract(source_file, '(?:^|/)(\d+)\.dem[^/]*$', 1) AS BIGINT) AS expected_match_id
+    FROM parsed_matches
+    QUALIFY row_number() OVER (PARTITION BY source_file) = 1
+), pl AS (
+    SELECT source_file, expected_match_id, match_id, game_start_tick,
+           unnest(players) AS p, CAST(generate_subscripts(players, 1) - 1 AS INTEGER) AS roster_position
+    FROM docs
+), sized AS (
+    SELECT *, coalesce(len(p.position_log), 0) AS n_pos, coalesce(len(p.net_worth_t), 0) AS n_nw,
+           coalesce(len(p.xp_t), 0) AS n_xp
+    FROM pl
+), built AS (
+    SELECT source_file, expected_match_id, match_id, p.player_id AS player_id, p.account_id AS account_id,
+           p.player_name AS player_name, p.hero_id AS hero_id, p.hero_name AS hero_name, p.is_radiant AS is_radiant,
+           CAST(i AS BIGINT) AS sample_index, p.position_log[i + 1].tick AS tick,
+           (p.position_log[i + 1].tick - game_start_tick) / 30.0 AS game_time_seconds,
+           (p.position_log[i + 1].tick - game_start_tick) / 30.0 / 60 AS game_time_minutes,
+           p.position_log[i + 1].x AS x, p.position_log[i + 1].y AS y,
+           p.net_worth_t[i + 1] AS net_worth, p.xp_t[i + 1] AS xp
+    FROM (SELECT *, unnest(range(n_pos)) AS i FROM sized WHERE n_pos = n_nw AND n_nw = n_xp AND n_pos > 0)
+)
+"""
+
+BUILD_MATCH_SQL = DOCUMENTS_SQL + """
+SELECT source_file, match_id, leagueid AS league_id, duration_seconds, duration_minutes, pre_game_duration,
+       radiant_team_id, radiant_team_name, radiant_team_tag, dire_team_id, dire_team_name, dire_team_tag,
+       radiant_score, dire_score, radiant_win, first_blood_time, game_mode, game_start_tick, game_end_tick,
+       tower_status_radiant, tower_status_dire, barracks_status_radiant, barracks_status_dire
+FROM docs
+"""
+
+BUILD_PLAYER_MATCH_SQL = DOCUMENTS_SQL + """
+SELECT source_file, match_id, p.player_id, p.account_id, p.steam_id, p.player_name, p.team, p.is_radiant,
+       p.hero_id, p.hero_name, p.win, p.kills, p.deaths, p.assists, p.kda, p.last_hits, p.denies, p.net_worth,
+       p.level, p.hero_damage, p.hero_healing, p.tower_damage, p.buyback_count, p.rune_pickups, p.obs_placed,
+       p.sen_placed, p.lane_role, p.lane_efficiency_pct, p.teamfight_participation
+FROM pl
+"""
+
+BUILD_PLAYER_TIMESERIES_SQL = DOCUMENTS_SQL + """
+SELECT source_file, match_id, player_id, account_id, player_name, hero_id, hero_name, is_radiant, sample_index,
+       tick, game_time_seconds, game_time_minutes, x, y, net_worth, xp
+FROM built
+"""
+
+GAME_CLOCK_SQL = """
+SELECT t.match_id, t.player_id, t.sample_index, t.tick,
+       (t.tick - m.game_start_tick) / 30.0 AS game_time_seconds,
+       (t.tick - m.game_start_tick) / 30.0 / 60 AS game_time_minutes
+FROM player_timeseries t JOIN matches m USING (match_id)
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
-from .builders import player_series, players
+from .builders import DOCUMENTS_SQL, player_series, players
 
 ERROR, WARNING, NOTE = "error", "warning", "note"
 
@@ -128,8 +128,7 @@ def lane_efficiency_checks(docs: DataFrame) -> DataFrame:
     return o.select(
         "match_id", F.lit("player_match").alias("dataset"), F.lit("lane_efficiency_range").alias("rule"),
         "severity",
-        F.format_string("player %s: %s", F.coalesce(F.col("player_id").cast("string"), F.lit("null")),
-                        F.col("lane_efficiency_pct").cast("string")).alias("observed"),
+        F.format_string("player %s", F.coalesce(F.col("player_id").cast("string"), F.lit("null"))).alias("observed"),
     )
 
 
@@ -141,33 +140,34 @@ def _built_players(docs: DataFrame) -> DataFrame:
         "expected_match_id", "source_file", "match_id", "roster_position",
         F.col("p.player_id").alias("player_id"),
         n.alias("sample_rows"),
-        F.exists("p.position_log", lambda e: e["tick"].isNull()).alias("tick_null"),
-        F.exists("p.net_worth_t", lambda v: v.isNull()).alias("nw_null"),
-        F.exists("p.xp_t", lambda v: v.isNull()).alias("xp_null"),
+        F.size(F.filter("p.position_log", lambda e: e["tick"].isNull())).alias("tick_null"),
+        F.size(F.filter("p.net_worth_t", lambda v: v.isNull())).alias("nw_null"),
+        F.size(F.filter("p.xp_t", lambda v: v.isNull())).alias("xp_null"),
     ).filter(F.col("sample_rows") > 0)
 
 
 def check_timeseries(docs: DataFrame) -> DataFrame:
     """Per expected id: samples present, keys and ticks present, ten players; null net worth or XP warns."""
     b = _built_players(docs)
+    key_null = F.col("match_id").isNull() | F.col("player_id").isNull()
     g = b.groupBy("expected_match_id").agg(
         F.sum("sample_rows").alias("rows"),
-        F.count_if(F.col("match_id").isNull() | F.col("player_id").isNull()).alias("key_null"),
-        F.count_if(F.col("tick_null")).alias("tick_null"),
+        F.coalesce(F.sum(F.when(key_null, F.col("sample_rows"))), F.lit(0)).alias("key_null"),
+        F.sum("tick_null").alias("tick_null"),
         F.count_distinct("player_id").alias("players"),
-        F.count_if(F.col("nw_null")).alias("nw_null"),
-        F.count_if(F.col("xp_null")).alias("xp_null"),
+        F.sum("nw_null").alias("nw_null"),
+        F.sum("xp_null").alias("xp_null"),
     )
     per_id = docs.select("expected_match_id").distinct().join(g, "expected_match_id", "left")
     empty = F.coalesce(F.col("rows"), F.lit(0)) == 0
     some = ~empty
     return _emit(per_id, "player_timeseries", [
         _rule("no_samples", ERROR, empty, F.lit("0 rows")),
-        _rule("key_null", ERROR, some & (F.col("key_null") > 0), F.format_string("%d players", "key_null")),
-        _rule("tick_null", ERROR, some & (F.col("tick_null") > 0), F.format_string("%d players", "tick_null")),
+        _rule("key_null", ERROR, some & (F.col("key_null") > 0), F.format_string("%d rows", "key_null")),
+        _rule("tick_null", ERROR, some & (F.col("tick_null") > 0), F.format_string("%d rows", "tick_null")),
         _rule("player_count", ERROR, some & (F.col("players") != 10), F.format_string("%d players", "players")),
-        _rule("net_worth_null", WARNING, some & (F.col("nw_null") > 0), F.format_string("%d players", "nw_null")),
-        _rule("xp_null", WARNING, some & (F.col("xp_null") > 0), F.format_string("%d players", "xp_null")),
+        _rule("net_worth_null", WARNING, some & (F.col("nw_null") > 0), F.format_string("%d rows", "nw_null")),
+        _rule("xp_null", WARNING, some & (F.col("xp_null") > 0), F.format_string("%d rows", "xp_null")),
     ])
 
 
@@ -238,3 +238,123 @@ def quality_gate(docs: DataFrame, checks: DataFrame | None = None) -> DataFrame:
     ids = docs.select(F.col("expected_match_id").alias("match_id")).distinct()
     j = ids.join(counts, "match_id", "left").fillna(0, ["errors", "warnings", "notes"])
     return j.select("match_id", (F.col("errors") == 0).alias("accepted"), "errors", "warnings", "notes")
+
+
+# SQL over the stored tables (views named after them) stating what the checks
+# return; the tests compare the operators with these in DuckDB.
+
+CHECK_SERIES_LENGTHS_SQL = DOCUMENTS_SQL + """
+SELECT expected_match_id AS match_id, p.player_id AS player_id, CAST(n_pos AS INTEGER) AS position_len,
+       CAST(n_nw AS INTEGER) AS net_worth_len, CAST(n_xp AS INTEGER) AS xp_len, 'error' AS severity
+FROM sized WHERE NOT (n_pos = n_nw AND n_nw = n_xp)
+"""
+
+LANE_EFFICIENCY_OUTLIERS_SQL = DOCUMENTS_SQL + """
+SELECT expected_match_id AS match_id, p.player_id AS player_id, p.player_name AS player_name,
+       p.hero_name AS hero_name, p.lane_efficiency_pct AS lane_efficiency_pct, 'note' AS severity
+FROM pl WHERE p.lane_efficiency_pct < 0 OR p.lane_efficiency_pct > 100
+"""
+
+INGEST_SUMMARY_SQL = DOCUMENTS_SQL + """
+SELECT d.expected_match_id AS match_id, d.documents, d.players_found,
+       coalesce(b.sample_rows, 0) AS sample_rows, coalesce(b.distinct_players, 0) AS distinct_players
+FROM (SELECT expected_match_id, count(*) AS documents, CAST(sum(coalesce(len(players), 0)) AS BIGINT) AS players_found
+      FROM docs GROUP BY 1) d
+LEFT JOIN (SELECT expected_match_id, count(*) AS sample_rows, count(DISTINCT player_id) AS distinct_players
+           FROM built GROUP BY 1) b USING (expected_match_id)
+"""
+
+CHECK_RULES_SQL = DOCUMENTS_SQL + """, ids AS (
+    SELECT DISTINCT expected_match_id FROM docs
+), m AS (
+    SELECT expected_match_id, count(*) AS n, count(*) FILTER (WHERE match_id IS NULL) AS id_null,
+           count(*) FILTER (WHERE radiant_win IS NULL) AS win_null,
+           count(*) FILTER (WHERE duration_seconds IS NULL) AS dur_null
+    FROM docs GROUP BY 1
+), pm AS (
+    SELECT i.expected_match_id, count(pl.p) AS n,
+           count(*) FILTER (WHERE pl.p IS NOT NULL AND pl.p.hero_id IS NULL) AS hero_null,
+           count(*) FILTER (WHERE pl.p IS NOT NULL AND pl.match_id IS NULL) AS id_null,
+           count(*) FILTER (WHERE pl.p IS NOT NULL AND pl.p.account_id IS NULL) AS acct_null
+    FROM ids i LEFT JOIN pl USING (expected_match_id) GROUP BY 1
+), ts AS (
+    SELECT i.expected_match_id, count(b.expected_match_id) AS n,
+           count(*) FILTER (WHERE b.expected_match_id IS NOT NULL AND (b.match_id IS NULL OR b.player_id IS NULL))
+               AS key_null,
+           count(*) FILTER (WHERE b.expected_match_id IS NOT NULL AND b.tick IS NULL) AS tick_null,
+           count(DISTINCT b.player_id) AS players,
+           count(*) FILTER (WHERE b.expected_match_id IS NOT NULL AND b.net_worth IS NULL) AS nw_null,
+           count(*) FILTER (WHERE b.expected_match_id IS NOT NULL AND b.xp IS NULL) AS xp_null
+    FROM ids i LEFT JOIN built b USING (expected_match_id) GROUP BY 1
+), dup AS (
+    SELECT expected_match_id, sum(c - 1) AS repeated FROM (
+        SELECT expected_match_id, match_id, player_id, sample_index, count(*) AS c FROM built
+        GROUP BY ALL HAVING count(*) > 1) GROUP BY 1
+), ident AS (
+    SELECT expected_match_id,
+           array_to_string(list_sort(list(DISTINCT coalesce(CAST(match_id AS VARCHAR), 'null'))), ',') AS ids
+    FROM docs WHERE match_id IS NULL OR match_id <> expected_match_id GROUP BY 1
+), rules AS (
+    SELECT expected_match_id AS match_id, 'match' AS dataset, 'match_identity' AS rule, 'error' AS severity,
+           'decoded match_id ' || ids AS observed FROM ident
+    UNION ALL SELECT expected_match_id, 'match', 'match_rows', 'error', printf('%d rows', n) FROM m WHERE n <> 1
+    UNION ALL SELECT expected_match_id, 'match', 'match_id_null', 'error', printf('%d null', id_null)
+        FROM m WHERE id_null > 0
+    UNION ALL SELECT expected_match_id, 'match', 'radiant_win_null', 'warning', printf('%d null', win_null)
+        FROM m WHERE win_null > 0
+    UNION ALL SELECT expected_match_id, 'match', 'duration_null', 'warning', printf('%d null', dur_null)
+        FROM m WHERE dur_null > 0
+    UNION ALL SELECT expected_match_id, 'player_match', 'player_rows', 'error', printf('%d rows', n)
+        FROM pm WHERE n <> 10
+    UNION ALL SELECT expected_match_id, 'player_match', 'hero_id_null', 'error', printf('%d null', hero_null)
+        FROM pm WHERE hero_null > 0
+    UNION ALL SELECT expected_match_id, 'player_match', 'match_id_null', 'error', printf('%d null', id_null)
+        FROM pm WHERE id_null > 0
+    UNION ALL SELECT expected_match_id, 'player_match', 'account_id_null', 'warning', printf('%d null', acct_null)
+        FROM pm WHERE acct_null > 0
+    UNION ALL SELECT expected_match_id, 'player_timeseries', 'no_samples', 'error', '0 rows' FROM ts WHERE n = 0
+    UNION ALL SELECT expected_match_id, 'player_timeseries', 'key_null', 'error', printf('%d rows', key_null)
+        FROM ts WHERE n > 0 AND key_null > 0
+    UNION ALL SELECT expected_match_id, 'player_timeseries', 'tick_null', 'error', printf('%d rows', tick_null)
+        FROM ts WHERE n > 0 AND tick_null > 0
+    UNION ALL SELECT expected_match_id, 'player_timeseries', 'player_count', 'error', printf('%d players', players)
+        FROM ts WHERE n > 0 AND players <> 10
+    UNION ALL SELECT expected_match_id, 'player_timeseries', 'net_worth_null', 'warning', printf('%d rows', nw_null)
+        FROM ts WHERE n > 0 AND nw_null > 0
+    UNION ALL SELECT expected_match_id, 'player_timeseries', 'xp_null', 'warning', printf('%d rows', xp_null)
+        FROM ts WHERE n > 0 AND xp_null > 0
+    UNION ALL SELECT expected_match_id, 'player_timeseries', 'duplicate_sample', 'error',
+        printf('%d repeated rows', repeated) FROM dup
+    UNION ALL SELECT expected_match_id, 'player_timeseries', 'series_lengths', 'error',
+        printf('player %s: position_log=%d net_worth_t=%d xp_t=%d', coalesce(CAST(p.player_id AS VARCHAR), 'null'),
+               n_pos, n_nw, n_xp)
+        FROM sized WHERE NOT (n_pos = n_nw AND n_nw = n_xp)
+    UNION ALL SELECT expected_match_id, 'player_match', 'lane_efficiency_range', 'note',
+        printf('player %s', coalesce(CAST(p.player_id AS VARCHAR), 'null'))
+        FROM pl WHERE p.lane_efficiency_pct < 0 OR p.lane_efficiency_pct > 100
+)
+"""
+
+
+def _rules_of(*datasets_rules: tuple[str, str]) -> str:
+    cond = " OR ".join(f"(dataset = '{d}' AND rule = '{r}')" for d, r in datasets_rules)
+    return CHECK_RULES_SQL + f"SELECT match_id, dataset, rule, severity, observed FROM rules WHERE {cond}"
+
+
+CHECK_MATCH_IDENTITY_SQL = _rules_of(("match", "match_identity"))
+CHECK_MATCH_SQL = _rules_of(("match", "match_rows"), ("match", "match_id_null"), ("match", "radiant_win_null"),
+                            ("match", "duration_null"))
+CHECK_PLAYER_MATCH_SQL = _rules_of(("player_match", "player_rows"), ("player_match", "hero_id_null"),
+                                   ("player_match", "match_id_null"), ("player_match", "account_id_null"))
+CHECK_TIMESERIES_SQL = _rules_of(*[("player_timeseries", r) for r in
+                                   ("no_samples", "key_null", "tick_null", "player_count", "net_worth_null", "xp_null")])
+DUPLICATE_SAMPLES_SQL = _rules_of(("player_timeseries", "duplicate_sample"))
+
+QUALITY_GATE_SQL = CHECK_RULES_SQL + """
+SELECT i.expected_match_id AS match_id, count(r.severity) FILTER (WHERE r.severity = 'error') = 0 AS accepted,
+       count(r.severity) FILTER (WHERE r.severity = 'error') AS errors,
+       count(r.severity) FILTER (WHERE r.severity = 'warning') AS warnings,
+       count(r.severity) FILTER (WHERE r.severity = 'note') AS notes
+FROM ids i LEFT JOIN rules r ON r.match_id = i.expected_match_id
+GROUP BY 1
+"""
