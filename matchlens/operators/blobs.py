@@ -109,3 +109,16 @@ def staged_replays(decompressed: DataFrame) -> DataFrame:
         F.concat(F.lit("staging/replays/"), F.col("match_id").cast("string"), F.lit(".dem")).alias("path"),
         F.col("path").alias("source_path"), "n_bytes", "content",
     )
+
+
+# SQL over the stored tables (views named after them) stating what codec
+# detection returns; the tests compare the operator with it in DuckDB.
+
+DETECT_COMPRESSION_SQL = r"""
+SELECT path, TRY_CAST(regexp_extract(path, '(\d+)\.dem\.bz2$', 1) AS BIGINT) AS match_id,
+       left(hex(content), 8) AS magic_hex,
+       CASE WHEN starts_with(hex(content), '425A68') THEN 'bzip2'
+            WHEN starts_with(hex(content), '28B52FFD') THEN 'zstd' END AS codec,
+       starts_with(hex(content), '425A68') OR starts_with(hex(content), '28B52FFD') AS ok
+FROM replay_files WHERE ends_with(path, '.dem.bz2')
+"""

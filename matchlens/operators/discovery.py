@@ -261,3 +261,158 @@ def stage_plan(
         F.col("_staged").isNull().alias("needs_decompress"),
         F.col("_done").isNull().alias("needs_parse"),
     )
+
+
+# SQL over the stored tables (views named after them) stating what each
+# operator returns; the tests compare the operators with these in DuckDB.
+
+LEAGUE_SCAN_SQL = """
+SELECT league_id, fetched_at, list_position,
+       TRY_CAST(json_extract_string(record, '$.match_id') AS BIGINT) AS match_id,
+       TRY_CAST(json_extract_string(record, '$.start_time') AS BIGINT) AS start_time,
+       TRY_CAST(json_extract_string(record, '$.radiant_team_id') AS BIGINT) AS radiant_team_id,
+       json_extract_string(record, '$.radiant_team_name') AS radiant_team_name,
+       TRY_CAST(json_extract_string(record, '$.dire_team_id') AS BIGINT) AS dire_team_id,
+       json_extract_string(record, '$.dire_team_name') AS dire_team_name
+FROM (SELECT DISTINCT league_id, fetched_at, list_position, record FROM league_matches)
+"""
+
+_LISTING_SQL = f"""
+WITH scan AS ({LEAGUE_SCAN_SQL}), listing AS (
+    SELECT match_id,
+           arg_max(struct_pack(start_time := start_time, radiant_team_id := radiant_team_id,
+                               radiant_team_name := radiant_team_name, dire_team_id := dire_team_id,
+                               dire_team_name := dire_team_name),
+                   struct_pack(f := fetched_at, p := -list_position)) AS r
+    FROM scan WHERE match_id IS NOT NULL GROUP BY match_id
+), sel AS (
+    SELECT match_id, CASE WHEN r.start_time <> 0 THEN r.start_time END AS start_time,
+           r.radiant_team_id AS radiant_team_id, r.radiant_team_name AS radiant_team_name,
+           r.dire_team_id AS dire_team_id, r.dire_team_name AS dire_team_name
+    FROM listing
+), ingested AS (
+    SELECT match_id FROM matches WHERE match_id IS NOT NULL
+    INTERSECT SELECT match_id FROM player_matches
+    INTERSECT SELECT match_id FROM player_timeseries
+)
+"""
+
+_DATE = "strftime(DATE '1970-01-01' + CAST(floor(start_time / 86400) AS INTEGER), '%Y-%m-%d')"
+
+SELECT_MATCHES_SQL = _LISTING_SQL + f"""
+SELECT CAST(row_number() OVER (ORDER BY coalesce(start_time, 0), match_id) AS INTEGER) AS seq,
+       match_id, start_time, {_DATE} AS match_date
+FROM sel
+"""
+
+PENDING_MATCHES_SQL = _LISTING_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY coalesce(start_time, 0), match_id) AS INTEGER) AS pending_no,
+       match_id, start_time
+FROM sel WHERE match_id NOT IN (SELECT match_id FROM ingested)
+"""
+
+_TEAM = """CASE WHEN {n} IS NOT NULL AND {n} <> '' THEN {n}
+            WHEN {i} IS NOT NULL AND {i} <> 0 THEN 'Team ' || CAST({i} AS VARCHAR) ELSE 'Unknown' END"""
+
+LEAGUE_MATCH_STATUS_SQL = _LISTING_SQL + f"""
+SELECT CAST(row_number() OVER (ORDER BY coalesce(start_time, 0), match_id) AS INTEGER) AS seq, match_id,
+       CASE WHEN start_time IS NULL THEN 'Unknown'
+            ELSE {_DATE} || ' ' || lpad(CAST(CAST(floor((start_time % 86400) / 3600) AS BIGINT) AS VARCHAR), 2, '0')
+                 || ':' || lpad(CAST(CAST(floor((start_time % 3600) / 60) AS BIGINT) AS VARCHAR), 2, '0') || ' UTC'
+       END AS match_time,
+       {_TEAM.format(n="radiant_team_name", i="radiant_team_id")} AS radiant,
+       {_TEAM.format(n="dire_team_name", i="dire_team_id")} AS dire,
+       CASE WHEN match_id IN (SELECT match_id FROM ingested) THEN 'INGESTED' ELSE 'PENDING' END AS status
+FROM sel
+"""
+
+INGESTED_MATCHES_SQL = """
+SELECT match_id FROM matches WHERE match_id IS NOT NULL
+INTERSECT SELECT match_id FROM player_matches
+INTERSECT SELECT match_id FROM player_timeseries
+"""
+
+LEAGUE_PROFILE_SQL = """
+WITH latest AS (
+    SELECT DISTINCT l.league_id, l.list_position, l.record
+    FROM league_matches l
+    JOIN (SELECT league_id, max(fetched_at) AS f FROM league_matches GROUP BY 1) m
+      ON l.league_id = m.league_id AND l.fetched_at = m.f
+), per_league AS (
+    SELECT league_id, count(*) AS records,
+           count(DISTINCT TRY_CAST(json_extract_string(record, '$.match_id') AS BIGINT)) AS listed_matches,
+           min(list_position) AS first_pos, arg_min(record, list_position) AS first
+    FROM latest GROUP BY 1
+), fields AS (
+    SELECT league_id, list_position, unnest(json_keys(record)) AS field FROM latest
+)
+SELECT f.league_id, f.field, p.records, p.listed_matches, count(DISTINCT f.list_position) AS records_with_field,
+       CASE WHEN p.first_pos = 0 THEN p.first END AS first_record
+FROM fields f JOIN per_league p USING (league_id)
+GROUP BY f.league_id, f.field, p.records, p.listed_matches, p.first_pos, p.first
+"""
+
+RAW_MATCH_SCAN_SQL = r"""
+SELECT file_name, landed_at,
+       CASE WHEN regexp_matches(file_name, '^\d+\.json$') THEN CAST(regexp_extract(file_name, '^(\d+)\.json$', 1) AS BIGINT)
+       END AS match_id,
+       coalesce(json_type(jb) = 'OBJECT', false) AS is_json,
+       CASE WHEN json_type(jb) = 'OBJECT' AND json_type(jb, '$.replay_url') = 'VARCHAR'
+            THEN json_extract_string(jb, '$.replay_url') END AS replay_url
+FROM (SELECT DISTINCT file_name, landed_at, CASE WHEN json_valid(body) THEN body END AS jb FROM match_documents)
+"""
+
+REPLAY_BLOB_SCAN_SQL = r"""
+SELECT path, TRY_CAST(regexp_extract(path, '(\d+)\.dem\.bz2$', 1) AS BIGINT) AS match_id, length,
+       length / 1048576.0 AS size_mib
+FROM replay_files WHERE ends_with(path, '.dem.bz2')
+"""
+
+DOWNLOAD_MANIFEST_SQL = r"""
+WITH first AS (
+    SELECT CAST(regexp_extract(file_name, '^(\d+)\.json$', 1) AS BIGINT) AS match_id, body
+    FROM match_documents WHERE regexp_matches(file_name, '^\d+\.json$')
+    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY landed_at, body) = 1
+), stored AS (
+    SELECT match_id, CASE WHEN json_valid(body) THEN body END AS jb FROM first
+), landed AS (
+    SELECT TRY_CAST(regexp_extract(path, '(?:^|/)landing/replays/(\d+)\.dem\.bz2$', 1) AS BIGINT) AS match_id
+    FROM replay_files
+), todo AS (
+    SELECT *, coalesce(json_type(jb) = 'OBJECT', false) AS is_object,
+           json_type(jb, '$.replay_url') AS url_type, json_extract_string(jb, '$.replay_url') AS url
+    FROM stored WHERE match_id NOT IN (SELECT match_id FROM landed WHERE match_id IS NOT NULL)
+)
+SELECT match_id, CASE WHEN ok THEN url END AS replay_url, CAST(match_id AS VARCHAR) || '.dem.bz2' AS target_path, ok,
+       CASE WHEN ok THEN NULL
+            WHEN NOT is_object THEN 'stored document is not a valid JSON object'
+            WHEN url_type IS NULL THEN 'no replay_url in stored document'
+            WHEN url_type <> 'VARCHAR' THEN 'replay_url is not a string'
+            ELSE 'replay_url is empty' END AS error
+FROM (SELECT *, is_object AND coalesce(url_type = 'VARCHAR' AND url <> '', false) AS ok FROM todo)
+"""
+
+STAGE_PLAN_SQL = r"""
+WITH listed AS (
+    SELECT DISTINCT TRY_CAST(json_extract_string(record, '$.match_id') AS BIGINT) AS match_id FROM league_matches
+), meta AS (
+    SELECT DISTINCT CAST(regexp_extract(file_name, '^(\d+)\.json$', 1) AS BIGINT) AS match_id
+    FROM match_documents WHERE regexp_matches(file_name, '^\d+\.json$')
+), landed AS (
+    SELECT DISTINCT TRY_CAST(regexp_extract(path, '(?:^|/)landing/replays/(\d+)\.dem\.bz2$', 1) AS BIGINT) AS match_id
+    FROM replay_files
+), staged AS (
+    SELECT DISTINCT TRY_CAST(regexp_extract(path, '(?:^|/)staging/replays/(\d+)\.dem$', 1) AS BIGINT) AS match_id
+    FROM replay_files
+), ingested AS (
+    SELECT match_id FROM matches WHERE match_id IS NOT NULL
+    INTERSECT SELECT match_id FROM player_matches
+    INTERSECT SELECT match_id FROM player_timeseries
+)
+SELECT match_id,
+       match_id NOT IN (SELECT match_id FROM meta) AS needs_metadata,
+       match_id NOT IN (SELECT match_id FROM landed WHERE match_id IS NOT NULL) AS needs_download,
+       match_id NOT IN (SELECT match_id FROM staged WHERE match_id IS NOT NULL) AS needs_decompress,
+       match_id NOT IN (SELECT match_id FROM ingested) AS needs_parse
+FROM listed WHERE match_id IS NOT NULL
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructType
 
-from .builders import players, series_size
+from .builders import DOCUMENTS_SQL, players, series_size
 
 CARD_ATTRIBUTES = [
     "player_name", "account_id", "steam_id", "hero_name", "team", "is_radiant", "win", "kills", "deaths",
@@ -193,3 +193,86 @@ def match_context(docs: DataFrame) -> DataFrame:
         "source_file", "match_id", "duration_seconds", "radiant_team_name", "dire_team_name", "radiant_score",
         "dire_score", winner.alias("winner"), *sizes,
     )
+
+
+# SQL over the stored tables (views named after them) stating what the
+# profiles return (the search text is the default of the registered jobs); the
+# tests compare the operators with these in DuckDB.
+TICK_RATE_SQL = DOCUMENTS_SQL + """
+SELECT source_file, match_id, game_end_tick - game_start_tick AS tick_span,
+       CASE WHEN duration_seconds > 0 THEN (game_end_tick - game_start_tick) / duration_seconds END
+           AS estimated_ticks_per_second
+FROM docs
+"""
+
+MATCH_CONTEXT_SQL = DOCUMENTS_SQL + """
+SELECT source_file, match_id, duration_seconds, radiant_team_name, dire_team_name, radiant_score, dire_score,
+       CASE WHEN radiant_win THEN 'Radiant' WHEN NOT radiant_win THEN 'Dire' END AS winner,
+       CAST(len(teamfights) AS INTEGER) AS teamfights, CAST(len(opendota_teamfights) AS INTEGER) AS opendota_teamfights,
+       CAST(len(combat_log) AS INTEGER) AS combat_log, CAST(len(roshans) AS INTEGER) AS roshans,
+       CAST(len(objectives) AS INTEGER) AS objectives
+FROM docs
+"""
+
+PARSED_MATCH_SCAN_SQL = DOCUMENTS_SQL + """
+SELECT d.source_file, d.expected_match_id, d.match_id, CAST(coalesce(len(d.players), 0) AS INTEGER) AS players,
+       CAST(coalesce((SELECT sum(coalesce(len(x.position_log), 0)) FROM (SELECT unnest(d.players) AS x)), 0) AS BIGINT)
+           AS samples
+FROM docs d
+"""
+
+SERIES_PROFILE_SQL = DOCUMENTS_SQL + """, s AS (
+    SELECT source_file, roster_position, 'gold_t' AS series, p.gold_t AS v FROM pl
+    UNION ALL SELECT source_file, roster_position, 'xp_t', p.xp_t FROM pl
+    UNION ALL SELECT source_file, roster_position, 'net_worth_t', p.net_worth_t FROM pl
+)
+SELECT source_file, roster_position, series, CAST(coalesce(len(v), 0) AS INTEGER) AS entries,
+       list_min(v) AS min_entry, list_max(v) AS max_entry,
+       CASE WHEN len(v) > 0 THEN v[1] END AS first_entry,
+       CASE WHEN len(v) > 0 THEN v[len(v) // 2 + 1] END AS middle_entry,
+       CASE WHEN len(v) > 0 THEN v[len(v)] END AS last_entry
+FROM s
+"""
+
+SAMPLE_PROBES_SQL = DOCUMENTS_SQL + """, b AS (
+    SELECT source_file, roster_position, game_start_tick, p, 'net_worth_t' AS basis, coalesce(len(p.net_worth_t), 0) AS n
+    FROM pl
+    UNION ALL
+    SELECT source_file, roster_position, game_start_tick, p, 'position_log', coalesce(len(p.position_log), 0) FROM pl
+), pr AS (
+    SELECT *, unnest([0, n // 4, n // 2, (3 * n) // 4, n - 1]) AS idx,
+           unnest([0, 1, 2, 3, 4]) AS probe
+    FROM b WHERE n > 0
+)
+SELECT source_file, roster_position, basis, CAST(probe AS INTEGER) AS probe, CAST(idx AS INTEGER) AS sample_index,
+       p.position_log[idx + 1].tick AS tick, p.position_log[idx + 1].tick - game_start_tick AS relative_tick,
+       p.position_log[idx + 1].x AS x, p.position_log[idx + 1].y AS y,
+       p.net_worth_t[idx + 1] AS net_worth, p.xp_t[idx + 1] AS xp
+FROM pr
+"""
+
+_HITS_SQL = DOCUMENTS_SQL + """, hits AS (
+    SELECT source_file, match_id, roster_position, p.player_id AS player_id, p.player_name AS player_name,
+           CASE WHEN lower(p.player_name) = lower('{q}') THEN 0
+                WHEN contains(lower(p.player_name), lower('{q}')) THEN 1 END AS tier
+    FROM pl WHERE p.player_name IS NOT NULL AND p.player_name <> ''
+), best AS (
+    SELECT * FROM hits WHERE tier IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY tier, roster_position) = 1
+)
+"""
+
+
+def find_player_sql(q: str) -> str:
+    return _HITS_SQL.format(q=q.replace("'", "''")) + """
+SELECT source_file, match_id, roster_position, player_id, player_name,
+       CASE WHEN tier = 0 THEN 'exact' ELSE 'substring' END AS match_kind
+FROM best
+"""
+
+
+def match_roster_sql(q: str) -> str:
+    return _HITS_SQL.format(q=q.replace("'", "''")) + """
+SELECT source_file, match_id, list_transform(players, lambda x: x.player_name) AS names
+FROM docs WHERE source_file NOT IN (SELECT source_file FROM best)
+"""

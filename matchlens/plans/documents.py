@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import builders, profile, quality
 from ..sources.tables import read_table
 
-DEFAULT_SEARCH = "ana"
+DEFAULT_SEARCH = "torel"
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:

@@ -157,3 +157,13 @@ def silver_quality_audit(spark: SparkSession, root: str) -> DataFrame:
         _r("xp_null", "warning", F.col("xp_null") > 0, F.format_string("%d null", "xp_null")),
     ])
     return incomplete.unionByName(m_rows).unionByName(pm_rows).unionByName(ts_rows)
+
+
+# SQL over the stored tables (views named after them) stating what the view
+# summary returns; the tests compare the job with it in DuckDB.
+
+SILVER_SCAN_SQL = """
+SELECT 'matches' AS view_name, count(*) AS row_count, count(DISTINCT match_id) AS match_count FROM matches
+UNION ALL SELECT 'player_matches', count(*), count(DISTINCT match_id) FROM player_matches
+UNION ALL SELECT 'player_timeseries', count(*), count(DISTINCT match_id) FROM player_timeseries
+"""

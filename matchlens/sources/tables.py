@@ -80,3 +80,9 @@ def flatten_camp_zones(zones: DataFrame) -> DataFrame:
         F.col("zone.rx").alias("rx"),
         F.col("zone.ry").alias("ry"),
     )
+
+
+# SQL over the stored tables (views named after them) stating what the loaders
+# return; the tests compare them with these in DuckDB.
+
+MAP_BOUNDS_SQL = "SELECT xmin, xmax, ymin, ymax FROM map_bounds"
