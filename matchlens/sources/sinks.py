@@ -44,7 +44,13 @@ def read_store(spark: SparkSession, store: str) -> dict[str, DataFrame]:
 
 
 def write_partitions(df: DataFrame, path: str, partition: str = "match_id") -> None:
-    """Replace exactly the partitions present in ``df``; one file set per partition."""
+    """Replace exactly the partitions present in ``df``; one file set per partition.
+
+    An empty batch writes nothing: Spark would otherwise leave a schema-only file
+    at the table root, outside every partition.
+    """
+    if df.isEmpty():
+        return
     (
         df.repartition(partition)
         .write.mode("overwrite")
