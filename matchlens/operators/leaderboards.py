@@ -1,9 +1,10 @@
 """Cross-match leaderboards over the validated ``matches`` and ``player_matches`` tables.
 
 Every ordering ends with key columns, so ties resolve the same way on every run.
-Top-k lists are a ``row_number`` filter: Spark keeps only the first k rows of
-each input partition before the single-partition final ranking, so the work
-before the exchange stays distributed and only k rows per partition move.
+Top-k lists are a ``row_number`` filter, which Catalyst plans as a distributed
+top-k (``TakeOrderedAndProject``): every partition keeps its first k rows and only
+those move to the final merge, so nothing proportional to the data reaches one
+task.
 """
 
 from __future__ import annotations
