@@ -5,9 +5,11 @@ map-bounds filter applies here.
 
 Two strategies give the same rows:
 
-* ``inline`` (catalogs up to ``INLINE_MAX_ZONES``): the catalog becomes an array
-  literal in the plan and every sample tests it with array functions, so the
-  samples never move and no join is planned.
+* ``inline`` (catalogs up to ``INLINE_MAX_ZONES``, checked when the plan is
+  built): every zone becomes one containment ``CASE`` expression with literal
+  geometry and the nearest is their ``least`` over (distance, catalog order), so
+  the samples never move, no join is planned and the whole test stays inside
+  whole-stage generated code.
 * ``cells`` (any size): zones are bucketed by the square cells their bounding box
   covers, samples are equi-joined to the zones of their own cell, and the
   nearest zone is picked per sample. Work grows with the zones near a sample
@@ -22,34 +24,62 @@ from pyspark.sql import functions as F
 from ..functions import centre_distance, h2, inside_ellipse, non_negative
 from .timeseries import KEY, _deltas, player_window, top_per_player
 
-INLINE_MAX_ZONES = 2000
+INLINE_MAX_ZONES = 256
 ZONE_CELL = 1024.0
 SAMPLE_COLUMNS = KEY + ["sample_index", "game_time_seconds", "x", "y", "net_worth", "net_worth_delta"]
 ZONE_COLUMNS = ["zone_order", "camp_id", "camp_type", "center_x", "center_y", "rx", "ry"]
 
 
-def _catalog_literal(zones: DataFrame) -> Column | None:
-    """The catalog as an array literal, or None when it is larger than ``INLINE_MAX_ZONES``."""
+def _catalog_rows(zones: DataFrame) -> list | None:
+    """The catalog rows in catalog order, or None when it has more than ``INLINE_MAX_ZONES`` zones."""
     rows = zones.select(*ZONE_COLUMNS).limit(INLINE_MAX_ZONES + 1).collect()
     if len(rows) > INLINE_MAX_ZONES:
         return None
-    items = [
-        F.struct(
-            F.lit(r["zone_order"]).cast("int").alias("zone_order"),
-            F.lit(r["camp_id"]).cast("bigint").alias("camp_id"),
-            F.lit(r["camp_type"]).cast("string").alias("camp_type"),
-            F.lit(r["center_x"]).cast("double").alias("center_x"),
-            F.lit(r["center_y"]).cast("double").alias("center_y"),
-            F.lit(r["rx"]).cast("double").alias("rx"),
-            F.lit(r["ry"]).cast("double").alias("ry"),
+    return sorted(rows, key=lambda r: r["zone_order"])
+
+
+_HIT = "struct<dist:double,zone_order:int,camp_id:bigint,camp_type:string>"
+
+
+def _num(v: float) -> str:
+    return f"CAST('{float(v)!r}' AS DOUBLE)"
+
+
+def _text(v: str | None) -> str:
+    return "CAST(NULL AS STRING)" if v is None else "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _inline_hits(rows: list) -> list[str]:
+    """One SQL expression per zone that can contain anything: the hit struct when inside, else null.
+
+    The expressions are generated as SQL text with the zone geometry as literals
+    and parsed once on the JVM side, which keeps plan building cheap for
+    hundreds of zones.
+    """
+    hits = []
+    for r in rows:
+        if None in (r["rx"], r["ry"], r["center_x"], r["center_y"]) or r["rx"] <= 0 or r["ry"] <= 0:
+            continue
+        cx, cy, rx, ry = _num(r["center_x"]), _num(r["center_y"]), _num(r["rx"]), _num(r["ry"])
+        inside = (
+            f"x IS NOT NULL AND y IS NOT NULL AND "
+            f"((x - {cx}) / {rx}) * ((x - {cx}) / {rx}) + ((y - {cy}) / {ry}) * ((y - {cy}) / {ry}) <= CAST(1 AS DOUBLE)"
+        )
+        hit = (
+            f"named_struct('dist', sqrt((x - {cx}) * (x - {cx}) + (y - {cy}) * (y - {cy})), "
+            f"'zone_order', CAST({int(r['zone_order'])} AS INT), 'camp_id', CAST({int(r['camp_id'])} AS BIGINT), "
+            f"'camp_type', {_text(r['camp_type'])})"
         )
-        for r in sorted(rows, key=lambda r: r["zone_order"])
-    ]
-    if not items:
-        return F.array_remove(F.array(F.lit(None).cast(
-            "struct<zone_order:int,camp_id:bigint,camp_type:string,center_x:double,center_y:double,rx:double,ry:double>"
-        )), None)
-    return F.array(*items)
+        hits.append(f"CASE WHEN {inside} THEN {hit} END")
+    return hits
+
+
+def _nearest(hits: list[str]) -> Column:
+    if not hits:
+        return F.lit(None).cast(_HIT)
+    if len(hits) == 1:
+        return F.expr(hits[0])
+    return F.expr("least(" + ", ".join(hits) + ")")
 
 
 def _contains(z: Column) -> Column:
@@ -83,17 +113,17 @@ def _pairs_by_cells(samples: DataFrame, zones: DataFrame, cell: float) -> DataFr
     return joined.filter(_contains(zc)).drop("_cx", "_cy")
 
 
-def _strategy(zones: DataFrame, strategy: str) -> tuple[str, Column | None]:
+def _strategy(zones: DataFrame, strategy: str) -> tuple[str, list | None]:
     if strategy not in ("auto", "inline", "cells"):
         raise ValueError(f"unknown strategy {strategy!r}")
     if strategy == "cells":
         return "cells", None
-    literal = _catalog_literal(zones)
-    if literal is None:
+    rows = _catalog_rows(zones)
+    if rows is None:
         if strategy == "inline":
             raise ValueError(f"catalog exceeds {INLINE_MAX_ZONES} zones; use the cells strategy")
         return "cells", None
-    return "inline", literal
+    return "inline", rows
 
 
 def zone_containment(
@@ -101,28 +131,25 @@ def zone_containment(
 ) -> DataFrame:
     """Every (gameplay sample, zone) pair whose ellipse contains the sample; overlaps give several rows."""
     d = _deltas(samples).select(*SAMPLE_COLUMNS)
-    kind, literal = _strategy(zones, strategy)
-    out = ["match_id", "player_id", "sample_index", F.col("camp_id"), F.col("zone_order")]
+    kind, rows = _strategy(zones, strategy)
     if kind == "inline":
-        hit = d.select(*KEY, "sample_index", F.explode(F.filter(literal, _contains)).alias("z"))
-        return hit.select(*KEY, "sample_index", F.col("z.camp_id").alias("camp_id"), F.col("z.zone_order").alias("zone_order"))
-    return _pairs_by_cells(d, zones, cell).select(*out)
+        hits = _inline_hits(rows)
+        if not hits:
+            return d.select(*KEY, "sample_index", F.lit(None).cast("bigint").alias("camp_id"),
+                            F.lit(None).cast("int").alias("zone_order")).limit(0)
+        exploded = d.select(*KEY, "sample_index", F.explode(F.expr("array(" + ", ".join(hits) + ")")).alias("z"))
+        exploded = exploded.filter(F.col("z").isNotNull())
+        return exploded.select(*KEY, "sample_index", F.col("z.camp_id").alias("camp_id"),
+                               F.col("z.zone_order").alias("zone_order"))
+    return _pairs_by_cells(d, zones, cell).select("match_id", "player_id", "sample_index", "camp_id", "zone_order")
 
 
 def _assign(d: DataFrame, zones: DataFrame, strategy: str, cell: float) -> DataFrame:
     """Nearest containing zone for every row of ``d`` (which holds sample columns and any extras)."""
     keep = d.columns
-    kind, literal = _strategy(zones, strategy)
+    kind, rows = _strategy(zones, strategy)
     if kind == "inline":
-        ranked = F.transform(
-            F.filter(literal, _contains),
-            lambda z: F.struct(
-                centre_distance(F.col("x"), F.col("y"), z["center_x"], z["center_y"]).alias("dist"),
-                z["zone_order"].alias("zone_order"), z["camp_id"].alias("camp_id"),
-                z["camp_type"].alias("camp_type"),
-            ),
-        )
-        best = F.array_min(ranked)
+        best = _nearest(_inline_hits(rows))
         return d.select(*keep, best["camp_id"].alias("camp_id"), best["camp_type"].alias("camp_type"))
     pairs = _pairs_by_cells(d.select(*SAMPLE_COLUMNS), zones, cell)
     sample_key = KEY + ["sample_index"]
