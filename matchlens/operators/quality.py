@@ -27,27 +27,153 @@ def _rule(name: str, severity: str, fired: Column, observed: Column) -> Column:
     )
 
 
-def _emit(df: DataFrame, dataset: str, rules: list[Column]) -> DataFrame:
-    """Turn per-match rule structs (null when not fired) into check rows."""
-    fired = F.filter(F.array(*rules), lambda r: r.isNotNull())
-    return df.select(F.col("expected_match_id").alias("match_id"), F.explode(fired).alias("r")).select(
-        "match_id", F.lit(dataset).alias("dataset"), "r.rule", "r.severity", "r.observed"
+def empty_checks(spark) -> DataFrame:
+    return spark.createDataFrame([], schemas.CHECK)
+
+
+def _doc_facts(docs: DataFrame) -> DataFrame:
+    """Per expected id: documents, null ids, null winners and durations, mismatching decoded ids."""
+    bad = F.col("match_id").isNull() | (F.col("match_id") != F.col("expected_match_id"))
+    return docs.groupBy("expected_match_id").agg(
+        F.count(F.lit(1)).alias("docs"),
+        F.count_if(F.col("match_id").isNull()).alias("doc_id_null"),
+        F.count_if(F.col("radiant_win").isNull()).alias("win_null"),
+        F.count_if(F.col("duration_seconds").isNull()).alias("dur_null"),
+        F.count_if(bad).alias("mismatched"),
+        F.array_sort(F.collect_set(F.when(bad, F.coalesce(F.col("match_id").cast("string"), F.lit("null"))))).alias("ids"),
     )
 
 
-def empty_checks(spark) -> DataFrame:
-    return spark.createDataFrame([], schemas.CHECK)
+def _player_rows(docs: DataFrame) -> DataFrame:
+    """Every player element with its scoreboard nulls and the sample-level facts of its built rows."""
+    p = player_series(docs)
+    n = F.when(F.col("aligned"), F.col("position_log_len")).otherwise(F.lit(0))
+    built = n > 0
+    return p.select(
+        "expected_match_id", "source_file", "match_id", "roster_position",
+        F.col("p.player_id").alias("player_id"),
+        F.col("p.hero_id").isNull().alias("hero_null"),
+        F.col("p.account_id").isNull().alias("acct_null"),
+        n.alias("sample_rows"),
+        F.when(built, F.size(F.filter("p.position_log", lambda e: e["tick"].isNull()))).otherwise(0).alias("tick_null"),
+        F.when(built, F.size(F.filter("p.net_worth_t", lambda v: v.isNull()))).otherwise(0).alias("nw_null"),
+        F.when(built, F.size(F.filter("p.xp_t", lambda v: v.isNull()))).otherwise(0).alias("xp_null"),
+    )
+
+
+def _player_facts(docs: DataFrame) -> DataFrame:
+    """Per expected id, from the player elements aggregated first per sample key (match_id, player_id).
+
+    Built players sharing a sample key repeat every index of all but the longest
+    of their series, so the repeated rows of a key are ``sum - max`` of the
+    series lengths; the distinct sampled players are the keys with built rows.
+    """
+    rows = _player_rows(docs)
+    key_null = F.col("match_id").isNull() | F.col("player_id").isNull()
+    per_key = rows.groupBy("expected_match_id", "match_id", "player_id").agg(
+        F.count(F.lit(1)).alias("elements"),
+        F.count_if(F.col("hero_null")).alias("hero_null"),
+        F.count_if(F.col("acct_null")).alias("acct_null"),
+        F.sum("sample_rows").alias("sample_rows"),
+        F.max("sample_rows").alias("longest"),
+        F.sum("tick_null").alias("tick_null"),
+        F.sum("nw_null").alias("nw_null"),
+        F.sum("xp_null").alias("xp_null"),
+    ).withColumn("key_null", key_null)
+    return per_key.groupBy("expected_match_id").agg(
+        F.sum("elements").alias("players_found"),
+        F.sum(F.when(F.col("match_id").isNull(), F.col("elements")).otherwise(0)).alias("pm_id_null"),
+        F.sum("hero_null").alias("hero_null"),
+        F.sum("acct_null").alias("acct_null"),
+        F.sum("sample_rows").alias("rows"),
+        F.sum(F.when(F.col("key_null"), F.col("sample_rows")).otherwise(0)).alias("key_rows_null"),
+        F.sum("tick_null").alias("tick_null"),
+        F.count_distinct(F.when(F.col("sample_rows") > 0, F.col("player_id"))).alias("players"),
+        F.sum("nw_null").alias("nw_null"),
+        F.sum("xp_null").alias("xp_null"),
+        F.sum(F.col("sample_rows") - F.col("longest")).alias("repeated"),
+    )
+
+
+FACT_COUNTS = ["players_found", "pm_id_null", "hero_null", "acct_null", "rows", "key_rows_null", "tick_null",
+               "players", "nw_null", "xp_null", "repeated"]
+
+
+def match_facts(docs: DataFrame) -> DataFrame:
+    """One row per expected id with every count the match-level rules look at."""
+    facts = _doc_facts(docs).join(_player_facts(docs), "expected_match_id", "left")
+    return facts.fillna(0, FACT_COUNTS)
+
+
+def _c(name: str) -> Column:
+    return F.col(name)
+
+
+def _match_rule_rows(facts: DataFrame) -> DataFrame:
+    some = _c("rows") > 0
+    rules = [
+        ("match", _rule("match_identity", ERROR, _c("mismatched") > 0,
+                        F.concat(F.lit("decoded match_id "), F.array_join("ids", ",")))),
+        ("match", _rule("match_rows", ERROR, _c("docs") != 1, F.format_string("%d rows", "docs"))),
+        ("match", _rule("match_id_null", ERROR, _c("doc_id_null") > 0, F.format_string("%d null", "doc_id_null"))),
+        ("match", _rule("radiant_win_null", WARNING, _c("win_null") > 0, F.format_string("%d null", "win_null"))),
+        ("match", _rule("duration_null", WARNING, _c("dur_null") > 0, F.format_string("%d null", "dur_null"))),
+        ("player_match", _rule("player_rows", ERROR, _c("players_found") != 10,
+                               F.format_string("%d rows", "players_found"))),
+        ("player_match", _rule("hero_id_null", ERROR, _c("hero_null") > 0, F.format_string("%d null", "hero_null"))),
+        ("player_match", _rule("match_id_null", ERROR, _c("pm_id_null") > 0, F.format_string("%d null", "pm_id_null"))),
+        ("player_match", _rule("account_id_null", WARNING, _c("acct_null") > 0,
+                               F.format_string("%d null", "acct_null"))),
+        ("player_timeseries", _rule("no_samples", ERROR, ~some, F.lit("0 rows"))),
+        ("player_timeseries", _rule("key_null", ERROR, some & (_c("key_rows_null") > 0),
+                                    F.format_string("%d rows", "key_rows_null"))),
+        ("player_timeseries", _rule("tick_null", ERROR, some & (_c("tick_null") > 0),
+                                    F.format_string("%d rows", "tick_null"))),
+        ("player_timeseries", _rule("player_count", ERROR, some & (_c("players") != 10),
+                                    F.format_string("%d players", "players"))),
+        ("player_timeseries", _rule("net_worth_null", WARNING, some & (_c("nw_null") > 0),
+                                    F.format_string("%d rows", "nw_null"))),
+        ("player_timeseries", _rule("xp_null", WARNING, some & (_c("xp_null") > 0), F.format_string("%d rows", "xp_null"))),
+        ("player_timeseries", _rule("duplicate_sample", ERROR, _c("repeated") > 0,
+                                    F.format_string("%d repeated rows", "repeated"))),
+    ]
+    tagged = [F.when(r.isNotNull(), F.struct(F.lit(d).alias("dataset"), r.alias("r"))) for d, r in rules]
+    fired = F.filter(F.array(*tagged), lambda t: t.isNotNull())
+    return facts.select(F.col("expected_match_id").alias("match_id"), F.explode(fired).alias("t")).select(
+        "match_id", "t.dataset", "t.r.rule", "t.r.severity", "t.r.observed"
+    )
+
+
+def _of(checks: DataFrame, dataset: str, *rules: str) -> DataFrame:
+    return checks.filter((F.col("dataset") == dataset) & F.col("rule").isin(*rules))
 
 
 def check_match_identity(docs: DataFrame) -> DataFrame:
     """Documents whose decoded match id is null or differs from the id in the file name."""
-    bad = F.col("match_id").isNull() | (F.col("match_id") != F.col("expected_match_id"))
-    g = docs.filter(bad).groupBy("expected_match_id").agg(
-        F.array_sort(F.collect_set(F.coalesce(F.col("match_id").cast("string"), F.lit("null")))).alias("_ids")
-    )
-    return _emit(g, "match", [
-        _rule("match_identity", ERROR, F.lit(True), F.concat(F.lit("decoded match_id "), F.array_join("_ids", ","))),
-    ])
+    return _of(_match_rule_rows(match_facts(docs)), "match", "match_identity")
+
+
+def check_match(docs: DataFrame) -> DataFrame:
+    """Per expected id: exactly one match row with an id; a missing winner or duration warns."""
+    return _of(_match_rule_rows(match_facts(docs)), "match", "match_rows", "match_id_null", "radiant_win_null",
+               "duration_null")
+
+
+def check_player_match(docs: DataFrame) -> DataFrame:
+    """Per expected id: ten player rows with hero and match ids; a missing account id warns."""
+    return _of(_match_rule_rows(match_facts(docs)), "player_match", "player_rows", "hero_id_null", "match_id_null",
+               "account_id_null")
+
+
+def check_timeseries(docs: DataFrame) -> DataFrame:
+    """Per expected id: samples present, keys and ticks present, ten players; null net worth or XP warns."""
+    return _of(_match_rule_rows(match_facts(docs)), "player_timeseries", "no_samples", "key_null", "tick_null",
+               "player_count", "net_worth_null", "xp_null")
+
+
+def duplicate_samples(docs: DataFrame) -> DataFrame:
+    """Expected ids whose built samples repeat a (match_id, player_id, sample_index) key."""
+    return _of(_match_rule_rows(match_facts(docs)), "player_timeseries", "duplicate_sample")
 
 
 def check_series_lengths(docs: DataFrame) -> DataFrame:
@@ -75,42 +201,6 @@ def series_length_checks(docs: DataFrame) -> DataFrame:
     )
 
 
-def check_match(docs: DataFrame) -> DataFrame:
-    """Per expected id: exactly one match row with an id; a missing winner or duration warns."""
-    g = docs.groupBy("expected_match_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("match_id").isNull()).alias("id_null"),
-        F.count_if(F.col("radiant_win").isNull()).alias("win_null"),
-        F.count_if(F.col("duration_seconds").isNull()).alias("dur_null"),
-    )
-    return _emit(g, "match", [
-        _rule("match_rows", ERROR, F.col("n") != 1, F.format_string("%d rows", "n")),
-        _rule("match_id_null", ERROR, F.col("id_null") > 0, F.format_string("%d null", "id_null")),
-        _rule("radiant_win_null", WARNING, F.col("win_null") > 0, F.format_string("%d null", "win_null")),
-        _rule("duration_null", WARNING, F.col("dur_null") > 0, F.format_string("%d null", "dur_null")),
-    ])
-
-
-def check_player_match(docs: DataFrame) -> DataFrame:
-    """Per expected id: ten player rows with hero and match ids; a missing account id warns."""
-    p = players(docs)
-    g = p.groupBy("expected_match_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("p.hero_id").isNull()).alias("hero_null"),
-        F.count_if(F.col("match_id").isNull()).alias("id_null"),
-        F.count_if(F.col("p.account_id").isNull()).alias("acct_null"),
-    )
-    counted = docs.select("expected_match_id").distinct().join(g, "expected_match_id", "left").fillna(
-        0, ["n", "hero_null", "id_null", "acct_null"]
-    )
-    return _emit(counted, "player_match", [
-        _rule("player_rows", ERROR, F.col("n") != 10, F.format_string("%d rows", "n")),
-        _rule("hero_id_null", ERROR, F.col("hero_null") > 0, F.format_string("%d null", "hero_null")),
-        _rule("match_id_null", ERROR, F.col("id_null") > 0, F.format_string("%d null", "id_null")),
-        _rule("account_id_null", WARNING, F.col("acct_null") > 0, F.format_string("%d null", "acct_null")),
-    ])
-
-
 def lane_efficiency_outliers(docs: DataFrame) -> DataFrame:
     """Player rows with lane efficiency below 0 or above 100 (0, 100 and nulls are not noted)."""
     p = players(docs)
@@ -132,99 +222,24 @@ def lane_efficiency_checks(docs: DataFrame) -> DataFrame:
     )
 
 
-def _built_players(docs: DataFrame) -> DataFrame:
-    """Aligned players with their sample-level facts, computed on the arrays in place."""
-    p = player_series(docs)
-    n = F.when(F.col("aligned"), F.col("position_log_len")).otherwise(F.lit(0))
-    return p.select(
-        "expected_match_id", "source_file", "match_id", "roster_position",
-        F.col("p.player_id").alias("player_id"),
-        n.alias("sample_rows"),
-        F.size(F.filter("p.position_log", lambda e: e["tick"].isNull())).alias("tick_null"),
-        F.size(F.filter("p.net_worth_t", lambda v: v.isNull())).alias("nw_null"),
-        F.size(F.filter("p.xp_t", lambda v: v.isNull())).alias("xp_null"),
-    ).filter(F.col("sample_rows") > 0)
-
-
-def check_timeseries(docs: DataFrame) -> DataFrame:
-    """Per expected id: samples present, keys and ticks present, ten players; null net worth or XP warns."""
-    b = _built_players(docs)
-    key_null = F.col("match_id").isNull() | F.col("player_id").isNull()
-    g = b.groupBy("expected_match_id").agg(
-        F.sum("sample_rows").alias("rows"),
-        F.coalesce(F.sum(F.when(key_null, F.col("sample_rows"))), F.lit(0)).alias("key_null"),
-        F.sum("tick_null").alias("tick_null"),
-        F.count_distinct("player_id").alias("players"),
-        F.sum("nw_null").alias("nw_null"),
-        F.sum("xp_null").alias("xp_null"),
-    )
-    per_id = docs.select("expected_match_id").distinct().join(g, "expected_match_id", "left")
-    empty = F.coalesce(F.col("rows"), F.lit(0)) == 0
-    some = ~empty
-    return _emit(per_id, "player_timeseries", [
-        _rule("no_samples", ERROR, empty, F.lit("0 rows")),
-        _rule("key_null", ERROR, some & (F.col("key_null") > 0), F.format_string("%d rows", "key_null")),
-        _rule("tick_null", ERROR, some & (F.col("tick_null") > 0), F.format_string("%d rows", "tick_null")),
-        _rule("player_count", ERROR, some & (F.col("players") != 10), F.format_string("%d players", "players")),
-        _rule("net_worth_null", WARNING, some & (F.col("nw_null") > 0), F.format_string("%d rows", "nw_null")),
-        _rule("xp_null", WARNING, some & (F.col("xp_null") > 0), F.format_string("%d rows", "xp_null")),
-    ])
-
-
-def duplicate_samples(docs: DataFrame) -> DataFrame:
-    """Expected ids whose built samples repeat a (match_id, player_id, sample_index) key.
-
-    Built players sharing (match_id, player_id) repeat every index of all but the
-    longest of their series, so the repeated rows are ``sum - max`` of the series
-    lengths per key: plain aggregates, without expanding the samples.
-    """
-    b = _built_players(docs)
-    per_key = b.groupBy("expected_match_id", "match_id", "player_id").agg(
-        (F.sum("sample_rows") - F.max("sample_rows")).alias("_repeated")
-    )
-    g = per_key.groupBy("expected_match_id").agg(F.sum("_repeated").alias("repeated"))
-    return _emit(g.filter(F.col("repeated") > 0), "player_timeseries", [
-        _rule("duplicate_sample", ERROR, F.lit(True), F.format_string("%d repeated rows", "repeated")),
-    ])
-
-
 def ingest_summary(docs: DataFrame) -> DataFrame:
     """Per expected id: documents, player elements, sample rows that would be built and distinct players."""
-    d = docs.groupBy("expected_match_id").agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.sum(series_count(F.col("players"))).alias("players_found"),
-    )
-    b = _built_players(docs).groupBy("expected_match_id").agg(
-        F.sum("sample_rows").alias("sample_rows"),
-        F.count_distinct("player_id").alias("distinct_players"),
-    )
-    return d.join(b, "expected_match_id", "left").select(
-        F.col("expected_match_id").alias("match_id"), "documents",
-        F.coalesce(F.col("players_found"), F.lit(0)).cast("bigint").alias("players_found"),
-        F.coalesce(F.col("sample_rows"), F.lit(0)).cast("bigint").alias("sample_rows"),
-        F.coalesce(F.col("distinct_players"), F.lit(0)).cast("bigint").alias("distinct_players"),
+    f = match_facts(docs)
+    return f.select(
+        F.col("expected_match_id").alias("match_id"), F.col("docs").alias("documents"),
+        F.col("players_found").cast("bigint").alias("players_found"),
+        F.col("rows").cast("bigint").alias("sample_rows"),
+        F.col("players").cast("bigint").alias("distinct_players"),
     )
 
 
-def series_count(c: Column) -> Column:
-    return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
-
-
 def all_checks(docs: DataFrame) -> DataFrame:
-    """Every check row of every expected id."""
-    parts = [
-        check_match_identity(docs),
-        series_length_checks(docs),
-        check_match(docs),
-        check_player_match(docs),
-        check_timeseries(docs),
-        duplicate_samples(docs),
-        lane_efficiency_checks(docs),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every check row of every expected id: match-level rules plus per-player findings."""
+    return (
+        _match_rule_rows(match_facts(docs))
+        .unionByName(series_length_checks(docs))
+        .unionByName(lane_efficiency_checks(docs))
+    )
 
 
 def quality_gate(docs: DataFrame, checks: DataFrame | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import builders, profile, quality
 from ..sources.tables import read_table
+from .outputs import deliver
 
 DEFAULT_SEARCH = "torel"
 
@@ -73,16 +74,19 @@ def duplicate_samples(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_samples(documents(spark, root))
 
 
-def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
-    return quality.ingest_summary(documents(spark, root))
+def ingest_preview(docs: DataFrame, rows: int = 10) -> DataFrame:
+    """The first ``rows`` built samples of every expected match by sample index (a quick look at a batch)."""
+    built = builders.build_player_timeseries(docs).withColumn(
+        "expected_match_id", builders.expected_match_id(F.col("source_file"))
+    )
+    w = Window.partitionBy("expected_match_id").orderBy("sample_index", "player_id", "source_file")
+    return built.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= rows).drop("_n")
 
 
-def ingest_preview(spark: SparkSession, root: str, rows: int = 10) -> DataFrame:
-    """The first ``rows`` built samples of every expected match by sample index (for a quick look)."""
+def ingest_summary(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """What each expected match would ingest (returned), with the first 10 samples per match as a side output."""
     d = documents(spark, root)
-    built = builders.build_player_timeseries(d.drop("match_id").withColumnRenamed("expected_match_id", "match_id"))
-    w = Window.partitionBy("match_id").orderBy("sample_index", "player_id", "source_file")
-    return built.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= rows).drop("_n")
+    return deliver(spark, quality.ingest_summary(d), {"preview": ingest_preview(d)}, output)
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:

@@ -32,6 +32,8 @@ from ..sources.sinks import append_new, compact, read_store, write_partitions, w
 from ..sources.tables import read_silver, read_table
 
 LOG = "_ingest_log"
+CHECK_LOG = "_check_log"
+GATE_LOG = "match_id bigint, accepted boolean, errors bigint, warnings bigint, notes bigint, status string, run_seq bigint"
 QUARANTINE = "_quarantine"
 
 
@@ -50,51 +52,80 @@ def built_tables(docs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def gate_and_write(
+    spark: SparkSession, docs: DataFrame, store: str, run: str | None = None, run_seq: int | None = None
+) -> DataFrame:
+    """Check every document, then write accepted matches and quarantine rejected ones.
+
+    ``docs`` are de-duplicated documents with ``expected_match_id``. All check
+    rows of the run are computed once and written to the check log; the gate
+    outcome is derived from that written table and logged before any write to
+    the validated tables (stable tables that cut the lineage and survive the
+    loss of executors). Rejected matches' check rows go to the quarantine table;
+    accepted matches replace their partitions in the three tables.
+    Returns the gate rows of this run: match_id, accepted, errors, warnings,
+    notes, status.
+    """
+    run = run or f"run-{uuid.uuid4().hex[:12]}"
+    run_seq = int(time.time() * 1000) if run_seq is None else run_seq
+    base = store.rstrip("/")
+    docs = docs.persist()
+    try:
+        run_checks = f"{base}/{CHECK_LOG}/run={run}"
+        quality.all_checks(docs).coalesce(1).write.mode("overwrite").parquet(run_checks)
+        checks = spark.read.schema(schemas.CHECK).parquet(run_checks)
+
+        gate = quality.quality_gate(docs, checks).select(
+            "match_id", "accepted", "errors", "warnings", "notes",
+            F.when(F.col("accepted"), F.lit("written")).otherwise(F.lit("quarantined")).alias("status"),
+            F.lit(run_seq).cast("bigint").alias("run_seq"),
+        )
+        run_log = f"{base}/{LOG}/run={run}"
+        gate.write.mode("overwrite").parquet(run_log)
+        outcome = spark.read.schema(GATE_LOG).parquet(run_log)
+        tally = outcome.agg(F.count_if(F.col("accepted")).alias("a"), F.count_if(~F.col("accepted")).alias("r")).first()
+
+        if tally["r"]:
+            rejected = outcome.filter(~F.col("accepted")).select("match_id")
+            held = checks.join(rejected, "match_id", "left_semi").withColumn("run", F.lit(run))
+            write_partitions(held, f"{base}/{QUARANTINE}", check_empty=False)
+        if tally["a"]:
+            accepted = outcome.filter(F.col("accepted")).select(F.col("match_id").alias("expected_match_id"))
+            write_silver(built_tables(docs.join(accepted, "expected_match_id", "left_semi")), store, check_empty=False)
+    finally:
+        docs.unpersist()
+    return outcome.select("match_id", "accepted", "errors", "warnings", "notes", "status")
+
+
 def ingest_documents(
     spark: SparkSession, parsed: DataFrame, store: str, run: str | None = None, run_seq: int | None = None,
     only_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Build, check and write every pending decoded match; returns this run's status rows.
 
-    ``parsed`` holds decoded documents (any number of copies). ``only_ids``
-    optionally limits the run to some expected ids (column ``match_id``).
-    Status rows: match_id, status ('written' or 'quarantined'), errors, warnings.
+    ``parsed`` holds decoded documents (any number of copies). Pending are the
+    expected ids not yet in all three tables; ``only_ids`` optionally limits the
+    run further (column ``match_id``). Status rows: match_id, status ('written'
+    or 'quarantined'), errors, warnings.
     """
-    run = run or f"run-{uuid.uuid4().hex[:12]}"
-    run_seq = int(time.time() * 1000) if run_seq is None else run_seq
     stored = read_store(spark, store)
     ingested = _ingested(stored).withColumnRenamed("match_id", "expected_match_id")
     docs = builders.documents(parsed).filter(F.col("expected_match_id").isNotNull())
     docs = docs.join(ingested, "expected_match_id", "left_anti")
     if only_ids is not None:
         docs = docs.join(only_ids.select(F.col("match_id").alias("expected_match_id")), "expected_match_id", "left_semi")
-    docs = docs.persist()
-    try:
-        checks = quality.all_checks(docs)
-        gate = quality.quality_gate(docs, checks).select(
-            "match_id",
-            F.when(F.col("accepted"), F.lit("written")).otherwise(F.lit("quarantined")).alias("status"),
-            "errors", "warnings", "notes",
-            F.lit(run).alias("run"), F.lit(run_seq).cast("bigint").alias("run_seq"),
-        )
-        log_path = f"{store.rstrip('/')}/{LOG}"
-        gate.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(log_path)
-        outcome = spark.read.parquet(log_path).filter(F.col("run") == F.lit(run))
+    outcome = gate_and_write(spark, docs, store, run, run_seq)
+    return outcome.select("match_id", "status", "errors", "warnings")
 
-        rejected = outcome.filter(F.col("status") == "quarantined").select("match_id")
-        held = checks.join(rejected, "match_id", "left_semi").withColumn("run", F.lit(run))
-        write_partitions(held, f"{store.rstrip('/')}/{QUARANTINE}")
 
-        accepted = outcome.filter(F.col("status") == "written").select(F.col("match_id").alias("expected_match_id"))
-        write_silver(built_tables(docs.join(accepted, "expected_match_id", "left_semi")), store)
-    finally:
-        docs.unpersist()
-    return outcome.select("match_id", "status", "errors", "warnings")
+def read_ingest_log(spark: SparkSession, store: str) -> DataFrame:
+    """Every logged gate row of every ingest run on ``store``, with its ``run``."""
+    return spark.read.schema(GATE_LOG + ", run string").parquet(f"{store.rstrip('/')}/{LOG}")
 
 
 def ingest_log(spark: SparkSession, store: str) -> DataFrame:
     """Latest logged outcome of every match ever processed by ingest runs on ``store``."""
-    log = spark.read.parquet(f"{store.rstrip('/')}/{LOG}")
+    log = read_ingest_log(spark, store)
     last = log.groupBy("match_id").agg(F.max_by(F.struct("status", "errors", "warnings"), "run_seq").alias("s"))
     return last.select("match_id", "s.status", "s.errors", "s.warnings")
 
@@ -175,20 +206,19 @@ def resumable_match_ingest(
     return plan.join(status.select("match_id", F.col("status").alias("parse_outcome")), "match_id", "left")
 
 
+def quality_gate_and_write(spark: SparkSession, parsed: DataFrame, store: str) -> DataFrame:
+    """Gate every decoded match (ingested or not) and write the accepted ones; returns the gate rows."""
+    docs = builders.documents(parsed).filter(F.col("expected_match_id").isNotNull())
+    return gate_and_write(spark, docs, store).select("match_id", "accepted", "errors", "warnings", "notes")
+
+
 def silver_sink(spark: SparkSession, parsed: DataFrame, store: str) -> DataFrame:
     """Write every decoded match that passes the gate to the store, replacing only those matches.
 
     Returns the store's ``player_timeseries`` after the write. Writing the same
     batch again gives the same tables.
     """
-    docs = builders.documents(parsed).filter(F.col("expected_match_id").isNotNull()).persist()
-    try:
-        checkpoint_dir(spark)
-        gate = quality.quality_gate(docs).checkpoint(eager=True)
-        accepted = gate.filter("accepted").select(F.col("match_id").alias("expected_match_id"))
-        write_silver(built_tables(docs.join(accepted, "expected_match_id", "left_semi")), store)
-    finally:
-        docs.unpersist()
+    quality_gate_and_write(spark, parsed, store)
     return read_store(spark, store)["player_timeseries"]
 
 

@@ -17,23 +17,7 @@ from ..operators import leaderboards, profile, spatial, timeseries, zones
 from ..session import checkpoint_dir
 from ..sources.tables import bounds_values, camp_zones, map_bounds, read_table
 from .documents import DEFAULT_SEARCH, documents
-
-last_side_outputs: dict[str, DataFrame] = {}
-
-
-def _deliver(spark: SparkSession, main: DataFrame, side: dict[str, DataFrame], output: str | None) -> DataFrame:
-    last_side_outputs.clear()
-    if output:
-        base = output.rstrip("/")
-        for name, df in side.items():
-            df.write.mode("errorifexists").parquet(f"{base}/{name}")
-            last_side_outputs[name] = spark.read.parquet(f"{base}/{name}")
-        main.write.mode("errorifexists").parquet(f"{base}/main")
-        return spark.read.parquet(f"{base}/main")
-    checkpoint_dir(spark)
-    for name, df in side.items():
-        last_side_outputs[name] = df.checkpoint(eager=True)
-    return main
+from .outputs import deliver as _deliver
 
 
 def leaderboard_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

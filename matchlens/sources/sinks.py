@@ -43,13 +43,14 @@ def read_store(spark: SparkSession, store: str) -> dict[str, DataFrame]:
     return {name: read_store_table(spark, store, name) for name in schemas.SILVER}
 
 
-def write_partitions(df: DataFrame, path: str, partition: str = "match_id") -> None:
+def write_partitions(df: DataFrame, path: str, partition: str = "match_id", check_empty: bool = True) -> None:
     """Replace exactly the partitions present in ``df``; one file set per partition.
 
     An empty batch writes nothing: Spark would otherwise leave a schema-only file
-    at the table root, outside every partition.
+    at the table root, outside every partition. Callers that already know the
+    batch is not empty pass ``check_empty=False`` to skip the extra scan.
     """
-    if df.isEmpty():
+    if check_empty and df.isEmpty():
         return
     (
         df.repartition(partition)
@@ -60,11 +61,11 @@ def write_partitions(df: DataFrame, path: str, partition: str = "match_id") -> N
     )
 
 
-def write_silver(tables: dict[str, DataFrame], store: str) -> None:
+def write_silver(tables: dict[str, DataFrame], store: str, check_empty: bool = True) -> None:
     """Write the three tables, replacing only the matches they hold, ``matches`` last."""
     for name in WRITE_ORDER:
         schema = schemas.SILVER[name]
-        write_partitions(tables[name].select(*schema.fieldNames()), silver_path(store, name))
+        write_partitions(tables[name].select(*schema.fieldNames()), silver_path(store, name), check_empty=check_empty)
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str) -> DataFrame:

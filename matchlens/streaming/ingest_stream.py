@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..plans.ingest import LOG, ingest_documents
+from ..plans.ingest import ingest_documents, read_ingest_log
 
 
 def stream_ingest(
@@ -39,6 +39,6 @@ def stream_ingest(
         .start()
     )
     query.awaitTermination()
-    log = spark.read.parquet(f"{store.rstrip('/')}/{LOG}").filter(F.col("run").startswith(f"stream{tag}-"))
+    log = read_ingest_log(spark, store).filter(F.col("run").startswith(f"stream{tag}-"))
     last = log.groupBy("match_id").agg(F.max_by(F.struct("status", "errors", "warnings"), "run_seq").alias("s"))
     return last.select("match_id", "s.status", "s.errors", "s.warnings")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from .. import schemas
 from ..operators.blobs import decompress_replays, staged_replays
@@ -25,9 +26,9 @@ def replay_landing_stream(spark: SparkSession, source: str, output: str, checkpo
     files = spark.readStream.schema(schemas.REPLAY_FILES).parquet(source)
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        out = decompress_replays(batch).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(results_path)
-        stored = spark.read.parquet(results_path).filter(F.col("epoch") == F.lit(epoch_id))
+        epoch_path = f"{results_path}/epoch={epoch_id}"
+        decompress_replays(batch).write.mode("overwrite").parquet(epoch_path)
+        stored = spark.read.schema(schemas.DECOMPRESSED).parquet(epoch_path)
         write_partitions(staged_replays(stored), staging_path)
 
     query = (
@@ -37,6 +38,7 @@ def replay_landing_stream(spark: SparkSession, source: str, output: str, checkpo
         .start()
     )
     query.awaitTermination()
-    rows = spark.read.parquet(results_path)
+    with_epoch = StructType(schemas.DECOMPRESSED.fields + [StructField("epoch", LongType())])
+    rows = spark.read.schema(with_epoch).parquet(results_path)
     last = rows.groupBy("path").agg(F.max_by(F.struct(*[c for c in schemas.DECOMPRESSED.fieldNames() if c != "path"]), "epoch").alias("r"))
     return last.select("path", "r.*")
