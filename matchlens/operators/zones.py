@@ -5,20 +5,23 @@ map-bounds filter applies here.
 
 Two strategies give the same rows:
 
-* ``inline`` (catalogs up to ``INLINE_MAX_ZONES``, checked when the plan is
-  built): every zone becomes one containment ``CASE`` expression with literal
-  geometry and the nearest is their ``least`` over (distance, catalog order), so
-  the samples never move, no join is planned and the whole test stays inside
-  whole-stage generated code.
-* ``cells`` (any size): zones are bucketed by the square cells their bounding box
-  covers, samples are equi-joined to the zones of their own cell, and the
-  nearest zone is picked per sample. Work grows with the zones near a sample
-  rather than with the catalog size.
+* ``cells`` (the default): zones are bucketed by the square cells their bounding
+  box covers and broadcast (the bucketed catalog's row count is checked first;
+  a larger one is joined without broadcast). Each sample is joined to the zones
+  of its own cell with the ellipse test as join condition, and the nearest
+  zone per sample is picked with a window keyed by the sample. Samples arrive
+  partitioned by player from the delta computation, so that window adds a
+  local sort but no shuffle, and the work per sample grows with the zones near
+  it, not with the catalog size.
+* ``inline`` (catalogs up to ``INLINE_MAX_ZONES``): every zone becomes one
+  containment ``CASE`` expression with literal geometry and the nearest is their
+  ``least`` over (distance, catalog order); no join at all, but the generated
+  code grows with the catalog.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import centre_distance, h2, inside_ellipse, non_negative
@@ -26,6 +29,8 @@ from .timeseries import KEY, _deltas, player_window, top_per_player
 
 INLINE_MAX_ZONES = 256
 ZONE_CELL = 1024.0
+CELL_BROADCAST_MAX = 1_000_000
+PAD = 1e-6
 SAMPLE_COLUMNS = KEY + ["sample_index", "game_time_seconds", "x", "y", "net_worth", "net_worth_delta"]
 ZONE_COLUMNS = ["zone_order", "camp_id", "camp_type", "center_x", "center_y", "rx", "ry"]
 
@@ -61,8 +66,12 @@ def _inline_hits(rows: list) -> list[str]:
         if None in (r["rx"], r["ry"], r["center_x"], r["center_y"]) or r["rx"] <= 0 or r["ry"] <= 0:
             continue
         cx, cy, rx, ry = _num(r["center_x"]), _num(r["center_y"]), _num(r["rx"]), _num(r["ry"])
+        box = (
+            f"x >= {_num(r['center_x'] - r['rx'])} AND x <= {_num(r['center_x'] + r['rx'])} AND "
+            f"y >= {_num(r['center_y'] - r['ry'])} AND y <= {_num(r['center_y'] + r['ry'])}"
+        )
         inside = (
-            f"x IS NOT NULL AND y IS NOT NULL AND "
+            f"x IS NOT NULL AND y IS NOT NULL AND {box} AND "
             f"((x - {cx}) / {rx}) * ((x - {cx}) / {rx}) + ((y - {cy}) / {ry}) * ((y - {cy}) / {ry}) <= CAST(1 AS DOUBLE)"
         )
         hit = (
@@ -74,12 +83,18 @@ def _inline_hits(rows: list) -> list[str]:
     return hits
 
 
-def _nearest(hits: list[str]) -> Column:
+def _with_nearest(d: DataFrame, hits: list[str], name: str = "_best") -> DataFrame:
+    """``d`` with the nearest containing zone in column ``name``.
+
+    Each zone's test is its own projected column, so the generated code stays
+    split into small methods; the nearest is then ``least`` over those columns.
+    """
     if not hits:
-        return F.lit(None).cast(_HIT)
-    if len(hits) == 1:
-        return F.expr(hits[0])
-    return F.expr("least(" + ", ".join(hits) + ")")
+        return d.withColumn(name, F.lit(None).cast(_HIT))
+    cols = [f"_z{i}" for i in range(len(hits))]
+    tested = d.select("*", *[F.expr(h).alias(c) for h, c in zip(hits, cols)])
+    best = F.col(cols[0]) if len(cols) == 1 else F.least(*[F.col(c) for c in cols])
+    return tested.withColumn(name, best).drop(*cols)
 
 
 def _contains(z: Column) -> Column:
@@ -87,36 +102,53 @@ def _contains(z: Column) -> Column:
 
 
 def _zone_cells(zones: DataFrame, cell: float) -> DataFrame:
-    """Every (cell, zone) pair where the zone's bounding box touches the cell."""
+    """Every (cell, zone) pair where the zone's bounding box touches the cell.
+
+    The box is widened by a millionth of a cell so that a sample exactly on the
+    ellipse's extreme point cannot fall into an unlisted neighbouring cell
+    through rounding.
+    """
     valid = zones.filter((F.col("rx") > 0) & (F.col("ry") > 0))
     c = F.lit(cell)
     return (
-        valid.withColumn("_x0", F.floor((F.col("center_x") - F.col("rx")) / c))
-        .withColumn("_x1", F.floor((F.col("center_x") + F.col("rx")) / c))
-        .withColumn("_y0", F.floor((F.col("center_y") - F.col("ry")) / c))
-        .withColumn("_y1", F.floor((F.col("center_y") + F.col("ry")) / c))
+        valid.withColumn("_x0", F.floor((F.col("center_x") - F.col("rx")) / c - F.lit(PAD)))
+        .withColumn("_x1", F.floor((F.col("center_x") + F.col("rx")) / c + F.lit(PAD)))
+        .withColumn("_y0", F.floor((F.col("center_y") - F.col("ry")) / c - F.lit(PAD)))
+        .withColumn("_y1", F.floor((F.col("center_y") + F.col("ry")) / c + F.lit(PAD)))
         .withColumn("_cx", F.explode(F.sequence("_x0", "_x1")))
         .withColumn("_cy", F.explode(F.sequence("_y0", "_y1")))
         .select("_cx", "_cy", *ZONE_COLUMNS)
     )
 
 
+def _zone_cell_side(zones: DataFrame, cell: float) -> DataFrame:
+    """The (cell, zone) table, broadcast when its row count is within ``CELL_BROADCAST_MAX`` (checked)."""
+    z = _zone_cells(zones, cell)
+    n = z.limit(CELL_BROADCAST_MAX + 1).count()
+    return F.broadcast(z) if n <= CELL_BROADCAST_MAX else z
+
+
+def _cell_join(samples: DataFrame, zones: DataFrame, cell: float, how: str) -> DataFrame:
+    """Samples joined to the zones of their cell whose ellipse contains them (``how``: inner or left)."""
+    c = F.lit(cell)
+    s = samples.withColumn("_sx", F.floor(F.col("x") / c)).withColumn("_sy", F.floor(F.col("y") / c))
+    z = _zone_cell_side(zones, cell).withColumnRenamed("_cx", "_zx").withColumnRenamed("_cy", "_zy")
+    cond = (
+        (F.col("_sx") == F.col("_zx")) & (F.col("_sy") == F.col("_zy"))
+        & inside_ellipse(F.col("x"), F.col("y"), F.col("center_x"), F.col("center_y"), F.col("rx"), F.col("ry"))
+    )
+    return s.join(z, cond, how).drop("_sx", "_sy", "_zx", "_zy")
+
+
 def _pairs_by_cells(samples: DataFrame, zones: DataFrame, cell: float) -> DataFrame:
     """(sample, containing zone) pairs by a cell equi-join."""
-    c = F.lit(cell)
-    s = samples.filter(F.col("x").isNotNull() & F.col("y").isNotNull()).withColumn(
-        "_cx", F.floor(F.col("x") / c)
-    ).withColumn("_cy", F.floor(F.col("y") / c))
-    z = _zone_cells(zones, cell)
-    joined = s.join(z, ["_cx", "_cy"], "inner")
-    zc = F.struct(*[F.col(n) for n in ZONE_COLUMNS])
-    return joined.filter(_contains(zc)).drop("_cx", "_cy")
+    return _cell_join(samples, zones, cell, "inner")
 
 
 def _strategy(zones: DataFrame, strategy: str) -> tuple[str, list | None]:
     if strategy not in ("auto", "inline", "cells"):
         raise ValueError(f"unknown strategy {strategy!r}")
-    if strategy == "cells":
+    if strategy in ("cells", "auto"):
         return "cells", None
     rows = _catalog_rows(zones)
     if rows is None:
@@ -137,8 +169,9 @@ def zone_containment(
         if not hits:
             return d.select(*KEY, "sample_index", F.lit(None).cast("bigint").alias("camp_id"),
                             F.lit(None).cast("int").alias("zone_order")).limit(0)
-        exploded = d.select(*KEY, "sample_index", F.explode(F.expr("array(" + ", ".join(hits) + ")")).alias("z"))
-        exploded = exploded.filter(F.col("z").isNotNull())
+        cols = [f"_z{i}" for i in range(len(hits))]
+        tested = d.select(*KEY, "sample_index", *[F.expr(h).alias(c) for h, c in zip(hits, cols)])
+        exploded = tested.select(*KEY, "sample_index", F.explode(F.array(*cols)).alias("z")).filter(F.col("z").isNotNull())
         return exploded.select(*KEY, "sample_index", F.col("z.camp_id").alias("camp_id"),
                                F.col("z.zone_order").alias("zone_order"))
     return _pairs_by_cells(d, zones, cell).select("match_id", "player_id", "sample_index", "camp_id", "zone_order")
@@ -149,21 +182,14 @@ def _assign(d: DataFrame, zones: DataFrame, strategy: str, cell: float) -> DataF
     keep = d.columns
     kind, rows = _strategy(zones, strategy)
     if kind == "inline":
-        best = _nearest(_inline_hits(rows))
-        return d.select(*keep, best["camp_id"].alias("camp_id"), best["camp_type"].alias("camp_type"))
-    pairs = _pairs_by_cells(d.select(*SAMPLE_COLUMNS), zones, cell)
-    sample_key = KEY + ["sample_index"]
-    nearest = pairs.groupBy(*sample_key).agg(
-        F.min(
-            F.struct(
-                centre_distance(F.col("x"), F.col("y"), F.col("center_x"), F.col("center_y")).alias("dist"),
-                F.col("zone_order"), F.col("camp_id"), F.col("camp_type"),
-            )
-        ).alias("best")
-    )
-    return d.join(nearest, sample_key, "left").select(
-        *keep, F.col("best.camp_id").alias("camp_id"), F.col("best.camp_type").alias("camp_type")
+        nearest = _with_nearest(d, _inline_hits(rows))
+        return nearest.select(*keep, F.col("_best.camp_id").alias("camp_id"), F.col("_best.camp_type").alias("camp_type"))
+    joined = _cell_join(d, zones, cell, "left").withColumn(
+        "_dist", centre_distance(F.col("x"), F.col("y"), F.col("center_x"), F.col("center_y"))
     )
+    w = Window.partitionBy(*KEY, "sample_index").orderBy(F.col("_dist").asc_nulls_last(), F.col("zone_order").asc())
+    nearest = joined.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    return nearest.select(*keep, "camp_id", "camp_type")
 
 
 def assign_camps(

@@ -111,3 +111,18 @@ def test_zone_pairs_include_overlaps(samples, catalog):
     for r in pairs:
         by_sample.setdefault(r.sample_index, set()).add(r.camp_id)
     assert by_sample == {1: {1}, 2: {1, 2}, 3: {1, 2}, 6: {2}, 7: {2}}
+
+
+def test_zone_strategies_agree_on_stored_tables(spark):
+    from matchlens.sources.tables import camp_zones, read_table
+
+    from .conftest import data_dir
+
+    folder = data_dir("sf0.01")
+    s, z = read_table(spark, folder, "player_timeseries"), camp_zones(spark, folder)
+    inline = sorted(map(tuple, zones.assign_camps(s, z, "inline").collect()))
+    cells = sorted(map(tuple, zones.assign_camps(s, z, "cells").collect()))
+    assert inline == cells
+    pairs_inline = sorted(map(tuple, zones.zone_containment(s, z, "inline").collect()))
+    pairs_cells = sorted(map(tuple, zones.zone_containment(s, z, "cells").collect()))
+    assert pairs_inline == pairs_cells
