@@ -1,10 +1,12 @@
 """Flatten decoded match documents into the three validated tables.
 
 A document is one decoded file. Identical repeated rows of the same file count
-once: they are removed with a keyed de-duplication whose partial aggregate runs
-before the shuffle, so a file stored many times costs one row per input
-partition, not one per copy. The expected match id is the number in the file
-name; the decoded id may differ and is checked separately.
+once. Copies are removed by each consumer *after* it has projected what it
+needs (per document or per player element), so a question about names or
+sizes never moves whole position logs; the keyed de-duplication aggregates
+partially before the shuffle, so a file stored many times costs one row per
+input partition, not one per copy. The expected match id is the number in the
+file name; the decoded id may differ and is checked separately.
 """
 
 from __future__ import annotations
@@ -25,10 +27,18 @@ def expected_match_id(path: Column) -> Column:
 
 
 def documents(parsed: DataFrame) -> DataFrame:
-    """Distinct decoded documents, each with its ``expected_match_id``."""
-    return parsed.dropDuplicates(["source_file"]).withColumn(
-        "expected_match_id", expected_match_id(F.col("source_file"))
-    )
+    """Decoded documents with their ``expected_match_id`` (copies still present; see ``distinct_docs``)."""
+    return parsed.withColumn("expected_match_id", expected_match_id(F.col("source_file")))
+
+
+def distinct_docs(projected: DataFrame) -> DataFrame:
+    """One row per decoded file of a per-document projection (identical copies count once)."""
+    return projected.dropDuplicates(["source_file"])
+
+
+def distinct_players(projected: DataFrame) -> DataFrame:
+    """One row per player element of a per-player projection (identical copies count once)."""
+    return projected.dropDuplicates(["source_file", "roster_position"])
 
 
 def series_size(c: Column) -> Column:
@@ -39,28 +49,53 @@ def series_size(c: Column) -> Column:
 def build_match(docs: DataFrame) -> DataFrame:
     """One match row per document: source_file and the 22 scalars (leagueid as league_id)."""
     cols = [F.col("leagueid" if n == "league_id" else n).alias(n) for n in schemas.MATCH.fieldNames()]
-    return docs.select("source_file", *cols)
+    return distinct_docs(docs.select("source_file", *cols))
+
+
+def slim_players(names: list[str]) -> Column:
+    """The players array reduced to the fields ``names``, in roster order.
+
+    Each field is read as ``players.<name>`` (an array per field), which lets
+    the Parquet scan skip every other nested field, such as the position logs
+    when only names are needed; the arrays are zipped back by position.
+    """
+    return F.arrays_zip(*[F.col(f"players.{n}").alias(n) for n in names])
+
 
+def players(docs: DataFrame, keep: list[str] | None = None, names: list[str] | None = None) -> DataFrame:
+    """One row per player element (copies still present) with its roster position and the document's ids.
 
-def players(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per player element with its roster position and the document's ids."""
+    With ``names``, the element ``p`` holds only those fields and the scan reads only them.
+    """
     base = ["source_file", "expected_match_id", "match_id"] + (keep or [])
-    return docs.select(*base, F.posexplode("players").alias("roster_position", "p"))
+    src = F.col("players") if names is None else slim_players(names)
+    return docs.select(*base, F.posexplode(src).alias("roster_position", "p"))
+
+
+def player_fields(
+    docs: DataFrame, fields: list[Column], keep: list[str] | None = None, names: list[str] | None = None
+) -> DataFrame:
+    """Distinct player elements projected to ``fields`` (expressions over ``p``, whose fields are ``names``)."""
+    base = ["source_file", "expected_match_id", "match_id", "roster_position"] + (keep or [])
+    return distinct_players(players(docs, keep, names).select(*base, *fields))
 
 
 def build_player_match(docs: DataFrame) -> DataFrame:
     """One row per player element: source_file, decoded match_id and the 27 scoreboard fields."""
-    fields = [F.col(f"p.{n}").alias(n) for n, _ in schemas.PLAYER_FIELDS]
-    return players(docs).select("source_file", "match_id", *fields)
+    names = [n for n, _ in schemas.PLAYER_FIELDS]
+    fields = [F.col(f"p.{n}").alias(n) for n in names]
+    return player_fields(docs, fields, names=names).select("source_file", "match_id", *names)
+
+
+def _aligned() -> Column:
+    return (F.col("position_log_len") == F.col("net_worth_t_len")) & (F.col("net_worth_t_len") == F.col("xp_t_len"))
 
 
 def player_series(docs: DataFrame) -> DataFrame:
-    """Player elements with their series sizes and whether the three series align."""
-    p = players(docs, ["game_start_tick"])
-    sizes = {f"{s}_len": series_size(F.col(f"p.{s}")) for s in SERIES}
-    p = p.withColumns(sizes)
-    aligned = (F.col("position_log_len") == F.col("net_worth_t_len")) & (F.col("net_worth_t_len") == F.col("xp_t_len"))
-    return p.withColumn("aligned", aligned)
+    """Distinct player elements with their id, three series, series sizes and whether they align."""
+    fields = [F.col("p.player_id").alias("player_id")] + [F.col(f"p.{s}").alias(s) for s in SERIES]
+    fields += [series_size(F.col(f"p.{s}")).alias(f"{s}_len") for s in SERIES]
+    return player_fields(docs, fields, ["game_start_tick"], ["player_id"] + SERIES).withColumn("aligned", _aligned())
 
 
 def build_player_timeseries(docs: DataFrame, ticks_per_second: float = TICKS_PER_SECOND) -> DataFrame:
@@ -69,16 +104,16 @@ def build_player_timeseries(docs: DataFrame, ticks_per_second: float = TICKS_PER
     Players whose position, net worth and XP series differ in length give no rows
     (the length check reports them). The three arrays are zipped by position.
     """
-    p = player_series(docs).filter(F.col("aligned") & (F.col("position_log_len") > 0))
+    ident = ["player_id", "account_id", "player_name", "hero_id", "hero_name", "is_radiant"]
+    fields = [F.col(f"p.{n}").alias(n) for n in ident] + [F.col(f"p.{s}").alias(s) for s in SERIES]
+    fields += [series_size(F.col(f"p.{s}")).alias(f"{s}_len") for s in SERIES]
+    p = player_fields(docs, fields, ["game_start_tick"], ident + SERIES).filter(
+        _aligned() & (F.col("position_log_len") > 0)
+    )
     z = p.select(
-        "source_file", "match_id", "game_start_tick",
-        F.col("p.player_id").alias("player_id"), F.col("p.account_id").alias("account_id"),
-        F.col("p.player_name").alias("player_name"), F.col("p.hero_id").alias("hero_id"),
-        F.col("p.hero_name").alias("hero_name"), F.col("p.is_radiant").alias("is_radiant"),
+        "source_file", "match_id", "game_start_tick", *ident,
         F.posexplode(
-            F.arrays_zip(
-                F.col("p.position_log").alias("pos"), F.col("p.net_worth_t").alias("nw"), F.col("p.xp_t").alias("xp")
-            )
+            F.arrays_zip(F.col("position_log").alias("pos"), F.col("net_worth_t").alias("nw"), F.col("xp_t").alias("xp"))
         ).alias("sample_index", "s"),
     )
     seconds = game_seconds(F.col("s.pos.tick"), F.col("game_start_tick"), ticks_per_second)

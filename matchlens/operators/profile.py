@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructType
 
-from .builders import DOCUMENTS_SQL, players, series_size
+from .builders import DOCUMENTS_SQL, distinct_docs, player_fields, series_size, slim_players
 
 CARD_ATTRIBUTES = [
     "player_name", "account_id", "steam_id", "hero_name", "team", "is_radiant", "win", "kills", "deaths",
@@ -37,11 +37,18 @@ def _player_type(docs: DataFrame) -> StructType:
     return t.elementType
 
 
+def _rosters(docs: DataFrame) -> DataFrame:
+    """Distinct documents with only the roster (position, id, name) kept from each player."""
+    roster = F.transform(slim_players(["player_id", "player_name"]),
+                         lambda p, i: F.struct(i.alias("pos"), p["player_id"].alias("player_id"),
+                                               p["player_name"].alias("player_name")))
+    return distinct_docs(docs.select("source_file", "match_id", roster.alias("roster")))
+
+
 def _hits(q: str) -> Column:
-    """Per document, players matching ``q`` as (tier, position, id, name); tier 0 exact, 1 substring."""
+    """Per document, the first roster hit for ``q`` as (tier, position, id, name); tier 0 exact, 1 substring."""
     needle = F.lower(F.lit(q))
-    indexed = F.transform("players", lambda p, i: F.struct(i.alias("pos"), p["player_id"].alias("player_id"),
-                                                           p["player_name"].alias("player_name")))
+    indexed = F.col("roster")
     named = F.filter(indexed, lambda e: e["player_name"].isNotNull() & (e["player_name"] != ""))
     tiered = F.transform(
         named,
@@ -58,7 +65,7 @@ def find_player(docs: DataFrame, q: str) -> DataFrame:
     """Per document, the first roster player named ``q`` (case-insensitive), else the first containing it."""
     if not q:
         raise ValueError("search text must not be empty")
-    hit = docs.select("source_file", "match_id", _hits(q).alias("h")).filter(F.col("h").isNotNull())
+    hit = _rosters(docs).select("source_file", "match_id", _hits(q).alias("h")).filter(F.col("h").isNotNull())
     return hit.select(
         "source_file", "match_id", F.col("h.pos").cast("int").alias("roster_position"),
         F.col("h.player_id").alias("player_id"), F.col("h.player_name").alias("player_name"),
@@ -70,16 +77,16 @@ def match_roster(docs: DataFrame, q: str) -> DataFrame:
     """Roster names, in order, of the documents where ``q`` finds nobody."""
     if not q:
         raise ValueError("search text must not be empty")
-    miss = docs.filter(_hits(q).isNull())
-    return miss.select("source_file", "match_id", F.transform("players", lambda p: p["player_name"]).alias("names"))
+    miss = _rosters(docs).filter(_hits(q).isNull())
+    return miss.select("source_file", "match_id", F.transform("roster", lambda p: p["player_name"]).alias("names"))
 
 
 def series_profile(docs: DataFrame) -> DataFrame:
     """Entries, extremes and first / middle / last entry of each player's gold, XP and net worth series."""
-    p = players(docs)
+    p = player_fields(docs, [F.col(f"p.{n}").alias(n) for n in PROFILED_SERIES], names=PROFILED_SERIES)
     rows = []
     for name in PROFILED_SERIES:
-        s = F.col(f"p.{name}")
+        s = F.col(name)
         n = series_size(s)
         empty = n == 0
         rows.append(F.struct(
@@ -95,14 +102,15 @@ def series_profile(docs: DataFrame) -> DataFrame:
 
 def sample_probes(docs: DataFrame) -> DataFrame:
     """Tick, position, net worth and XP at 5 fixed positions of each player's series (two bases)."""
-    p = players(docs, ["game_start_tick"])
+    series = ["position_log", "net_worth_t", "xp_t"]
+    p = player_fields(docs, [F.col(f"p.{n}").alias(n) for n in series], ["game_start_tick"], series)
     bases = []
     for basis in ["net_worth_t", "position_log"]:
-        n = series_size(F.col(f"p.{basis}"))
+        n = series_size(F.col(basis))
         idx = F.array(F.lit(0), F.floor(n / 4), F.floor(n / 2), F.floor(n * 3 / 4), n - 1)
         bases.append(F.struct(F.lit(basis).alias("basis"), F.when(n > 0, idx).alias("idx")))
     b = p.select("source_file", F.col("roster_position").cast("int").alias("roster_position"), "game_start_tick",
-                 "p.position_log", "p.net_worth_t", "p.xp_t", F.explode(F.array(*bases)).alias("b"))
+                 "position_log", "net_worth_t", "xp_t", F.explode(F.array(*bases)).alias("b"))
     pr = b.select("*", F.posexplode("b.idx").alias("probe", "sample_index"))
     i = F.col("sample_index").cast("int")
     pos = F.get(F.col("position_log"), i)
@@ -117,6 +125,7 @@ def sample_probes(docs: DataFrame) -> DataFrame:
 def tick_rate(docs: DataFrame) -> DataFrame:
     """Tick span and estimated ticks per second (only for a positive duration)."""
     span = F.col("game_end_tick") - F.col("game_start_tick")
+    docs = distinct_docs(docs.select("source_file", "match_id", "game_start_tick", "game_end_tick", "duration_seconds"))
     return docs.select(
         "source_file", "match_id", span.alias("tick_span"),
         F.when(F.col("duration_seconds") > 0, span / F.col("duration_seconds")).alias("estimated_ticks_per_second"),
@@ -133,7 +142,6 @@ def player_card(docs: DataFrame) -> DataFrame:
     """A name-value card of the scoreboard attributes of every player (absent attributes are null)."""
     ptype = _player_type(docs)
     fields = {f.name: f.dataType for f in ptype.fields}
-    p = players(docs)
     items = []
     for a in CARD_ATTRIBUTES:
         if a in fields:
@@ -141,8 +149,9 @@ def player_card(docs: DataFrame) -> DataFrame:
         else:
             v = F.lit(None).cast("string")
         items.append(F.struct(F.lit(a).alias("attribute"), v.alias("v")))
+    p = player_fields(docs, [F.array(*items).alias("card")], names=[a for a in CARD_ATTRIBUTES if a in fields])
     e = p.select("source_file", F.col("roster_position").cast("int").alias("roster_position"),
-                 F.explode(F.array(*items)).alias("e"))
+                 F.explode("card").alias("e"))
     return e.select("source_file", "roster_position", F.col("e.attribute").alias("attribute"),
                     F.col("e.v").isNull().alias("is_null"), F.col("e.v").alias("attribute_value"))
 
@@ -169,14 +178,14 @@ def _profile(c: Column, t: DataType | None, preview_items: int = 3) -> Column:
 def player_log_profile(docs: DataFrame) -> DataFrame:
     """Kind, number of entries and a 3-entry preview of each player's log, series and map fields."""
     fields = {f.name: f.dataType for f in _player_type(docs).fields}
-    p = players(docs)
     items = []
     for name in LOG_FIELDS:
         t = fields.get(name)
         col = F.col(f"p.{name}") if t is not None else F.lit(None)
         items.append(F.struct(F.lit(name).alias("field"), _profile(col, t).alias("x")))
+    p = player_fields(docs, [F.array(*items).alias("logs")], names=[n for n in LOG_FIELDS if n in fields])
     e = p.select("source_file", F.col("roster_position").cast("int").alias("roster_position"),
-                 F.explode(F.array(*items)).alias("e"))
+                 F.explode("logs").alias("e"))
     return e.select("source_file", "roster_position", F.col("e.field").alias("field"), F.col("e.x.kind").alias("kind"),
                     F.col("e.x.entries").cast("int").alias("entries"), F.col("e.x.preview").alias("preview"))
 
@@ -189,10 +198,10 @@ def match_context(docs: DataFrame) -> DataFrame:
         for n in MATCH_LOGS
     ]
     winner = F.when(F.col("radiant_win"), F.lit("Radiant")).when(~F.col("radiant_win"), F.lit("Dire"))
-    return docs.select(
+    return distinct_docs(docs.select(
         "source_file", "match_id", "duration_seconds", "radiant_team_name", "dire_team_name", "radiant_score",
         "dire_score", winner.alias("winner"), *sizes,
-    )
+    ))
 
 
 # SQL over the stored tables (views named after them) stating what the

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
-from .builders import DOCUMENTS_SQL, player_series, players
+from .builders import DOCUMENTS_SQL, distinct_docs, player_fields, series_size
 
 ERROR, WARNING, NOTE = "error", "warning", "note"
 
@@ -34,7 +34,8 @@ def empty_checks(spark) -> DataFrame:
 def _doc_facts(docs: DataFrame) -> DataFrame:
     """Per expected id: documents, null ids, null winners and durations, mismatching decoded ids."""
     bad = F.col("match_id").isNull() | (F.col("match_id") != F.col("expected_match_id"))
-    return docs.groupBy("expected_match_id").agg(
+    d = distinct_docs(docs.select("source_file", "expected_match_id", "match_id", "radiant_win", "duration_seconds"))
+    return d.groupBy("expected_match_id").agg(
         F.count(F.lit(1)).alias("docs"),
         F.count_if(F.col("match_id").isNull()).alias("doc_id_null"),
         F.count_if(F.col("radiant_win").isNull()).alias("win_null"),
@@ -45,20 +46,26 @@ def _doc_facts(docs: DataFrame) -> DataFrame:
 
 
 def _player_rows(docs: DataFrame) -> DataFrame:
-    """Every player element with its scoreboard nulls and the sample-level facts of its built rows."""
-    p = player_series(docs)
-    n = F.when(F.col("aligned"), F.col("position_log_len")).otherwise(F.lit(0))
-    built = n > 0
-    return p.select(
-        "expected_match_id", "source_file", "match_id", "roster_position",
+    """Every distinct player element with its scoreboard nulls and the sample-level facts of its built rows.
+
+    The facts are computed from the arrays before copies are removed, so only a
+    few numbers per player cross the shuffle.
+    """
+    sizes = [series_size(F.col(f"p.{s}")) for s in ("position_log", "net_worth_t", "xp_t")]
+    aligned = (sizes[0] == sizes[1]) & (sizes[1] == sizes[2])
+    built = aligned & (sizes[0] > 0)
+    fields = [
         F.col("p.player_id").alias("player_id"),
         F.col("p.hero_id").isNull().alias("hero_null"),
         F.col("p.account_id").isNull().alias("acct_null"),
-        n.alias("sample_rows"),
+        sizes[0].alias("position_log_len"), sizes[1].alias("net_worth_t_len"), sizes[2].alias("xp_t_len"),
+        F.when(aligned, sizes[0]).otherwise(F.lit(0)).alias("sample_rows"),
         F.when(built, F.size(F.filter("p.position_log", lambda e: e["tick"].isNull()))).otherwise(0).alias("tick_null"),
         F.when(built, F.size(F.filter("p.net_worth_t", lambda v: v.isNull()))).otherwise(0).alias("nw_null"),
         F.when(built, F.size(F.filter("p.xp_t", lambda v: v.isNull()))).otherwise(0).alias("xp_null"),
-    )
+    ]
+    names = ["player_id", "hero_id", "account_id", "position_log", "net_worth_t", "xp_t"]
+    return player_fields(docs, fields, names=names)
 
 
 def _player_facts(docs: DataFrame) -> DataFrame:
@@ -178,10 +185,12 @@ def duplicate_samples(docs: DataFrame) -> DataFrame:
 
 def check_series_lengths(docs: DataFrame) -> DataFrame:
     """Players whose position, net worth and XP series differ in length (a null series has size 0)."""
-    p = player_series(docs).filter(~F.col("aligned"))
+    p = _player_rows(docs).filter(
+        (F.col("position_log_len") != F.col("net_worth_t_len")) | (F.col("net_worth_t_len") != F.col("xp_t_len"))
+    )
     return p.select(
         F.col("expected_match_id").alias("match_id"),
-        F.col("p.player_id").alias("player_id"),
+        F.col("player_id"),
         F.col("position_log_len").alias("position_len"),
         F.col("net_worth_t_len").alias("net_worth_len"),
         F.col("xp_t_len").alias("xp_len"),
@@ -203,12 +212,13 @@ def series_length_checks(docs: DataFrame) -> DataFrame:
 
 def lane_efficiency_outliers(docs: DataFrame) -> DataFrame:
     """Player rows with lane efficiency below 0 or above 100 (0, 100 and nulls are not noted)."""
-    p = players(docs)
     lep = F.col("p.lane_efficiency_pct")
-    return p.filter((lep < 0) | (lep > 100)).select(
-        F.col("expected_match_id").alias("match_id"),
-        F.col("p.player_id").alias("player_id"), F.col("p.player_name").alias("player_name"),
-        F.col("p.hero_name").alias("hero_name"), lep.alias("lane_efficiency_pct"),
+    fields = [F.col("p.player_id").alias("player_id"), F.col("p.player_name").alias("player_name"),
+              F.col("p.hero_name").alias("hero_name"), lep.alias("lane_efficiency_pct")]
+    p = player_fields(docs, fields, names=["player_id", "player_name", "hero_name", "lane_efficiency_pct"])
+    out = F.col("lane_efficiency_pct")
+    return p.filter((out < 0) | (out > 100)).select(
+        F.col("expected_match_id").alias("match_id"), "player_id", "player_name", "hero_name", "lane_efficiency_pct",
         F.lit(NOTE).alias("severity"),
     )
 

@@ -20,14 +20,14 @@ def parsed_match_scan(spark: SparkSession, root: str) -> DataFrame:
     """One row per decoded file: expected and decoded ids, players and total position samples."""
     d = documents(spark, root)
     samples = F.aggregate(
-        F.transform("players", lambda p: builders.series_size(p["position_log"]).cast("bigint")),
+        F.transform(F.col("players.position_log"), lambda log: builders.series_size(log).cast("bigint")),
         F.lit(0).cast("bigint"), lambda a, b: a + b,
     )
-    return d.select(
+    return builders.distinct_docs(d.select(
         "source_file", "expected_match_id", "match_id",
-        builders.series_size(F.col("players")).cast("int").alias("players"),
+        builders.series_size(F.col("players.player_id")).cast("int").alias("players"),
         F.coalesce(samples, F.lit(0).cast("bigint")).alias("samples"),
-    )
+    ))
 
 
 def build_match(spark: SparkSession, root: str) -> DataFrame:
