@@ -44,7 +44,7 @@ def win_outcome_model(samples: DataFrame, matches: DataFrame, minute: int = FEAT
         return rows.select("match_id", feature, "radiant_win", F.lit(p).alias("win_probability"))
     assembler = VectorAssembler(inputCols=["x"], outputCol="features")
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", standardization=True, regParam=0.0,
+        featuresCol="features", labelCol="label", standardization=True, regParam=0.0, maxIter=50,
         lowerBoundsOnCoefficients=Matrices.dense(1, 1, [0.0]),
     )
     fitted = lr.fit(assembler.transform(train))
