@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from .tables import path_exists
 
 WRITE_ORDER = ["player_timeseries", "player_matches", "matches"]
 
@@ -24,10 +25,7 @@ def silver_path(store: str, name: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+    return path_exists(spark, path)
 
 
 def read_store_table(spark: SparkSession, store: str, name: str) -> DataFrame:

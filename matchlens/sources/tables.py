@@ -8,20 +8,25 @@ order.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 
 
-def table_path(root: str, name: str) -> str:
-    """Path of a stored table below ``root``: the ``.parquet`` file when it exists, else the folder."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked through the session's Hadoop file system (any scheme)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
+
+
+def table_path(root: str, name: str, spark: SparkSession | None = None) -> str:
+    """Path of a stored table below ``root``: ``<name>.parquet`` when it exists, else the folder ``<name>``."""
     base = root.rstrip("/")
     single = f"{base}/{name}.parquet"
-    local = single[len("file:"):] if single.startswith("file:") else single
-    if "://" not in single and not os.path.exists(local) and os.path.isdir(f"{base}/{name}"):
+    if spark is not None and not path_exists(spark, single) and path_exists(spark, f"{base}/{name}"):
         return f"{base}/{name}"
     return single
 
@@ -29,7 +34,7 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a stored table with its declared schema and declared column order."""
     schema = schemas.TABLES[name]
-    df = spark.read.schema(schema).parquet(table_path(root, name))
+    df = spark.read.schema(schema).parquet(table_path(root, name, spark))
     return df.select(*schema.fieldNames())
 
 
