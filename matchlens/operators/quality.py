@@ -11,7 +11,7 @@ but nothing proportional to the sample count is materialised or shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -71,18 +71,22 @@ def _player_rows(docs: DataFrame) -> DataFrame:
 def _player_facts(docs: DataFrame) -> DataFrame:
     """Per expected id, from the player elements aggregated first per sample key (match_id, player_id).
 
-    Built players sharing a sample key repeat every index of all but the longest
-    of their series, so the repeated rows of a key are ``sum - max`` of the
-    series lengths; the distinct sampled players are the keys with built rows.
+    Built players sharing a sample key repeat exactly the indexes below the
+    second-longest of their series, so the repeated keys of a sample key are that
+    second length (found by ranking within the key, which reuses the
+    aggregate's partitioning); the distinct sampled players are the keys with
+    built rows.
     """
-    rows = _player_rows(docs)
+    key = ["expected_match_id", "match_id", "player_id"]
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.col("sample_rows").desc(), F.col("roster_position")))
+    rows = _player_rows(docs).withColumn("_rank", rank)
     key_null = F.col("match_id").isNull() | F.col("player_id").isNull()
-    per_key = rows.groupBy("expected_match_id", "match_id", "player_id").agg(
+    per_key = rows.groupBy(*key).agg(
         F.count(F.lit(1)).alias("elements"),
         F.count_if(F.col("hero_null")).alias("hero_null"),
         F.count_if(F.col("acct_null")).alias("acct_null"),
         F.sum("sample_rows").alias("sample_rows"),
-        F.max("sample_rows").alias("longest"),
+        F.sum(F.when(F.col("_rank") == 2, F.col("sample_rows")).otherwise(0)).alias("second"),
         F.sum("tick_null").alias("tick_null"),
         F.sum("nw_null").alias("nw_null"),
         F.sum("xp_null").alias("xp_null"),
@@ -98,7 +102,7 @@ def _player_facts(docs: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("sample_rows") > 0, F.col("player_id"))).alias("players"),
         F.sum("nw_null").alias("nw_null"),
         F.sum("xp_null").alias("xp_null"),
-        F.sum(F.col("sample_rows") - F.col("longest")).alias("repeated"),
+        F.sum("second").alias("repeated"),
     )
 
 
@@ -142,7 +146,7 @@ def _match_rule_rows(facts: DataFrame) -> DataFrame:
                                     F.format_string("%d rows", "nw_null"))),
         ("player_timeseries", _rule("xp_null", WARNING, some & (_c("xp_null") > 0), F.format_string("%d rows", "xp_null"))),
         ("player_timeseries", _rule("duplicate_sample", ERROR, _c("repeated") > 0,
-                                    F.format_string("%d repeated rows", "repeated"))),
+                                    F.format_string("%d repeated keys", "repeated"))),
     ]
     tagged = [F.when(r.isNotNull(), F.struct(F.lit(d).alias("dataset"), r.alias("r"))) for d, r in rules]
     fired = F.filter(F.array(*tagged), lambda t: t.isNotNull())
@@ -312,8 +316,8 @@ CHECK_RULES_SQL = DOCUMENTS_SQL + """, ids AS (
            count(*) FILTER (WHERE b.expected_match_id IS NOT NULL AND b.xp IS NULL) AS xp_null
     FROM ids i LEFT JOIN built b USING (expected_match_id) GROUP BY 1
 ), dup AS (
-    SELECT expected_match_id, sum(c - 1) AS repeated FROM (
-        SELECT expected_match_id, match_id, player_id, sample_index, count(*) AS c FROM built
+    SELECT expected_match_id, count(*) AS repeated FROM (
+        SELECT expected_match_id, match_id, player_id, sample_index FROM built
         GROUP BY ALL HAVING count(*) > 1) GROUP BY 1
 ), ident AS (
     SELECT expected_match_id,
@@ -349,7 +353,7 @@ CHECK_RULES_SQL = DOCUMENTS_SQL + """, ids AS (
     UNION ALL SELECT expected_match_id, 'player_timeseries', 'xp_null', 'warning', printf('%d rows', xp_null)
         FROM ts WHERE n > 0 AND xp_null > 0
     UNION ALL SELECT expected_match_id, 'player_timeseries', 'duplicate_sample', 'error',
-        printf('%d repeated rows', repeated) FROM dup
+        printf('%d repeated keys', repeated) FROM dup
     UNION ALL SELECT expected_match_id, 'player_timeseries', 'series_lengths', 'error',
         printf('player %s: position_log=%d net_worth_t=%d xp_t=%d', coalesce(CAST(p.player_id AS VARCHAR), 'null'),
                n_pos, n_nw, n_xp)

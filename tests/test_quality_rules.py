@@ -69,3 +69,29 @@ def test_gate_counts_and_rejects(spark):
     gate = {g.match_id: g for g in quality.quality_gate(builders.documents(frame(spark, docs))).collect()}
     assert gate[40].accepted and not gate[41].accepted
     assert (gate[41].errors, gate[41].warnings) == (1, 1)
+
+
+def test_bad_documents_match_reference_sql(spark, scratch):
+    import duckdb
+
+    from .compare import diff, rows_of_duck, rows_of_spark
+
+    docs = [
+        document(12, source_id=13), document(None, source_id=14), with_player(document(15), 3, xp_t=[1, 2]),
+        document(18, players=9), with_player(document(20), 0, account_id=None),
+        with_player(document(21), 0, lane_efficiency_pct=-1.0),
+        with_player(document(25), 2, net_worth_t=[600, None, 602]),
+        with_player(with_player(document(28), 4, player_id=3), 5, player_id=3),
+        with_player(document(29), 4, player_id=None),
+        document(31), document(31, source_id=31) | {"source_file": "other/31.dem"}, document(32), document(32),
+    ]
+    path = f"{scratch}/parsed"
+    frame(spark, docs).coalesce(1).write.parquet(path)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW parsed_matches AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    d = builders.documents(spark.read.parquet(path))
+    got = quality.all_checks(d)
+    want = quality.CHECK_RULES_SQL + "SELECT match_id, dataset, rule, severity, observed FROM rules"
+    assert diff(rows_of_spark(got), rows_of_duck(con, want, got.columns)) == ""
+    gate = quality.quality_gate(d)
+    assert diff(rows_of_spark(gate), rows_of_duck(con, quality.QUALITY_GATE_SQL, gate.columns)) == ""
