@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import centre_distance, h2, inside_ellipse, non_negative
-from .timeseries import KEY, _deltas, player_window, top_per_player
+from .timeseries import KEY, _deltas, top_per_player
 
 INLINE_MAX_ZONES = 256
 ZONE_CELL = 1024.0
@@ -97,10 +97,6 @@ def _with_nearest(d: DataFrame, hits: list[str], name: str = "_best") -> DataFra
     return tested.withColumn(name, best).drop(*cols)
 
 
-def _contains(z: Column) -> Column:
-    return inside_ellipse(F.col("x"), F.col("y"), z["center_x"], z["center_y"], z["rx"], z["ry"])
-
-
 def _zone_cells(zones: DataFrame, cell: float) -> DataFrame:
     """Every (cell, zone) pair where the zone's bounding box touches the cell.
 

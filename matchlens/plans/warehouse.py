@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .. import schemas
 from ..operators import discovery, leaderboards
 from ..sources.tables import read_silver, read_table
 
