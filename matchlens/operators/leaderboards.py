@@ -135,6 +135,36 @@ def low_economy_impact(player_matches: DataFrame, k: int = TOP) -> DataFrame:
     )
 
 
+def hero_leaderboard(player_matches: DataFrame) -> DataFrame:
+    """Per hero across all matches: games, wins, win rate (percent, 2 decimals), average kills and net worth.
+
+    A game is a player row; a win is ``win = 1``. The hero with the engine
+    prefix removed is the key (null names form one group). Partial aggregation
+    keeps the hero picked in most matches from becoming a hot key.
+    """
+    g = player_matches.groupBy(hero(F.col("hero_name")).alias("hero")).agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(F.col("win") == 1).alias("wins"),
+        F.avg("kills").alias("_kills"),
+        F.avg("net_worth").alias("_nw"),
+    )
+    return g.select(
+        "hero", "games", "wins",
+        r2(F.col("wins") / F.col("games") * F.lit(100)).alias("win_rate_pct"),
+        r2(F.col("_kills")).alias("avg_kills"),
+        r2(F.col("_nw")).alias("avg_net_worth"),
+    )
+
+
+HERO_LEADERBOARD_SQL = """
+SELECT replace(hero_name, 'npc_dota_hero_', '') AS hero, count(*) AS games, count(*) FILTER (WHERE win = 1) AS wins,
+       round(count(*) FILTER (WHERE win = 1) / count(*) * 100 * 100) / 100 AS win_rate_pct,
+       round(avg(kills) * 100) / 100 AS avg_kills, round(avg(net_worth) * 100) / 100 AS avg_net_worth
+FROM player_matches
+GROUP BY 1
+"""
+
+
 KILLS_BY_NAME_SQL = """
 SELECT player_name, SUM(kills) AS kills
 FROM player_matches

@@ -75,6 +75,10 @@ def low_economy_impact(spark: SparkSession, root: str) -> DataFrame:
     return leaderboards.low_economy_impact(_pm(spark, root))
 
 
+def hero_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return leaderboards.hero_leaderboard(_pm(spark, root))
+
+
 def ingested_matches(spark: SparkSession, root: str) -> DataFrame:
     t = read_silver(spark, root)
     return discovery.ingested_matches(t["matches"], t["player_matches"], t["player_timeseries"])
