@@ -1,7 +1,7 @@
-"""Import validated tables written by the original single-machine tool.
+"""Import validated tables stored in the legacy single-machine layout.
 
-That tool wrote one folder per match (``<table>/match_id=<id>/part-00000.parquet``)
-from pandas, so types are inferred per file: an integer column holding a null
+That layout holds one folder per match (``<table>/match_id=<id>/part-00000.parquet``)
+written by pandas, so types are inferred per file: an integer column holding a null
 becomes DOUBLE in that file, and ``match_id`` may be only in the path. Spark
 cannot read such files under one schema, so each task reads its share of the
 files with Arrow, casts every column to the declared type and adds a missing
