@@ -25,6 +25,51 @@ def gameplay(samples: DataFrame) -> DataFrame:
     return samples.filter(F.col("game_time_seconds") >= F.lit(0.0))
 
 
+LAG_CHUNK_CONF = "matchlens.lag.chunkSamples"
+
+
+def _chunk_size(samples: DataFrame) -> int:
+    """Samples per chunk for the chunked previous-sample lookup; 0 (the default) means one window per player."""
+    value = samples.sparkSession.conf.get(LAG_CHUNK_CONF, "0")
+    return int(value or 0)
+
+
+def _previous_by_player(g: DataFrame) -> DataFrame:
+    """Previous gameplay sample's index and net worth by one window per player (one shuffle, by player)."""
+    w = player_window().orderBy("sample_index")
+    return g.withColumn("_prev_index", F.lag("sample_index").over(w)).withColumn(
+        "prev_net_worth", F.lag("net_worth").over(w)
+    )
+
+
+def _previous_by_chunk(g: DataFrame, chunk: int) -> DataFrame:
+    """The same lookup with each player's samples split into chunks of ``chunk`` indexes.
+
+    The samples are shuffled by (player, chunk), so a player holding a large
+    share of all rows is spread over many tasks. Inside a chunk the lag is a
+    window; the first row of a chunk takes the last row of the player's nearest
+    earlier non-empty chunk from a per-chunk summary (one row per chunk), which
+    is joined back by (player, chunk).
+    """
+    g = g.withColumn("_chunk", F.floor(F.col("sample_index") / F.lit(chunk)).cast("bigint"))
+    w = Window.partitionBy(*KEY, "_chunk").orderBy("sample_index")
+    inner = g.withColumn("_prev_index", F.lag("sample_index").over(w)).withColumn(
+        "prev_net_worth", F.lag("net_worth").over(w)
+    )
+    last = F.max(F.struct(F.col("sample_index").alias("i"), F.col("net_worth").alias("nw"))).alias("_last")
+    summary = g.groupBy(*KEY, "_chunk").agg(last)
+    earlier = summary.withColumn("_before", F.lag("_last").over(player_window().orderBy("_chunk"))).select(
+        *KEY, "_chunk", "_before"
+    )
+    joined = inner.join(earlier, KEY + ["_chunk"], "left")
+    first = F.col("_prev_index").isNull()
+    return joined.select(
+        *[c for c in g.columns if c != "_chunk"],
+        F.when(first, F.col("_before.i")).otherwise(F.col("_prev_index")).alias("_prev_index"),
+        F.when(first, F.col("_before.nw")).otherwise(F.col("prev_net_worth")).alias("prev_net_worth"),
+    )
+
+
 def _deltas(samples: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Gameplay samples with the previous gameplay sample's net worth and the delta.
 
@@ -33,14 +78,18 @@ def _deltas(samples: DataFrame, extra: list[str] | None = None) -> DataFrame:
     directly after its original in ``sample_index`` order and carries the same
     values, so dropping it gives the same deltas as de-duplicating first, without
     a second shuffle.
+
+    By default the lookup is one window per player, whose partitioning the
+    later per-player aggregates reuse. Setting ``matchlens.lag.chunkSamples``
+    to a positive size switches to the chunked lookup, for data where a single
+    player could hold a large share of all samples.
     """
     cols = KEY + ["sample_index", "game_time_seconds", "x", "y", "net_worth"] + (extra or [])
-    w = player_window().orderBy("sample_index")
+    g = gameplay(samples).select(*cols)
+    chunk = _chunk_size(samples)
+    with_prev = _previous_by_chunk(g, chunk) if chunk > 0 else _previous_by_player(g)
     return (
-        gameplay(samples)
-        .select(*cols)
-        .withColumn("_prev_index", F.lag("sample_index").over(w))
-        .withColumn("prev_net_worth", F.lag("net_worth").over(w))
+        with_prev
         .filter(F.col("_prev_index").isNull() | (F.col("_prev_index") != F.col("sample_index")))
         .withColumn("net_worth_delta", F.col("net_worth") - F.col("prev_net_worth"))
         .drop("_prev_index")

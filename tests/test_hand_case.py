@@ -126,3 +126,24 @@ def test_zone_strategies_agree_on_stored_tables(spark):
     pairs_inline = sorted(map(tuple, zones.zone_containment(s, z, "inline").collect()))
     pairs_cells = sorted(map(tuple, zones.zone_containment(s, z, "cells").collect()))
     assert pairs_inline == pairs_cells
+
+
+@pytest.mark.parametrize("chunk", ["1", "3", "1000"])
+def test_chunked_previous_sample_lookup_is_exact(spark, samples, chunk):
+    from matchlens.operators.timeseries import LAG_CHUNK_CONF
+
+    from .conftest import data_dir
+    from matchlens.sources.tables import read_table
+
+    stored = read_table(spark, data_dir("odd"), "player_timeseries")
+    spark.conf.set(LAG_CHUNK_CONF, "0")
+    want = [sorted(map(tuple, timeseries.sample_deltas(df).collect())) for df in (samples, stored)]
+    want_stats = sorted(map(tuple, timeseries.delta_stats(stored).collect()))
+    try:
+        spark.conf.set(LAG_CHUNK_CONF, chunk)
+        got = [sorted(map(tuple, timeseries.sample_deltas(df).collect())) for df in (samples, stored)]
+        got_stats = sorted(map(tuple, timeseries.delta_stats(stored).collect()))
+    finally:
+        spark.conf.set(LAG_CHUNK_CONF, "0")
+    assert got == want
+    assert got_stats == want_stats
