@@ -165,6 +165,39 @@ GROUP BY 1
 """
 
 
+def player_career(player_matches: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per known account across matches: games, distinct names used, wins, kills and net worth per minute.
+
+    ``avg_net_worth_per_min`` averages ``net_worth / duration_minutes`` over the
+    account's games whose match has a positive duration (2 decimals); accounts
+    with a null id are not a person and are left out. The join to ``matches``
+    is on match id and is left, so games of matches without a match row still
+    count as games.
+    """
+    m = matches.select("match_id", "duration_minutes").dropDuplicates(["match_id"])
+    j = player_matches.filter(F.col("account_id").isNotNull()).join(m, "match_id", "left")
+    g = j.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_distinct("player_name").alias("names"),
+        F.count_if(F.col("win") == 1).alias("wins"),
+        F.sum("kills").alias("kills"),
+        F.avg(safe_div(F.col("net_worth"), F.when(F.col("duration_minutes") > 0, F.col("duration_minutes")))).alias("_nwpm"),
+    )
+    return g.select("account_id", "games", "names", "wins", "kills", r2(F.col("_nwpm")).alias("avg_net_worth_per_min"))
+
+
+PLAYER_CAREER_SQL = """
+SELECT p.account_id, count(*) AS games, count(DISTINCT p.player_name) AS names,
+       count(*) FILTER (WHERE p.win = 1) AS wins, CAST(sum(p.kills) AS BIGINT) AS kills,
+       round(avg(p.net_worth / CASE WHEN m.duration_minutes > 0 THEN m.duration_minutes END) * 100) / 100
+           AS avg_net_worth_per_min
+FROM player_matches p
+LEFT JOIN (SELECT DISTINCT ON (match_id) match_id, duration_minutes FROM matches) m USING (match_id)
+WHERE p.account_id IS NOT NULL
+GROUP BY p.account_id
+"""
+
+
 KILLS_BY_NAME_SQL = """
 SELECT player_name, SUM(kills) AS kills
 FROM player_matches

@@ -79,6 +79,10 @@ def hero_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return leaderboards.hero_leaderboard(_pm(spark, root))
 
 
+def player_career(spark: SparkSession, root: str) -> DataFrame:
+    return leaderboards.player_career(_pm(spark, root), _m(spark, root))
+
+
 def ingested_matches(spark: SparkSession, root: str) -> DataFrame:
     t = read_silver(spark, root)
     return discovery.ingested_matches(t["matches"], t["player_matches"], t["player_timeseries"])
