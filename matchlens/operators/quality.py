@@ -63,12 +63,15 @@ def _player_rows(docs: DataFrame) -> DataFrame:
         F.when(built, F.size(F.filter("p.position_log", lambda e: e["tick"].isNull()))).otherwise(0).alias("tick_null"),
         F.when(built, F.size(F.filter("p.net_worth_t", lambda v: v.isNull()))).otherwise(0).alias("nw_null"),
         F.when(built, F.size(F.filter("p.xp_t", lambda v: v.isNull()))).otherwise(0).alias("xp_null"),
+        F.col("p.player_name").alias("player_name"), F.col("p.hero_name").alias("hero_name"),
+        F.col("p.lane_efficiency_pct").alias("lane_efficiency_pct"),
     ]
-    names = ["player_id", "hero_id", "account_id", "position_log", "net_worth_t", "xp_t"]
+    names = ["player_id", "hero_id", "account_id", "position_log", "net_worth_t", "xp_t", "player_name", "hero_name",
+             "lane_efficiency_pct"]
     return player_fields(docs, fields, names=names)
 
 
-def _player_facts(docs: DataFrame) -> DataFrame:
+def _player_facts(rows: DataFrame) -> DataFrame:
     """Per expected id, from the player elements aggregated first per sample key (match_id, player_id).
 
     Built players sharing a sample key repeat exactly the indexes below the
@@ -79,7 +82,7 @@ def _player_facts(docs: DataFrame) -> DataFrame:
     """
     key = ["expected_match_id", "match_id", "player_id"]
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.col("sample_rows").desc(), F.col("roster_position")))
-    rows = _player_rows(docs).withColumn("_rank", rank)
+    rows = rows.withColumn("_rank", rank)
     key_null = F.col("match_id").isNull() | F.col("player_id").isNull()
     per_key = rows.groupBy(*key).agg(
         F.count(F.lit(1)).alias("elements"),
@@ -110,9 +113,10 @@ FACT_COUNTS = ["players_found", "pm_id_null", "hero_null", "acct_null", "rows",
                "players", "nw_null", "xp_null", "repeated"]
 
 
-def match_facts(docs: DataFrame) -> DataFrame:
+def match_facts(docs: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """One row per expected id with every count the match-level rules look at."""
-    facts = _doc_facts(docs).join(_player_facts(docs), "expected_match_id", "left")
+    rows = _player_rows(docs) if rows is None else rows
+    facts = _doc_facts(docs).join(_player_facts(rows), "expected_match_id", "left")
     return facts.fillna(0, FACT_COUNTS)
 
 
@@ -187,9 +191,9 @@ def duplicate_samples(docs: DataFrame) -> DataFrame:
     return _of(_match_rule_rows(match_facts(docs)), "player_timeseries", "duplicate_sample")
 
 
-def check_series_lengths(docs: DataFrame) -> DataFrame:
+def check_series_lengths(docs: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Players whose position, net worth and XP series differ in length (a null series has size 0)."""
-    p = _player_rows(docs).filter(
+    p = (_player_rows(docs) if rows is None else rows).filter(
         (F.col("position_log_len") != F.col("net_worth_t_len")) | (F.col("net_worth_t_len") != F.col("xp_t_len"))
     )
     return p.select(
@@ -202,9 +206,9 @@ def check_series_lengths(docs: DataFrame) -> DataFrame:
     )
 
 
-def series_length_checks(docs: DataFrame) -> DataFrame:
+def series_length_checks(docs: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """The series-length findings as check rows (one per player)."""
-    s = check_series_lengths(docs)
+    s = check_series_lengths(docs, rows)
     return s.select(
         "match_id", F.lit("player_timeseries").alias("dataset"), F.lit("series_lengths").alias("rule"),
         "severity",
@@ -214,12 +218,9 @@ def series_length_checks(docs: DataFrame) -> DataFrame:
     )
 
 
-def lane_efficiency_outliers(docs: DataFrame) -> DataFrame:
+def lane_efficiency_outliers(docs: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Player rows with lane efficiency below 0 or above 100 (0, 100 and nulls are not noted)."""
-    lep = F.col("p.lane_efficiency_pct")
-    fields = [F.col("p.player_id").alias("player_id"), F.col("p.player_name").alias("player_name"),
-              F.col("p.hero_name").alias("hero_name"), lep.alias("lane_efficiency_pct")]
-    p = player_fields(docs, fields, names=["player_id", "player_name", "hero_name", "lane_efficiency_pct"])
+    p = _player_rows(docs) if rows is None else rows
     out = F.col("lane_efficiency_pct")
     return p.filter((out < 0) | (out > 100)).select(
         F.col("expected_match_id").alias("match_id"), "player_id", "player_name", "hero_name", "lane_efficiency_pct",
@@ -227,8 +228,8 @@ def lane_efficiency_outliers(docs: DataFrame) -> DataFrame:
     )
 
 
-def lane_efficiency_checks(docs: DataFrame) -> DataFrame:
-    o = lane_efficiency_outliers(docs)
+def lane_efficiency_checks(docs: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    o = lane_efficiency_outliers(docs, rows)
     return o.select(
         "match_id", F.lit("player_match").alias("dataset"), F.lit("lane_efficiency_range").alias("rule"),
         "severity",
@@ -248,11 +249,16 @@ def ingest_summary(docs: DataFrame) -> DataFrame:
 
 
 def all_checks(docs: DataFrame) -> DataFrame:
-    """Every check row of every expected id: match-level rules plus per-player findings."""
+    """Every check row of every expected id: match-level rules plus per-player findings.
+
+    The three parts read the same distinct player rows, so Spark computes and
+    shuffles them once and reuses the exchange.
+    """
+    rows = _player_rows(docs)
     return (
-        _match_rule_rows(match_facts(docs))
-        .unionByName(series_length_checks(docs))
-        .unionByName(lane_efficiency_checks(docs))
+        _match_rule_rows(match_facts(docs, rows))
+        .unionByName(series_length_checks(docs, rows))
+        .unionByName(lane_efficiency_checks(docs, rows))
     )
 
 
