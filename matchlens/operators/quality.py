@@ -41,7 +41,9 @@ def _doc_facts(docs: DataFrame) -> DataFrame:
         F.count_if(F.col("radiant_win").isNull()).alias("win_null"),
         F.count_if(F.col("duration_seconds").isNull()).alias("dur_null"),
         F.count_if(bad).alias("mismatched"),
-        F.array_sort(F.collect_set(F.when(bad, F.coalesce(F.col("match_id").cast("string"), F.lit("null"))))).alias("ids"),
+        F.min(F.when(bad, F.col("match_id"))).alias("bad_min"),
+        F.max(F.when(bad, F.col("match_id"))).alias("bad_max"),
+        F.count_if(F.col("match_id").isNull()).alias("bad_null"),
     )
 
 
@@ -124,11 +126,20 @@ def _c(name: str) -> Column:
     return F.col(name)
 
 
+def _decoded_ids() -> Column:
+    """'decoded match_id <smallest>[..<largest>][,null]' over the mismatching documents (fixed size)."""
+    lo, hi = F.col("bad_min").cast("string"), F.col("bad_max").cast("string")
+    ids = F.when(F.col("bad_min").isNull(), F.lit("null")).otherwise(
+        F.concat(lo, F.when(F.col("bad_max") != F.col("bad_min"), F.concat(F.lit(".."), hi)).otherwise(F.lit("")),
+                 F.when(F.col("bad_null") > 0, F.lit(",null")).otherwise(F.lit("")))
+    )
+    return F.concat(F.lit("decoded match_id "), ids)
+
+
 def _match_rule_rows(facts: DataFrame) -> DataFrame:
     some = _c("rows") > 0
     rules = [
-        ("match", _rule("match_identity", ERROR, _c("mismatched") > 0,
-                        F.concat(F.lit("decoded match_id "), F.array_join("ids", ",")))),
+        ("match", _rule("match_identity", ERROR, _c("mismatched") > 0, _decoded_ids())),
         ("match", _rule("match_rows", ERROR, _c("docs") != 1, F.format_string("%d rows", "docs"))),
         ("match", _rule("match_id_null", ERROR, _c("doc_id_null") > 0, F.format_string("%d null", "doc_id_null"))),
         ("match", _rule("radiant_win_null", WARNING, _c("win_null") > 0, F.format_string("%d null", "win_null"))),
@@ -327,7 +338,10 @@ CHECK_RULES_SQL = DOCUMENTS_SQL + """, ids AS (
         GROUP BY ALL HAVING count(*) > 1) GROUP BY 1
 ), ident AS (
     SELECT expected_match_id,
-           array_to_string(list_sort(list(DISTINCT coalesce(CAST(match_id AS VARCHAR), 'null'))), ',') AS ids
+           CASE WHEN min(match_id) IS NULL THEN 'null'
+                ELSE CAST(min(match_id) AS VARCHAR)
+                     || CASE WHEN max(match_id) <> min(match_id) THEN '..' || CAST(max(match_id) AS VARCHAR) ELSE '' END
+                     || CASE WHEN count(*) FILTER (WHERE match_id IS NULL) > 0 THEN ',null' ELSE '' END END AS ids
     FROM docs WHERE match_id IS NULL OR match_id <> expected_match_id GROUP BY 1
 ), rules AS (
     SELECT expected_match_id AS match_id, 'match' AS dataset, 'match_identity' AS rule, 'error' AS severity,
