@@ -19,6 +19,11 @@ from .. import schemas
 from ..session import ship_package
 from .discovery import landed_replays
 
+# Replays per Arrow batch handed to a Python worker while decompressing: one
+# compressed and one decompressed replay of 100-200 MB each fit a task easily.
+REPLAYS_PER_BATCH = "2"
+ARROW_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 BZIP2_MAGIC = "425A68"
 ZSTD_MAGIC = "28B52FFD"
 

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import builders, discovery, quality
-from ..operators.blobs import decompress_replays, staged_replays
-from ..session import checkpoint_dir, scratch_path
+from ..operators.blobs import ARROW_BATCH_CONF, REPLAYS_PER_BATCH, decompress_replays, staged_replays
+from ..session import checkpoint_dir, scratch_path, session_conf
 from ..sources.sinks import append_new, compact, read_store, write_partitions, write_silver
 from ..sources.tables import read_silver, read_table
 
@@ -167,7 +167,8 @@ def stage_replays(spark: SparkSession, replay_files: DataFrame, staging: str, re
     the returned rows come from one decompression pass.
     """
     results = results or f"{staging.rstrip('/')}/_results/{uuid.uuid4().hex[:12]}"
-    decompress_replays(replay_files).write.mode("errorifexists").parquet(results)
+    with session_conf(spark, ARROW_BATCH_CONF, REPLAYS_PER_BATCH):
+        decompress_replays(replay_files).write.mode("errorifexists").parquet(results)
     out = spark.read.schema(schemas.DECOMPRESSED).parquet(results)
     write_partitions(staged_replays(out), staging)
     return out

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -76,3 +77,17 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(folder, "matchlens"), "zip", os.path.dirname(package_dir), "matchlens")
     sc.addPyFile(archive)
     _shipped.add(key)
+
+
+@contextmanager
+def session_conf(spark: SparkSession, key: str, value: str):
+    """Set a session setting for the actions run inside the block, then restore the caller's value."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from .. import schemas
-from ..operators.blobs import decompress_replays, staged_replays
+from ..operators.blobs import ARROW_BATCH_CONF, REPLAYS_PER_BATCH, decompress_replays, staged_replays
+from ..session import session_conf
 from ..sources.sinks import write_partitions
 
 
@@ -27,7 +28,8 @@ def replay_landing_stream(spark: SparkSession, source: str, output: str, checkpo
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         epoch_path = f"{results_path}/epoch={epoch_id}"
-        decompress_replays(batch).write.mode("overwrite").parquet(epoch_path)
+        with session_conf(spark, ARROW_BATCH_CONF, REPLAYS_PER_BATCH):
+            decompress_replays(batch).write.mode("overwrite").parquet(epoch_path)
         stored = spark.read.schema(schemas.DECOMPRESSED).parquet(epoch_path)
         write_partitions(staged_replays(stored), staging_path)
 
