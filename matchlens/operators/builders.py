@@ -91,13 +91,6 @@ def _aligned() -> Column:
     return (F.col("position_log_len") == F.col("net_worth_t_len")) & (F.col("net_worth_t_len") == F.col("xp_t_len"))
 
 
-def player_series(docs: DataFrame) -> DataFrame:
-    """Distinct player elements with their id, three series, series sizes and whether they align."""
-    fields = [F.col("p.player_id").alias("player_id")] + [F.col(f"p.{s}").alias(s) for s in SERIES]
-    fields += [series_size(F.col(f"p.{s}")).alias(f"{s}_len") for s in SERIES]
-    return player_fields(docs, fields, ["game_start_tick"], ["player_id"] + SERIES).withColumn("aligned", _aligned())
-
-
 def build_player_timeseries(docs: DataFrame, ticks_per_second: float = TICKS_PER_SECOND) -> DataFrame:
     """One row per aligned player and series position, pre-game samples kept.
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .. import schemas
 from .builders import DOCUMENTS_SQL, distinct_docs, player_fields, series_size
 
 ERROR, WARNING, NOTE = "error", "warning", "note"
@@ -27,10 +26,6 @@ def _rule(name: str, severity: str, fired: Column, observed: Column) -> Column:
     )
 
 
-def empty_checks(spark) -> DataFrame:
-    return spark.createDataFrame([], schemas.CHECK)
-
-
 def _doc_facts(docs: DataFrame) -> DataFrame:
     """Per expected id: documents, null ids, null winners and durations, mismatching decoded ids."""
     bad = F.col("match_id").isNull() | (F.col("match_id") != F.col("expected_match_id"))

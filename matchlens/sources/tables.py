@@ -38,12 +38,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
-def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a table stored at an explicit path with the declared schema of ``name``."""
-    schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
 def read_silver(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The three validated tables below ``root``."""
     return {name: read_table(spark, root, name) for name in schemas.SILVER}

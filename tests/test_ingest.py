@@ -41,6 +41,13 @@ def test_rerun_changes_nothing(spark, scratch):
     assert counts(spark, scratch) == before
 
 
+def test_ingest_log_keeps_latest_outcome(spark, scratch):
+    ingest.ingest_documents(spark, docs(spark), scratch)
+    ingest.ingest_documents(spark, frame(spark, [document(41)]), scratch)
+    latest = {r.match_id: r.status for r in ingest.ingest_log(spark, scratch).collect()}
+    assert latest == {40: "written", 41: "written", 42: "written"}
+
+
 def test_half_written_match_is_repaired(spark, scratch):
     built = ingest.built_tables(builders.documents(frame(spark, [document(50)])))
     stale = built["player_timeseries"].withColumn("net_worth", F.lit(-1).cast("bigint"))
