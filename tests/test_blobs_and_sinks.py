@@ -104,3 +104,25 @@ def test_legacy_import_casts_per_file_types(spark, scratch):
     got = sorted((r.match_id, r.player_id, r.account_id) for r in ts.collect())
     assert got == [(1, 0, 5), (1, 1, 6), (2, 0, None), (2, 1, 7)]
     assert ts.filter(F.col("hero_id").isNotNull()).count() == 0
+
+
+def test_replay_stream_equals_batch_and_resumes(spark, scratch):
+    from matchlens.streaming.replay_stream import replay_landing_stream
+
+    files = replay_files(spark)
+    source = os.path.join(scratch, "landing")
+    for i, part in enumerate([files.filter("path like '%1.dem%' or path like '%6.dem%'"), files.filter("path not like '%1.dem%' and path not like '%6.dem%'")]):
+        part.coalesce(1).write.parquet(os.path.join(source, f"part{i}"))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    got = replay_landing_stream(spark, os.path.join(source, "*"), out, ckpt)
+    want = blobs.decompress_replays(files)
+
+    def norm(df):
+        return sorted((r.path, r.match_id, r.codec, r.ok, r.n_bytes, None if r.content is None else bytes(r.content),
+                       r.error is None) for r in df.collect())
+
+    assert norm(got) == norm(want)
+    again = replay_landing_stream(spark, os.path.join(source, "*"), out, ckpt)
+    assert norm(again) == norm(want)
+    staged = spark.read.parquet(os.path.join(out, "staged_replays"))
+    assert sorted(r.match_id for r in staged.select("match_id").collect()) == [1, 2]
