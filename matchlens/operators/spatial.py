@@ -140,30 +140,28 @@ def _cell_totals(samples: DataFrame, bounds: Bounds, size: int) -> DataFrame:
     )
 
 
-def movement_density(samples: DataFrame, bounds: Bounds, size: int = GRID_SIZE) -> DataFrame:
-    """2-D histogram of each player's in-bounds gameplay samples ("seconds" are sample counts)."""
-    return _cell_totals(samples, bounds, size).select(*KEY, "grid_x", "grid_y", "seconds")
-
-
-def growth_density(samples: DataFrame, bounds: Bounds, size: int = GRID_SIZE) -> DataFrame:
-    """2-D histogram of each player's positive in-bounds gains, weighted by the gain."""
-    return (
-        _cell_totals(samples, bounds, size)
-        .filter(F.col("nw_growth").isNotNull())
-        .select(*KEY, "grid_x", "grid_y", "nw_growth")
+def cell_and_player_totals(samples: DataFrame, bounds: Bounds, size: int = GRID_SIZE) -> DataFrame:
+    """Per-cell and per-player totals of the in-bounds samples in one aggregate (grouping sets).
+
+    Rows with ``level = 'cell'`` hold a player's non-empty histogram cell
+    (``seconds``, ``nw_growth``); rows with ``level = 'player'`` hold the
+    player's own sample totals (``seconds`` = in-bounds samples,
+    ``positive_events``, ``nw_growth`` = positive growth), counted from the
+    samples rather than from the cells. One shuffle gives both.
+    """
+    delta = F.col("net_worth_delta")
+    h = _histogram(samples, bounds, size)
+    agg = h.groupingSets([[*KEY, "grid_x", "grid_y"], KEY], *KEY, "grid_x", "grid_y").agg(
+        F.count(F.lit(1)).alias("seconds"),
+        F.sum(F.when(delta > 0, delta)).alias("nw_growth"),
+        F.count_if(delta > 0).alias("positive_events"),
+        F.grouping_id().alias("_gid"),
     )
+    return agg.withColumn("level", F.when(F.col("_gid") == 0, F.lit("cell")).otherwise(F.lit("player"))).drop("_gid")
 
 
-def efficiency_grid(
-    samples: DataFrame, bounds: Bounds, size: int = GRID_SIZE, min_exposure: int = MIN_EXPOSURE
-) -> DataFrame:
-    """All N x N cells of every player with an in-bounds sample: seconds, growth and growth per sample.
-
-    The rate is 0 where a cell has fewer than ``min_exposure`` samples. The dense
-    grid is built per player from at most N * N cell totals (a bound fixed by the
-    grid, not by the data) and expanded with a generator, so no join is needed.
-    """
-    cells = _cell_totals(samples, bounds, size)
+def dense_grid(cells: DataFrame, size: int = GRID_SIZE, min_exposure: int = MIN_EXPOSURE) -> DataFrame:
+    """All N x N cells per player from its non-empty cell totals (``seconds``, ``nw_growth``), with the rate."""
     per_player = cells.groupBy(*KEY).agg(
         F.map_from_entries(
             F.collect_list(
@@ -176,14 +174,12 @@ def efficiency_grid(
     )
     dense = per_player.select(*KEY, "_cells", F.explode(F.sequence(F.lit(0), F.lit(size * size - 1))).alias("_i"))
     hit = F.element_at(F.col("_cells"), F.col("_i"))
-    seconds = F.coalesce(hit["seconds"], F.lit(0)).cast("bigint")
-    growth = F.coalesce(hit["nw_growth"], F.lit(0)).cast("bigint")
     out = dense.select(
         *KEY,
         (F.col("_i") % F.lit(size)).cast("int").alias("grid_x"),
         (F.col("_i") / F.lit(size)).cast("int").alias("grid_y"),
-        seconds.alias("seconds"),
-        growth.alias("nw_growth"),
+        F.coalesce(hit["seconds"], F.lit(0)).cast("bigint").alias("seconds"),
+        F.coalesce(hit["nw_growth"], F.lit(0)).cast("bigint").alias("nw_growth"),
     )
     rate = F.when(
         F.col("seconds") >= F.lit(min_exposure), F.coalesce(safe_div(F.col("nw_growth"), F.col("seconds")), F.lit(0.0))
@@ -191,6 +187,32 @@ def efficiency_grid(
     return out.withColumn("nw_per_second", rate)
 
 
+def movement_density(samples: DataFrame, bounds: Bounds, size: int = GRID_SIZE) -> DataFrame:
+    """2-D histogram of each player's in-bounds gameplay samples ("seconds" are sample counts)."""
+    return _cell_totals(samples, bounds, size).select(*KEY, "grid_x", "grid_y", "seconds")
+
+
+def growth_density(samples: DataFrame, bounds: Bounds, size: int = GRID_SIZE) -> DataFrame:
+    """2-D histogram of each player's positive in-bounds gains, weighted by the gain."""
+    return (
+        _cell_totals(samples, bounds, size)
+        .filter(F.col("nw_growth").isNotNull())
+        .select(*KEY, "grid_x", "grid_y", "nw_growth")
+    )
+
+
+def efficiency_grid(
+    samples: DataFrame, bounds: Bounds, size: int = GRID_SIZE, min_exposure: int = MIN_EXPOSURE
+) -> DataFrame:
+    """All N x N cells of every player with an in-bounds sample: seconds, growth and growth per sample.
+
+    The rate is 0 where a cell has fewer than ``min_exposure`` samples. The dense
+    grid is built per player from at most N * N cell totals (a bound fixed by the
+    grid, not by the data) and expanded with a generator, so no join is needed.
+    """
+    return dense_grid(_cell_totals(samples, bounds, size), size, min_exposure)
+
+
 def top_efficiency_cells(
     samples: DataFrame, bounds: Bounds, size: int = GRID_SIZE, min_exposure: int = MIN_EXPOSURE, k: int = 15
 ) -> DataFrame:

@@ -65,12 +65,31 @@ def spatial_growth_report(spark: SparkSession, root: str, output: str | None = N
 
 
 def heatmap_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Dense heatmap layers (returned), the reconciled spatial summary and the most efficient cells."""
+    """Dense heatmap layers (returned), the reconciled spatial summary and the most efficient cells.
+
+    Cell totals and per-player sample totals come from one grouping-sets
+    aggregate (one shuffle of the samples), checkpointed once; the dense grid,
+    the summary and the ranking are derived from it.
+    """
     samples = read_table(spark, root, "player_timeseries")
     bounds = bounds_values(map_bounds(spark, root))
     checkpoint_dir(spark)
-    grid = spatial.efficiency_grid(samples, bounds).checkpoint(eager=True)
-    summary = spatial.spatial_summary(samples, bounds).checkpoint(eager=True)
+    totals = spatial.cell_and_player_totals(samples, bounds).checkpoint(eager=True)
+    cells = totals.filter(F.col("level") == "cell")
+    grid = spatial.dense_grid(cells).checkpoint(eager=True)
+    per_player = totals.filter(F.col("level") == "player").select(
+        *timeseries.KEY, F.col("seconds").alias("in_bounds_samples"), "positive_events",
+        F.coalesce(F.col("nw_growth"), F.lit(0)).cast("bigint").alias("positive_growth"),
+    )
+    grid_totals = cells.groupBy(*timeseries.KEY).agg(
+        F.sum("seconds").cast("bigint").alias("movement_grid_total"),
+        F.coalesce(F.sum("nw_growth"), F.lit(0)).cast("bigint").alias("growth_grid_total"),
+    )
+    summary = per_player.join(grid_totals, timeseries.KEY, "left").select(
+        *timeseries.KEY, "in_bounds_samples", "positive_events", "positive_growth",
+        F.coalesce(F.col("movement_grid_total"), F.lit(0)).cast("bigint").alias("movement_grid_total"),
+        F.coalesce(F.col("growth_grid_total"), F.lit(0)).cast("bigint").alias("growth_grid_total"),
+    ).checkpoint(eager=True)
     unreconciled = summary.filter(
         (F.col("movement_grid_total") != F.col("in_bounds_samples"))
         | (F.col("growth_grid_total") != F.col("positive_growth"))
