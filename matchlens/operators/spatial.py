@@ -103,6 +103,77 @@ def spatial_growth(samples: DataFrame, bounds: Bounds, size: int = GRID_SIZE) ->
     )
 
 
+def growth_and_player_figures(samples: DataFrame, bounds: Bounds, size: int = GRID_SIZE) -> DataFrame:
+    """Growth cells and per-player figures from one grouping-sets aggregate over the gameplay deltas.
+
+    ``level = 'cell'`` rows carry the growth-cell aggregates (in-bounds samples
+    with a positive delta; other samples fall into a null cell that is dropped);
+    ``level = 'player'`` rows carry, over all gameplay samples, the coordinate
+    and normalised ranges and the delta counts. One shuffle of the samples
+    serves the whole report.
+    """
+    d = _with_normalized(_deltas(samples), bounds)
+    nx, ny, delta = F.col("normalized_x"), F.col("normalized_y"), F.col("net_worth_delta")
+    growth = nx.between(0.0, 1.0) & ny.between(0.0, 1.0) & (delta > 0)
+    d = d.withColumn("grid_x", F.when(growth, grid_cell(nx, size))).withColumn("grid_y", F.when(growth, grid_cell(ny, size)))
+    has_prev = F.col("prev_net_worth").isNotNull()
+    agg = d.groupingSets([[*KEY, "grid_x", "grid_y"], KEY], *KEY, "grid_x", "grid_y").agg(
+        F.count(F.lit(1)).alias("growth_events"),
+        F.sum("net_worth_delta").alias("total_nw_growth"),
+        F.max("net_worth_delta").alias("max_nw_growth"),
+        F.sum("normalized_x").alias("_sum_x"),
+        F.sum("normalized_y").alias("_sum_y"),
+        F.min("x").alias("_min_x"), F.max("x").alias("_max_x"), F.min("y").alias("_min_y"), F.max("y").alias("_max_y"),
+        F.min("normalized_x").alias("_min_nx"), F.max("normalized_x").alias("_max_nx"),
+        F.min("normalized_y").alias("_min_ny"), F.max("normalized_y").alias("_max_ny"),
+        F.count_if(has_prev).alias("snapshots"),
+        F.count_if(has_prev & (delta > 0)).alias("_pos"),
+        F.count_if(has_prev & (delta == 0)).alias("_zero"),
+        F.count_if(has_prev & (delta < 0)).alias("_neg"),
+        F.sum(F.when(has_prev & (delta > 0), delta)).alias("_growth"),
+        F.grouping_id().alias("_gid"),
+    )
+    return agg.withColumn("level", F.when(F.col("_gid") == 0, F.lit("cell")).otherwise(F.lit("player"))).drop("_gid")
+
+
+def growth_cells_from(figures: DataFrame) -> DataFrame:
+    """The ``spatial_growth`` rows from ``growth_and_player_figures``."""
+    cells = figures.filter((F.col("level") == "cell") & F.col("grid_x").isNotNull())
+    player_total = F.sum("total_nw_growth").over(player_window())
+    events = F.col("growth_events")
+    return cells.select(
+        *KEY, "grid_x", "grid_y", "growth_events", "total_nw_growth",
+        r2(F.lit(100) * F.col("total_nw_growth") / player_total).alias("growth_share_pct"),
+        r2(F.col("total_nw_growth") / events).alias("avg_nw_growth"),
+        "max_nw_growth",
+        r4(F.col("_sum_x") / events).alias("avg_normalized_x"),
+        r4(F.col("_sum_y") / events).alias("avg_normalized_y"),
+    )
+
+
+def player_figures_from(figures: DataFrame) -> dict[str, DataFrame]:
+    """``coordinate_range``, ``normalized_range`` and ``delta_stats`` from ``growth_and_player_figures``."""
+    p = figures.filter(F.col("level") == "player")
+    some = F.col("snapshots") > 0
+    return {
+        "coordinate_range": p.select(
+            *KEY, r2(F.col("_min_x")).alias("min_x"), r2(F.col("_max_x")).alias("max_x"),
+            r2(F.col("_min_y")).alias("min_y"), r2(F.col("_max_y")).alias("max_y"),
+        ),
+        "normalized_range": p.select(
+            *KEY, r4(F.col("_min_nx")).alias("min_normalized_x"), r4(F.col("_max_nx")).alias("max_normalized_x"),
+            r4(F.col("_min_ny")).alias("min_normalized_y"), r4(F.col("_max_ny")).alias("max_normalized_y"),
+        ),
+        "delta_stats": p.select(
+            *KEY, "snapshots",
+            F.when(some, F.col("_pos")).alias("positive_snapshots"),
+            F.when(some, F.col("_zero")).alias("zero_snapshots"),
+            F.when(some, F.col("_neg")).alias("negative_snapshots"),
+            F.when(some, F.col("_growth")).alias("total_positive_growth"),
+        ),
+    }
+
+
 def top_growth_cells(growth: DataFrame, k: int = 20) -> DataFrame:
     """Each player's ``k`` cells with the largest growth (the displayed part of the report)."""
     order = [F.col("total_nw_growth").desc(), F.col("grid_y").asc(), F.col("grid_x").asc()]

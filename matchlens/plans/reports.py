@@ -49,15 +49,18 @@ def economy_timeline_report(spark: SparkSession, root: str, output: str | None =
 
 
 def spatial_growth_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Growth cells of every player (returned), with ranges, delta stats, concentration and the top 20."""
+    """Growth cells of every player (returned), with ranges, delta stats, concentration and the top 20.
+
+    Cells and per-player figures come from one grouping-sets aggregate over the
+    per-player deltas (one shuffle of the samples), checkpointed once.
+    """
     samples = read_table(spark, root, "player_timeseries")
     bounds = bounds_values(map_bounds(spark, root))
     checkpoint_dir(spark)
-    growth = spatial.spatial_growth(samples, bounds).checkpoint(eager=True)
+    figures = spatial.growth_and_player_figures(samples, bounds).checkpoint(eager=True)
+    growth = spatial.growth_cells_from(figures).checkpoint(eager=True)
     side = {
-        "coordinate_range": spatial.coordinate_range(samples),
-        "normalized_range": spatial.normalized_range(samples, bounds),
-        "delta_stats": timeseries.delta_stats(samples),
+        **spatial.player_figures_from(figures),
         "spatial_concentration": spatial.spatial_concentration(growth),
         "top_growth_cells": spatial.top_growth_cells(growth, 20),
     }

@@ -64,3 +64,26 @@ def test_zone_growth_never_exceeds_total(stored):
     s, _, z = stored
     for r in zones.camp_contribution(zones.assign_camps(s, z)).collect():
         assert 0 <= r.camp_positive_growth <= r.total_positive_growth
+
+
+@pytest.mark.parametrize("report,parts", [
+    ("spatial_growth_report", {"main": "spatial_growth", "coordinate_range": "coordinate_range",
+                               "normalized_range": "normalized_range", "delta_stats": "delta_stats",
+                               "spatial_concentration": "spatial_concentration"}),
+    ("heatmap_report", {"main": "heatmap_layers", "spatial_summary": "spatial_summary",
+                        "top_efficiency_cells": "top_efficiency_cells"}),
+    ("economy_timeline_report", {"main": "minute_growth", "player_coverage": "player_coverage",
+                                 "best_minutes": "best_minutes"}),
+    ("camp_farming_report", {"main": "camp_report", "camp_coverage": "camp_coverage",
+                             "camp_contribution": "camp_contribution"}),
+])
+def test_reports_equal_their_parts(spark, report, parts):
+    from matchlens.plans import reports, telemetry
+    from matchlens.plans.outputs import last_side_outputs
+
+    folder = data_dir("odd")
+    main = rows(getattr(reports, report)(spark, folder))
+    side = {k: rows(v) for k, v in last_side_outputs.items()}
+    for part, job in parts.items():
+        got = main if part == "main" else side[part]
+        assert got == rows(getattr(telemetry, job)(spark, folder))
