@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from matchlens.operators import spatial, timeseries, zones
 from matchlens.sources.tables import bounds_values, camp_zones, map_bounds, read_table
 
+from .compare import rows_of_spark
 from .conftest import data_dir
 
 
@@ -18,7 +19,7 @@ def stored(spark):
 
 
 def rows(df):
-    return sorted(map(tuple, df.collect()))
+    return rows_of_spark(df)
 
 
 @pytest.mark.parametrize("op", [
