@@ -211,6 +211,54 @@ def camp_summary(assigned: DataFrame) -> DataFrame:
     ).withColumn("nw_growth_per_second", F.col("positive_nw_growth") / F.col("seconds_near_camp"))
 
 
+def camp_and_player_figures(assigned: DataFrame) -> DataFrame:
+    """Per-camp and per-player figures of assigned samples in one aggregate (grouping sets).
+
+    ``level = 'camp'`` rows are the ``camp_summary`` aggregates (typed zones
+    only; other samples fall into a null camp that is dropped); ``level =
+    'player'`` rows hold the coverage and contribution counts over all of the
+    player's gameplay samples.
+    """
+    delta = F.col("net_worth_delta")
+    typed = F.col("camp_id").isNotNull() & F.col("camp_type").isNotNull()
+    a = assigned.withColumn("_camp", F.when(typed, F.col("camp_id"))).withColumn("_type", F.when(typed, F.col("camp_type")))
+    g = non_negative(delta)
+    agg = a.groupingSets([[*KEY, "_camp", "_type"], KEY], *KEY, "_camp", "_type").agg(
+        F.count(F.lit(1)).alias("seconds_near_camp"),
+        F.sum(g).cast("bigint").alias("positive_nw_growth"),
+        F.max(g).cast("bigint").alias("max_positive_delta"),
+        F.min("game_time_seconds").alias("first_second"),
+        F.max("game_time_seconds").alias("last_second"),
+        F.count("camp_id").alias("samples_in_zone"),
+        F.coalesce(F.sum(F.when(delta > 0, delta)), F.lit(0)).cast("bigint").alias("total_positive_growth"),
+        F.coalesce(F.sum(F.when(typed, g)), F.lit(0)).cast("bigint").alias("camp_positive_growth"),
+        F.grouping_id().alias("_gid"),
+    )
+    return agg.withColumn("level", F.when(F.col("_gid") == 0, F.lit("camp")).otherwise(F.lit("player"))).drop("_gid")
+
+
+def camp_summary_from(figures: DataFrame) -> DataFrame:
+    """The ``camp_summary`` rows from ``camp_and_player_figures``."""
+    c = figures.filter((F.col("level") == "camp") & F.col("_camp").isNotNull())
+    return c.select(
+        *KEY, F.col("_camp").alias("camp_id"), F.col("_type").alias("camp_type"), "seconds_near_camp",
+        "positive_nw_growth", "max_positive_delta", "first_second", "last_second",
+        (F.col("positive_nw_growth") / F.col("seconds_near_camp")).alias("nw_growth_per_second"),
+    )
+
+
+def player_camp_figures_from(figures: DataFrame) -> dict[str, DataFrame]:
+    """``camp_coverage`` and ``camp_contribution`` from ``camp_and_player_figures``."""
+    p = figures.filter(F.col("level") == "player")
+    return {
+        "camp_coverage": p.select(*KEY, F.col("seconds_near_camp").alias("gameplay_samples"), "samples_in_zone"),
+        "camp_contribution": p.select(
+            *KEY, "total_positive_growth", "camp_positive_growth",
+            _share(F.col("camp_positive_growth"), F.col("total_positive_growth")).alias("camp_share"),
+        ),
+    }
+
+
 def camp_report(summary: DataFrame, k: int = 20) -> DataFrame:
     """Each player's top ``k`` camps by positive growth, rate and minutes rounded half to even."""
     ranked = top_per_player(summary, [F.col("positive_nw_growth").desc(), F.col("camp_id").asc()], k)

@@ -117,14 +117,18 @@ def heatmap_report(spark: SparkSession, root: str, output: str | None = None) ->
 
 
 def camp_farming_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Top camps per player (returned), with zone coverage and the share of growth won in zones."""
+    """Top camps per player (returned), with zone coverage and the share of growth won in zones.
+
+    Camp and player figures come from one grouping-sets aggregate of the
+    assigned samples; only that aggregate (far smaller than the samples) is
+    checkpointed.
+    """
     samples = read_table(spark, root, "player_timeseries")
     catalog = camp_zones(spark, root)
     checkpoint_dir(spark)
-    assigned = zones.assign_camps(samples, catalog).checkpoint(eager=True)
-    report = zones.camp_report(zones.camp_summary(assigned))
-    side = {"camp_coverage": zones.camp_coverage(assigned), "camp_contribution": zones.camp_contribution(assigned)}
-    return _deliver(spark, report, side, output)
+    figures = zones.camp_and_player_figures(zones.assign_camps(samples, catalog)).checkpoint(eager=True)
+    report = zones.camp_report(zones.camp_summary_from(figures))
+    return _deliver(spark, report, zones.player_camp_figures_from(figures), output)
 
 
 def replay_profile(spark: SparkSession, root: str, q: str = DEFAULT_SEARCH, output: str | None = None) -> DataFrame:
