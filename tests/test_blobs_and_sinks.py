@@ -6,6 +6,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 import zstandard
 from pyspark.sql import functions as F
 
@@ -126,3 +127,35 @@ def test_replay_stream_equals_batch_and_resumes(spark, scratch):
     assert norm(again) == norm(want)
     staged = spark.read.parquet(os.path.join(out, "staged_replays"))
     assert sorted(r.match_id for r in staged.select("match_id").collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_decompression_matches_brute_force_on_stored_files(spark, scale):
+    import re
+
+    from matchlens.plans import discovery as discovery_jobs
+
+    from .conftest import data_dir
+
+    table = pq.read_table(os.path.join(data_dir(scale), "replay_files.parquet")).to_pylist()
+    want = {}
+    for r in table:
+        if not r["path"].endswith(".dem.bz2"):
+            continue
+        data = r["content"] or b""
+        out = None
+        if data.startswith(b"BZh"):
+            try:
+                out = bz2.decompress(data)
+            except Exception:
+                out = None
+        elif data.startswith(b"\x28\xb5\x2f\xfd"):
+            try:
+                out = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True).read()
+            except Exception:
+                out = None
+        ok = bool(out)
+        want[r["path"]] = (int(re.search(r"(\d+)\.dem\.bz2$", r["path"]).group(1)), ok, out if ok else None)
+    got = {r.path: (r.match_id, r.ok, None if r.content is None else bytes(r.content))
+           for r in discovery_jobs.decompress_replays(spark, data_dir(scale)).collect()}
+    assert got == want
