@@ -49,15 +49,27 @@ def _game_order(metric: str) -> list[Column]:
     return [F.col(metric).desc_nulls_last(), F.col("match_id").asc(), F.col("player_id").asc()]
 
 
-def top_kills(player_matches: DataFrame, k: int = TOP) -> DataFrame:
-    """Players (account id and exact name) with the most kills, with games, deaths, assists and KDA."""
-    g = player_matches.groupBy("account_id", "player_name").agg(
+def person_totals(player_matches: DataFrame) -> DataFrame:
+    """Per (account id, exact name): games, kill totals, average KDA and teamfight participation figures.
+
+    Both person leaderboards rank this one aggregate.
+    """
+    tp = F.col("teamfight_participation")
+    return player_matches.groupBy("account_id", "player_name").agg(
         F.count(F.lit(1)).alias("games"),
         F.sum("kills").alias("kills"),
         F.sum("deaths").alias("deaths"),
         F.sum("assists").alias("assists"),
         r2(F.avg("kda")).alias("avg_kda"),
+        r2(F.avg(tp) * F.lit(100)).alias("avg_teamfight_participation_pct"),
+        r2(F.min(tp) * F.lit(100)).alias("lowest_game_pct"),
+        r2(F.max(tp) * F.lit(100)).alias("highest_game_pct"),
     )
+
+
+def top_kills(player_matches: DataFrame, k: int = TOP, totals: DataFrame | None = None) -> DataFrame:
+    """Players (account id and exact name) with the most kills, with games, deaths, assists and KDA."""
+    g = person_totals(player_matches) if totals is None else totals
     return top_k(g, _person_order("kills"), k).select(
         "rank_no", "account_id", "player_name", "games", "kills", "deaths", "assists", "avg_kda"
     )
@@ -105,15 +117,9 @@ def damage_efficiency(player_matches: DataFrame, k: int = TOP) -> DataFrame:
     )
 
 
-def teamfight_participation(player_matches: DataFrame, k: int = TOP) -> DataFrame:
+def teamfight_participation(player_matches: DataFrame, k: int = TOP, totals: DataFrame | None = None) -> DataFrame:
     """Players with the highest average teamfight participation, with their lowest and highest game."""
-    tp = F.col("teamfight_participation")
-    g = player_matches.groupBy("account_id", "player_name").agg(
-        F.count(F.lit(1)).alias("games"),
-        r2(F.avg(tp) * F.lit(100)).alias("avg_teamfight_participation_pct"),
-        r2(F.min(tp) * F.lit(100)).alias("lowest_game_pct"),
-        r2(F.max(tp) * F.lit(100)).alias("highest_game_pct"),
-    )
+    g = person_totals(player_matches) if totals is None else totals
     return top_k(g, _person_order("avg_teamfight_participation_pct"), k).select(
         "rank_no", "account_id", "player_name", "games", "avg_teamfight_participation_pct",
         "lowest_game_pct", "highest_game_pct",

@@ -21,15 +21,18 @@ from .outputs import deliver as _deliver
 
 
 def leaderboard_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Dataset summary (returned) and the six leaderboards (side outputs)."""
+    """Dataset summary (returned) and the six leaderboards (side outputs); the two person
+    leaderboards rank one checkpointed per-person aggregate."""
     pm = read_table(spark, root, "player_matches")
     m = read_table(spark, root, "matches")
+    checkpoint_dir(spark)
+    people = leaderboards.person_totals(pm).checkpoint(eager=True)
     side = {
-        "top_kills": leaderboards.top_kills(pm),
+        "top_kills": leaderboards.top_kills(pm, totals=people),
         "top_net_worth": leaderboards.top_net_worth(pm, m),
         "net_worth_per_minute": leaderboards.net_worth_per_minute(pm, m),
         "damage_efficiency": leaderboards.damage_efficiency(pm),
-        "teamfight_participation": leaderboards.teamfight_participation(pm),
+        "teamfight_participation": leaderboards.teamfight_participation(pm, totals=people),
         "low_economy_impact": leaderboards.low_economy_impact(pm),
     }
     return _deliver(spark, leaderboards.dataset_summary(m, pm), side, output)
