@@ -77,9 +77,13 @@ def test_zone_growth_never_exceeds_total(stored):
                                  "best_minutes": "best_minutes"}),
     ("camp_farming_report", {"main": "camp_report", "camp_coverage": "camp_coverage",
                              "camp_contribution": "camp_contribution"}),
+    ("leaderboard_report", {"main": "dataset_summary", "top_kills": "top_kills", "top_net_worth": "top_net_worth",
+                            "net_worth_per_minute": "net_worth_per_minute", "damage_efficiency": "damage_efficiency",
+                            "teamfight_participation": "teamfight_participation",
+                            "low_economy_impact": "low_economy_impact"}),
 ])
 def test_reports_equal_their_parts(spark, report, parts):
-    from matchlens.plans import reports, telemetry
+    from matchlens.plans import reports, telemetry, warehouse
     from matchlens.plans.outputs import last_side_outputs
 
     folder = data_dir("odd")
@@ -87,4 +91,5 @@ def test_reports_equal_their_parts(spark, report, parts):
     side = {k: rows(v) for k, v in last_side_outputs.items()}
     for part, job in parts.items():
         got = main if part == "main" else side[part]
-        assert got == rows(getattr(telemetry, job)(spark, folder))
+        module = telemetry if hasattr(telemetry, job) else warehouse
+        assert got == rows(getattr(module, job)(spark, folder))
