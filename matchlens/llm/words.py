@@ -99,11 +99,11 @@ def split_words(column: pa.Array, lower: bool = False) -> Words:
     begin[first] = solid[first]
     end[last] = solid[last]
     starts, ends = np.flatnonzero(begin), np.flatnonzero(end) + 1
-    return Words(_hash(data, starts, ends, lower), np.searchsorted(starts, offsets), starts, ends, data, offsets)
+    return Words(span_hashes(data, starts, ends, lower), np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
-def _hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool) -> np.ndarray:
-    """Polynomial hashes of the words from prefix sums, a segment of bytes at a time."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hashes of the byte spans ``starts:ends`` (in order, not overlapping) from prefix sums, a segment at a time."""
     table, (power, inverse) = _FOLDED if lower else _BYTES, _powers()
     out = np.empty(len(starts), np.uint64)
     at = 0
