@@ -59,14 +59,13 @@ def _decompress_one(codec: str | None, data: bytes | None, head: str) -> tuple[b
         else:
             import zstandard
 
-            dctx = zstandard.ZstdDecompressor()
             chunks = []
-            with dctx.stream_reader(data, read_across_frames=True) as reader:
-                while True:
-                    chunk = reader.read(1 << 20)
-                    if not chunk:
-                        break
-                    chunks.append(chunk)
+            while data:
+                frame = zstandard.ZstdDecompressor().decompressobj()
+                chunks.append(frame.decompress(data))
+                if not frame.eof:
+                    return None, "zstd decompression failed: the file ends inside a frame"
+                data = frame.unused_data
             out = b"".join(chunks)
     except Exception as exc:
         return None, f"{codec} decompression failed: {type(exc).__name__}: {exc}"

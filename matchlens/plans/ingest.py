@@ -9,11 +9,13 @@ One run:
    rest of the run reads a stable result instead of recomputing the checks) and
    the check rows of rejected matches to the quarantine table;
 4. writes the accepted matches to the three tables, replacing only their
-   partitions, ``matches`` last.
+   partitions, ``matches`` last;
+5. marks the run as finished.
 
-A run that stops half way leaves some matches in one or two tables; they are
-still pending next time and their partitions are rewritten, so a rerun finishes
-without duplicates. The same function serves each micro-batch of the stream.
+A run can stop at any point. The accepted matches of a run without that mark are
+pending again, even if old rows make them look complete, and are rewritten. A run
+repeated under its own name after its gate outcome was logged keeps that outcome
+and redoes its writes, so the stream's repeated micro-batches lose nothing.
 """
 
 from __future__ import annotations
@@ -29,12 +31,13 @@ from ..operators import builders, discovery, quality
 from ..operators.blobs import ARROW_BATCH_CONF, REPLAYS_PER_BATCH, decompress_replays, staged_replays
 from ..session import checkpoint_dir, scratch_path, session_conf
 from ..sources.sinks import append_new, compact, read_store, write_partitions, write_silver
-from ..sources.tables import read_silver, read_table
+from ..sources.tables import path_exists, read_silver, read_table
 
 LOG = "_ingest_log"
 CHECK_LOG = "_check_log"
-GATE_LOG = "match_id bigint, accepted boolean, errors bigint, warnings bigint, notes bigint, status string, run_seq bigint"
+GATE_LOG = "match_id bigint, accepted boolean, errors bigint, warnings bigint, notes bigint, status string, run_seq bigint, logged_at bigint"
 QUARANTINE = "_quarantine"
+FINISHED = "_finished_runs"
 
 
 def _ingested(store_tables: dict[str, DataFrame]) -> DataFrame:
@@ -67,36 +70,66 @@ def gate_and_write(
     notes, status.
     """
     run = run or f"run-{uuid.uuid4().hex[:12]}"
-    run_seq = int(time.time() * 1000) if run_seq is None else run_seq
-    base = store.rstrip("/")
-    docs = docs.persist()
-    try:
-        run_checks = f"{base}/{CHECK_LOG}/run={run}"
-        quality.all_checks(docs).coalesce(1).write.mode("overwrite").parquet(run_checks)
-        checks = spark.read.schema(schemas.CHECK).parquet(run_checks)
-
-        gate = quality.quality_gate(docs, checks).select(
-            "match_id", "accepted", "errors", "warnings", "notes",
-            F.when(F.col("accepted"), F.lit("written")).otherwise(F.lit("quarantined")).alias("status"),
-            F.lit(run_seq).cast("bigint").alias("run_seq"),
-        )
-        run_log = f"{base}/{LOG}/run={run}"
-        gate.write.mode("overwrite").parquet(run_log)
-        outcome = spark.read.schema(GATE_LOG).parquet(run_log)
-        tally = outcome.agg(F.count_if(F.col("accepted")).alias("a"), F.count_if(~F.col("accepted")).alias("r")).first()
-
-        if tally["r"]:
-            rejected = outcome.filter(~F.col("accepted")).select("match_id")
-            held = checks.join(rejected, "match_id", "left_semi").withColumn("run", F.lit(run))
-            write_partitions(held, f"{base}/{QUARANTINE}", check_empty=False)
-        if tally["a"]:
-            accepted = outcome.filter(F.col("accepted")).select(F.col("match_id").alias("expected_match_id"))
-            write_silver(built_tables(docs.join(accepted, "expected_match_id", "left_semi")), store, check_empty=False)
-    finally:
-        docs.unpersist()
+    if not _logged(spark, store, run):
+        _log_gate(spark, docs, store, run, int(time.time() * 1000) if run_seq is None else run_seq)
+    return _write_logged(spark, docs, store, run)
+
+
+def _run_path(store: str, log: str, run: str) -> str:
+    return f"{store.rstrip('/')}/{log}/run={run}"
+
+
+def _logged(spark: SparkSession, store: str, run: str) -> bool:
+    """Whether this run's gate outcome was written completely."""
+    return path_exists(spark, f"{_run_path(store, LOG, run)}/_SUCCESS")
+
+
+def _log_gate(spark: SparkSession, docs: DataFrame, store: str, run: str, run_seq: int) -> None:
+    """Check ``docs`` and write the run's check rows, then its gate outcome."""
+    run_checks = _run_path(store, CHECK_LOG, run)
+    quality.all_checks(docs).write.mode("overwrite").parquet(run_checks)
+    checks = spark.read.schema(schemas.CHECK).parquet(run_checks)
+    gate = quality.quality_gate(docs, checks).select(
+        "match_id", "accepted", "errors", "warnings", "notes",
+        F.when(F.col("accepted"), F.lit("written")).otherwise(F.lit("quarantined")).alias("status"),
+        F.lit(run_seq).cast("bigint").alias("run_seq"),
+        F.lit(int(time.time() * 1000)).cast("bigint").alias("logged_at"),
+    )
+    gate.write.mode("overwrite").parquet(_run_path(store, LOG, run))
+
+
+def _write_logged(spark: SparkSession, docs: DataFrame, store: str, run: str) -> DataFrame:
+    """Do the writes that the run's logged outcome asks for, then mark the run as finished.
+
+    What is written depends on ``docs`` and the log alone, not on the tables that
+    change meanwhile.
+    """
+    outcome = spark.read.schema(GATE_LOG).parquet(_run_path(store, LOG, run))
+    tally = outcome.agg(F.count_if(F.col("accepted")).alias("a"), F.count_if(~F.col("accepted")).alias("r")).first()
+    if tally["r"]:
+        checks = spark.read.schema(schemas.CHECK).parquet(_run_path(store, CHECK_LOG, run))
+        rejected = outcome.filter(~F.col("accepted")).select("match_id")
+        held = checks.join(rejected, "match_id", "left_semi").withColumn("run", F.lit(run))
+        write_partitions(held, f"{store.rstrip('/')}/{QUARANTINE}", check_empty=False)
+    if tally["a"]:
+        accepted = outcome.filter(F.col("accepted")).select(F.col("match_id").alias("expected_match_id"))
+        write_silver(built_tables(docs.join(accepted, "expected_match_id", "left_semi")), store, check_empty=False)
+    spark.range(1).write.mode("overwrite").parquet(_run_path(store, FINISHED, run))
     return outcome.select("match_id", "accepted", "errors", "warnings", "notes", "status")
 
 
+def _unfinished(spark: SparkSession, store: str) -> DataFrame:
+    """Matches whose latest accepted run was stopped before it had written everything."""
+    base = store.rstrip("/")
+    if not path_exists(spark, f"{base}/{LOG}"):
+        return spark.createDataFrame([], "match_id bigint")
+    last = read_ingest_log(spark, store).filter("accepted").groupBy("match_id").agg(F.max_by("run", "logged_at").alias("run"))
+    if not path_exists(spark, f"{base}/{FINISHED}"):
+        return last.select("match_id")
+    finished = spark.read.schema("id bigint, run string").parquet(f"{base}/{FINISHED}").select("run").distinct()
+    return last.join(finished, "run", "left_anti").select("match_id")
+
+
 def ingest_documents(
     spark: SparkSession, parsed: DataFrame, store: str, run: str | None = None, run_seq: int | None = None,
     only_ids: DataFrame | None = None,
@@ -104,17 +137,19 @@ def ingest_documents(
     """Build, check and write every pending decoded match; returns this run's status rows.
 
     ``parsed`` holds decoded documents (any number of copies). Pending are the
-    expected ids not yet in all three tables; ``only_ids`` optionally limits the
+    expected ids not yet in all three tables or left by a stopped run; ``only_ids`` optionally limits the
     run further (column ``match_id``). Status rows: match_id, status ('written'
     or 'quarantined'), errors, warnings.
     """
-    stored = read_store(spark, store)
-    ingested = _ingested(stored).withColumnRenamed("match_id", "expected_match_id")
+    run = run or f"run-{uuid.uuid4().hex[:12]}"
     docs = builders.documents(parsed).filter(F.col("expected_match_id").isNotNull())
-    docs = docs.join(ingested, "expected_match_id", "left_anti")
-    if only_ids is not None:
-        docs = docs.join(only_ids.select(F.col("match_id").alias("expected_match_id")), "expected_match_id", "left_semi")
-    outcome = gate_and_write(spark, docs, store, run, run_seq)
+    if not _logged(spark, store, run):
+        done = _ingested(read_store(spark, store)).join(_unfinished(spark, store), "match_id", "left_anti")
+        todo = docs.join(done.withColumnRenamed("match_id", "expected_match_id"), "expected_match_id", "left_anti")
+        if only_ids is not None:
+            todo = todo.join(only_ids.select(F.col("match_id").alias("expected_match_id")), "expected_match_id", "left_semi")
+        _log_gate(spark, todo, store, run, int(time.time() * 1000) if run_seq is None else run_seq)
+    outcome = _write_logged(spark, docs, store, run)
     return outcome.select("match_id", "status", "errors", "warnings")
 
 
@@ -139,7 +174,8 @@ def discover_and_ingest(
     'not_decoded' (no document with that expected id).
     """
     selected = discovery.select_matches(league_matches, date).select("match_id", "start_time")
-    before = _ingested(read_store(spark, store)).select("match_id", F.lit(True).alias("_before"))
+    before = _ingested(read_store(spark, store)).join(_unfinished(spark, store), "match_id", "left_anti")
+    before = before.withColumn("_before", F.lit(True))
     checkpoint_dir(spark)
     before = before.join(selected, "match_id", "left_semi").checkpoint(eager=True)
     todo = selected.join(before, "match_id", "left_anti")
@@ -187,20 +223,27 @@ def resumable_match_ingest(
     Metadata: first landed documents of listed matches go to the raw store.
     Decompression: landed replays without a staged copy are decompressed and
     staged. Parse: decoded documents of matches not in all three tables are
-    ingested. Returns the stage plan seen at the start with the ingest outcome.
+    ingested. What earlier runs left in the store counts as present. Replays still to
+    download are listed in ``<store>/download_manifest``, one folder per run. Returns
+    the stage plan seen at the start with the ingest outcome.
     """
     base = store.rstrip("/")
     checkpoint_dir(spark)
-    plan = discovery.stage_plan(
-        league_matches, match_documents, replay_files, _ingested(read_store(spark, store))
-    ).checkpoint(eager=True)
+    staged_path = f"{base}/staged_replays"
+    files = replay_files.select("path")
+    if path_exists(spark, staged_path):
+        files = files.union(spark.read.schema("path string").parquet(staged_path))
+    done = _ingested(read_store(spark, store)).join(_unfinished(spark, store), "match_id", "left_anti")
+    plan = discovery.stage_plan(league_matches, match_documents, files, done).checkpoint(eager=True)
+    missing = discovery.download_manifest(match_documents, files)
+    missing.write.parquet(f"{base}/download_manifest/run={uuid.uuid4().hex[:12]}")
 
     listed_docs = discovery.first_landed(match_documents).join(plan.select("match_id"), "match_id", "left_semi")
     append_new(spark, listed_docs, f"{base}/raw_documents", "match_id")
 
     need_stage = plan.filter("needs_decompress").select("match_id")
     landed = discovery.landed_replays(replay_files).join(need_stage, "match_id", "left_semi").drop("match_id")
-    stage_replays(spark, landed, f"{base}/staged_replays")
+    stage_replays(spark, landed, staged_path)
 
     need_parse = plan.filter("needs_parse").select("match_id")
     status = ingest_documents(spark, parsed, store, only_ids=need_parse)

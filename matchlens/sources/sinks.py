@@ -80,14 +80,22 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str) -> Dat
     return spark.read.parquet(path)
 
 
+def _content(df: DataFrame) -> tuple[int, str]:
+    """Row count of ``df`` and a fingerprint of its rows that does not depend on their order."""
+    row = F.xxhash64(*df.columns)
+    found = df.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(row).alias("x"), F.sum(F.shiftrightunsigned(row, 40)).alias("s")).first()
+    return found["n"], f"{(found['x'] or 0) & (2**64 - 1):016x}{(found['s'] or 0) & (2**64 - 1):016x}"
+
+
 def compact(spark: SparkSession, tables: dict[str, DataFrame], target: str, rows_per_file: int = 4_000_000) -> dict[str, DataFrame]:
     """Rewrite tables into a read-optimised copy with fewer, larger files, sorted by key.
 
     Each copy is range-partitioned on its key into files of about
     ``rows_per_file`` rows, so a match's rows sit together and scans filtered by
     match skip the rest by row-group statistics. The sources are only read. A
-    copy that is already complete (committed, same row count) is kept as it is,
-    so running again gives the same copy; an existing folder is never replaced.
+    copy's folder is named for the content of its rows, so running again on the
+    same rows gives the same copy, changed rows give a new one, and an existing
+    folder is never replaced.
     """
     keys = {
         "matches": ["match_id"],
@@ -97,13 +105,9 @@ def compact(spark: SparkSession, tables: dict[str, DataFrame], target: str, rows
     out = {}
     for name, df in tables.items():
         schema = schemas.SILVER[name]
-        path = f"{target.rstrip('/')}/{name}"
-        n = df.count()
-        if _exists(spark, f"{path}/_SUCCESS"):
-            copy = spark.read.schema(schema).parquet(path)
-            if copy.count() != n:
-                raise RuntimeError(f"{path} holds an incomplete or different copy; use a new target folder")
-        else:
+        n, content = _content(df)
+        path = f"{target.rstrip('/')}/{name}-{n}-{content}"
+        if not _exists(spark, f"{path}/_SUCCESS"):
             files = max(1, -(-n // rows_per_file))
             ordered = df.repartitionByRange(files, *[F.col(k) for k in keys[name]]).sortWithinPartitions(*keys[name])
             ordered.write.mode("errorifexists").parquet(path)

@@ -8,6 +8,8 @@ checkpoint makes a restarted query continue after the last committed epoch.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,6 @@ def stream_ingest(
         .start()
     )
     query.awaitTermination()
-    log = read_ingest_log(spark, store).filter(F.col("run").startswith(f"stream{tag}-"))
+    log = read_ingest_log(spark, store).filter(F.col("run").rlike(f"^stream{re.escape(tag)}-[0-9]{{12}}$"))
     last = log.groupBy("match_id").agg(F.max_by(F.struct("status", "errors", "warnings"), "run_seq").alias("s"))
     return last.select("match_id", "s.status", "s.errors", "s.warnings")

@@ -159,3 +159,29 @@ def test_decompression_matches_brute_force_on_stored_files(spark, scale):
     got = {r.path: (r.match_id, r.ok, None if r.content is None else bytes(r.content))
            for r in discovery_jobs.decompress_replays(spark, data_dir(scale)).collect()}
     assert got == want
+
+
+def test_zstd_file_cut_short_is_an_error():
+    import zstandard
+
+    from matchlens.operators.blobs import _decompress_one
+
+    whole = zstandard.compress(bytes(range(256)) * 4000) + zstandard.compress(b"second frame")
+    assert _decompress_one("zstd", whole, "")[0] == bytes(range(256)) * 4000 + b"second frame"
+    assert _decompress_one("zstd", whole[: len(whole) // 2], "")[0] is None
+
+
+def test_compaction_sees_a_changed_value(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from matchlens.plans.ingest import built_tables
+    from matchlens.operators.builders import documents
+
+    from .documents import document, frame
+
+    tables = built_tables(documents(frame(spark, [document(5)])))
+    assert compact(spark, tables, scratch)["matches"].first().game_mode is None
+    tables["matches"] = tables["matches"].withColumn("game_mode", F.lit(7).cast("bigint"))
+    copies = compact(spark, tables, scratch)
+    assert copies["matches"].first().game_mode == 7
+    assert [copies[name].count() for name in ("matches", "player_matches", "player_timeseries")] == [1, 10, 30]

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from matchlens import schemas
@@ -81,3 +83,43 @@ def test_stream_equals_batch(spark, scratch):
     restarted = stream_ingest(spark, os.path.join(source, "*"), stream_store, ckpt)
     assert sorted(tuple(r) for r in restarted.collect()) == sorted(tuple(r) for r in got.collect())
     assert counts(spark, stream_store) == counts(spark, batch_store)
+
+
+class Stopped(Exception):
+    """Stands for a run that ends without warning."""
+
+
+def stop_at(monkeypatch, table):
+    """Let the ingest end just before it writes ``table``."""
+    from matchlens.sources import sinks
+
+    write = sinks.write_partitions
+
+    def stopping(df, path, **options):
+        if path.endswith(f"/{table}"):
+            raise Stopped
+        write(df, path, **options)
+
+    monkeypatch.setattr(sinks, "write_partitions", stopping)
+
+
+@pytest.mark.parametrize("table", ["player_timeseries", "player_matches", "matches"])
+def test_stopped_run_is_finished_by_the_next(spark, scratch, monkeypatch, table):
+    built = ingest.built_tables(builders.documents(frame(spark, [document(80)])))
+    old = {name: df.limit(0) for name, df in built.items()} | {"matches": built["matches"].withColumn("game_mode", F.lit(-1).cast("bigint"))}
+    write_silver(old, scratch)
+    with monkeypatch.context() as patch:
+        stop_at(patch, table)
+        with pytest.raises(Stopped):
+            ingest.ingest_documents(spark, frame(spark, [document(80)]), scratch)
+    status = {r.match_id: r.status for r in ingest.ingest_documents(spark, frame(spark, [document(80)]), scratch).collect()}
+    assert status == {80: "written"}
+    assert counts(spark, scratch) == {"matches": {80: 1}, "player_matches": {80: 10}, "player_timeseries": {80: 30}}
+    assert read_store(spark, scratch)["matches"].filter("game_mode = -1").count() == 0
+    assert ingest.ingest_documents(spark, frame(spark, [document(80)]), scratch).count() == 0
+
+
+def test_repeated_run_keeps_its_outcome(spark, scratch):
+    first = ingest.ingest_documents(spark, docs(spark), scratch, run="epoch", run_seq=1).collect()
+    again = ingest.ingest_documents(spark, docs(spark), scratch, run="epoch", run_seq=1).collect()
+    assert sorted(first) == sorted(again) and len(first) == 3
