@@ -47,13 +47,15 @@ def fit_domains(sample: DataFrame) -> tuple[dict[str, float], dict[str, dict[str
     are used; differences that come from the lengths of texts alone are smaller.
     """
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().orderBy("label").collect()}
+    if not sizes:
+        return {}, {}
     words = sample.select("label", F.explode(F.array_distinct(_signs(F.col("text"))[1])).alias("word")).filter("word <> ''")
     counts = words.groupBy("word").agg(*[F.count_if(F.col("label") == d).alias(f"n{i}") for i, d in enumerate(sizes)])
     shares = [(F.col(f"n{i}") + 0.5) / (n + 1.0) for i, n in enumerate(sizes.values())]
     most = F.greatest(*shares, F.lit(0.0))
     ratio = most / F.least(*shares, F.lit(1.0))
     telling = counts.filter((most >= LEAST_SHARE) & (ratio >= LEAST_RATIO))
-    top = telling.orderBy(F.desc(ratio), "word").limit(VOCABULARY).collect() if sizes else []
+    top = telling.orderBy(F.desc(ratio), "word").limit(VOCABULARY).collect()
     constant, weights = {}, {}
     for i, (domain, n) in enumerate(sizes.items()):
         share = {r["word"]: (r[f"n{i}"] + 0.5) / (n + 1.0) for r in top}

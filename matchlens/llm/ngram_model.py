@@ -113,14 +113,22 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
+def _runs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in blocks whose row numbers follow each other, so that the first one tells them all."""
+    for part in parts:
+        cuts = np.flatnonzero(np.diff(part.column("row").to_numpy()) != 1) + 1
+        for a, b in zip([0, *cuts], [*cuts, part.num_rows], strict=True):
+            if b > a:
+                yield part.slice(a, b - a)
+
+
 _DEALT = "shard long, block long, docs long, learn binary, words binary, owner binary, before binary, text binary"
 
 
 def _deal(batches: Iterator[pa.RecordBatch], shards: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in _DEALT.split(", ")]
-    for block in blocks(batches, "text", BLOCK_BYTES, 60_000):
+    for block in _runs(blocks(batches, "text", BLOCK_BYTES, 60_000)):
         word, before, text = _tokens(block.column("text"))
-        ids = np.array(block.column("row").to_pylist(), np.int64)
         learn = np.packbits(block.column("learn").to_numpy(zero_copy_only=False).astype(bool)).tobytes()
         spread = np.isin(word, frequent)
         shard = (mix(np.where(spread, word ^ mix(before), word)) % np.uint64(shards)).astype(np.int64)
@@ -131,7 +139,7 @@ def _deal(batches: Iterator[pa.RecordBatch], shards: int, frequent: np.ndarray)
             part = slice(cuts[i], cuts[i + 1])
             distinct, owner = np.unique(word[part], return_inverse=True)
             row = (
-                i, int(ids[0]), len(ids), learn, distinct.tobytes(), owner.astype("<u4").tobytes(),
+                i, block.column("row")[0].as_py(), block.num_rows, learn, distinct.tobytes(), owner.astype("<u4").tobytes(),
                 (mix(before[part]) >> np.uint64(32)).astype("<u4").tobytes(), text[part].astype("<u2").tobytes(),
             )
             yield pa.RecordBatch.from_pydict({name: [value] for name, value in zip(names, row, strict=True)})
