@@ -24,7 +24,7 @@ SAMPLE_PER_LANGUAGE = 200
 SAMPLE_MAX_CHARS = 20_000
 DICTIONARY_BYTES = 200_000
 PIECE = 4096
-LEVEL = 3
+LEVEL = 6
 UNKNOWN = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")

@@ -147,7 +147,7 @@ def test_languages_on_held_out_texts(spark, empty):
     letters = {"a": "bcdefghijk", "b": "lmnopqrstu", "c": "aeiouvwxyz"}
 
     def speak(name, seed):
-        return prose(seed, 60).translate(str.maketrans("0123456789", letters[name]))
+        return " ".join(3 * w for w in prose(seed, 60).translate(str.maketrans("0123456789", letters[name])).split())
 
     table = spark.createDataFrame([(i, speak("abc"[i % 3], i), "abc"[i % 3]) for i in range(90)], "doc_id long, text string, lang string")
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (4, speak("b", 177))], "doc_id long, text string")
