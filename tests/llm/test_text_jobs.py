@@ -144,10 +144,12 @@ def test_quality_keeps_prose_and_drops_shouting(spark, empty):
 
 
 def test_languages_on_held_out_texts(spark, empty):
-    letters = {"a": "bcdefghijk", "b": "lmnopqrstu", "c": "aeiouvwxyz"}
+    # Each invented language has its own 300 words of eight letters.
+    letters = np.random.default_rng(6).integers(97, 123, (3, 300, 8)).astype(np.uint8)
 
     def speak(name, seed):
-        return " ".join(3 * w for w in prose(seed, 60).translate(str.maketrans("0123456789", letters[name])).split())
+        words = letters["abc".index(name)][np.random.default_rng(seed).integers(0, 300, 60)]
+        return " ".join(w.tobytes().decode() for w in words)
 
     table = spark.createDataFrame([(i, speak("abc"[i % 3], i), "abc"[i % 3]) for i in range(90)], "doc_id long, text string, lang string")
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (4, speak("b", 177))], "doc_id long, text string")
