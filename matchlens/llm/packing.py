@@ -32,6 +32,7 @@ END = 2
 GROUPS = 64
 CACHED_WORDS = 300_000
 CACHED_LENGTH = 64
+SIGNS = ".,;:!?*#$%&|<>()-"
 
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 
@@ -56,9 +57,7 @@ class WordEncoder:
             try:
                 yield b"".join(map(self.known.__getitem__, words))
             except KeyError:
-                new = [w for w in set(words) if w not in self.known]
-                coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                found = {w: np.array(c.ids, "<u4").tobytes() for w, c in zip(new, coded, strict=True)}
+                found = self._encode_words({w for w in words if w not in self.known})
                 self.known |= found
                 yield b"".join(map(self.known.__getitem__, words))
                 for w in found:
@@ -67,6 +66,27 @@ class WordEncoder:
                 if len(self.known) > CACHED_WORDS:
                     self.known = {"": b""}
 
+    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words. Plain letters need no normalising or splitting and go straight to the model.
+
+        The vocabulary never joins letters with the signs after them, apostrophes aside.
+        """
+        found, others = {}, []
+        for word in words:
+            letters = word.rstrip(SIGNS)
+            if letters.isascii() and letters.isalpha() and len(word) <= CACHED_LENGTH:
+                ids = [token.id for token in self.tokenizer.model.tokenize(letters.lower())]
+                found[word] = np.array(ids, "<u4").tobytes() + self._signs(word[len(letters) :])
+            else:
+                others.append(word)
+        coded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        return found | {w: np.array(c.ids, "<u4").tobytes() for w, c in zip(others, coded, strict=True)}
+
+    def _signs(self, signs: str) -> bytes:
+        if signs not in self.known:
+            self.known[signs] = np.array(self.tokenizer.encode(signs, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.known[signs]
+
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> WordEncoder:
