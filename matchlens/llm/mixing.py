@@ -30,14 +30,21 @@ HEADROOM = 1.02
 TARGETS = {"clean": 0.94, "noisy": 0.05, "toxic": 0.01}
 
 
-def _signs(text: Column) -> tuple[Column, Column]:
-    """The text's words, and its words with marks for runs of symbols and capitals."""
-    words = F.split(F.lower(text), r"[ \n.,]+")
+def _words(text: Column) -> Column:
+    """The text's lower-case words, with empty strings between neighbouring separators."""
+    plain = F.lower(text)
+    for separator in "\n.,":
+        plain = F.replace(plain, F.lit(separator), F.lit(" "))
+    return F.split(plain, " ")
+
+
+def _signs(words: Column, text: Column) -> Column:
+    """The words with marks for runs of symbols and capitals."""
     marks = F.array(
         F.when(text.rlike(r"[#*$%&|<>]{3}|\|[ \n]"), "<symbols>").otherwise(""),
         F.when(text.rlike(r"\p{Lu}{5}"), "<capitals>").otherwise(""),
     )
-    return words, F.concat(words, marks)
+    return F.concat(words, marks)
 
 
 def fit_domains(sample: DataFrame) -> tuple[dict[str, float], dict[str, dict[str, float]]]:
@@ -49,7 +56,7 @@ def fit_domains(sample: DataFrame) -> tuple[dict[str, float], dict[str, dict[str
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().orderBy("label").collect()}
     if not sizes:
         return {}, {}
-    words = sample.select("label", F.explode(F.array_distinct(_signs(F.col("text"))[1])).alias("word")).filter("word <> ''")
+    words = sample.select("label", F.explode(F.array_distinct(_signs(_words(F.col("text")), F.col("text")))).alias("word")).filter("word <> ''")
     counts = words.groupBy("word").agg(*[F.count_if(F.col("label") == d).alias(f"n{i}") for i, d in enumerate(sizes)])
     shares = [(F.col(f"n{i}") + 0.5) / (n + 1.0) for i, n in enumerate(sizes.values())]
     most = F.greatest(*shares, F.lit(0.0))
@@ -66,13 +73,13 @@ def fit_domains(sample: DataFrame) -> tuple[dict[str, float], dict[str, dict[str
 
 def domain_chances(docs: DataFrame, constant: dict[str, float], weights: dict[str, dict[str, float]]) -> DataFrame:
     """``doc_id``, ``words`` and ``chances``, one probability for each domain in the order of ``constant``."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     vocabulary = sorted({w for per_word in weights.values() for w in per_word})
-    words, signs = _signs(text)
-    rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.size(F.filter(words, lambda w: w != "")).cast("long").alias("words"),
-        F.array_intersect(signs, F.array(*map(F.lit, vocabulary)).cast("array<string>")).alias("known"),
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    rows = rows.withColumn("all", _words(F.col("text")))
+    rows = rows.select(
+        "doc_id",
+        F.size(F.array_remove("all", "")).cast("long").alias("words"),
+        F.array_intersect(_signs(F.col("all"), F.col("text")), F.array(*map(F.lit, vocabulary)).cast("array<string>")).alias("known"),
     )
     places = F.transform("known", lambda w: F.array_position(F.array(*map(F.lit, vocabulary)).cast("array<string>"), w).cast("int"))
     rows = rows.select("doc_id", "words", places.alias("known"))
