@@ -305,6 +305,32 @@ def camp_contribution(assigned: DataFrame) -> DataFrame:
     )
 
 
+def farming_routes(assigned: DataFrame, player_matches: DataFrame) -> DataFrame:
+    """How often and how quickly players of each hero move from one camp to the next.
+
+    A visit is an unbroken run of a player's samples in one camp; a move leads to the
+    player's next visit, the same camp included. Moves are counted per player first,
+    so a popular hero's moves are few rows when they meet.
+    """
+    w = Window.partitionBy(*KEY).orderBy("sample_index")
+    camp = F.col("camp_id")
+    edges = assigned.select(
+        *KEY, "sample_index", "camp_id", F.col("game_time_seconds").alias("second"),
+        (~camp.eqNullSafe(F.lag("camp_id").over(w))).alias("enters"),
+        (~camp.eqNullSafe(F.lead("camp_id").over(w))).alias("leaves"),
+    ).filter(camp.isNotNull() & (F.col("enters") | F.col("leaves")))
+    left = edges.select(
+        *KEY, "enters", F.col("camp_id").alias("to_camp_id"), F.lag("camp_id").over(w).alias("from_camp_id"),
+        (F.col("second") - F.lag("second").over(w)).alias("seconds"),
+    ).filter(F.col("enters") & F.col("from_camp_id").isNotNull())
+    per_player = left.groupBy(*KEY, "from_camp_id", "to_camp_id").agg(
+        F.count(F.lit(1)).alias("moves"), F.sum("seconds").alias("seconds")
+    )
+    return per_player.join(player_matches.select(*KEY, "hero_id"), KEY).groupBy("hero_id", "from_camp_id", "to_camp_id").agg(
+        F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("players"), (F.sum("seconds") / F.sum("moves")).alias("avg_seconds")
+    )
+
+
 def camp_share_by_hero(
     samples: DataFrame, zones: DataFrame, strategy: str = "auto", cell: float = ZONE_CELL
 ) -> DataFrame:
@@ -373,6 +399,25 @@ ASSIGN_CAMPS_SQL = ASSIGNED_SQL + """
 SELECT match_id, player_id, sample_index, game_time_seconds, x, y, net_worth, net_worth_delta, camp_id, camp_type FROM a
 """
 
+FARMING_ROUTES_SQL = ASSIGNED_SQL + """, runs AS (
+    SELECT *, row_number() OVER (PARTITION BY match_id, player_id ORDER BY sample_index)
+            - row_number() OVER (PARTITION BY match_id, player_id, camp_id ORDER BY sample_index) AS run
+    FROM a
+), visits AS (
+    SELECT match_id, player_id, camp_id, min(sample_index) AS first_index, arg_min(game_time_seconds, sample_index) AS first_second,
+           arg_max(game_time_seconds, sample_index) AS last_second
+    FROM runs WHERE camp_id IS NOT NULL GROUP BY match_id, player_id, camp_id, run
+), moves AS (
+    SELECT match_id, player_id, camp_id AS to_camp_id, lag(camp_id) OVER w AS from_camp_id,
+           first_second - lag(last_second) OVER w AS seconds
+    FROM visits WINDOW w AS (PARTITION BY match_id, player_id ORDER BY first_index)
+)
+SELECT hero_id, from_camp_id, to_camp_id, count(*) AS moves, count(DISTINCT (match_id, player_id)) AS players,
+       avg(seconds) AS avg_seconds
+FROM moves JOIN player_matches USING (match_id, player_id) WHERE from_camp_id IS NOT NULL
+GROUP BY hero_id, from_camp_id, to_camp_id
+"""
+
 CAMP_SUMMARY_SQL = ASSIGNED_SQL + "SELECT * FROM summary"
 
 CAMP_REPORT_SQL = ASSIGNED_SQL + """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import builders, profile, quality
+from ..operators import builders, events, profile, quality
 from ..sources.tables import read_table
 from .outputs import deliver
 
@@ -30,6 +30,17 @@ def parsed_match_scan(spark: SparkSession, root: str) -> DataFrame:
     ))
 
 
+def match_event_log(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The event table of all documents (returned), with the entries that can't be read as a side output."""
+    entries = events.log_entries(documents(spark, root))
+    unreadable = entries.filter("event_seconds IS NULL").drop("event_seconds", "name")
+    return deliver(spark, entries.filter("event_seconds IS NOT NULL"), {"unreadable": unreadable}, output)
+
+
+def objective_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return events.objective_timeline(documents(spark, root))
+
+
 def build_match(spark: SparkSession, root: str) -> DataFrame:
     return builders.build_match(documents(spark, root))
 

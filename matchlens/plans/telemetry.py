@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import model, sketches, spatial, timeseries, zones
+from ..operators import matchups, model, sketches, spatial, timeseries, wards, zones
 from ..session import checkpoint_dir
 from ..sources.tables import bounds_values, camp_zones, map_bounds, read_table
 
@@ -142,6 +142,19 @@ def camp_share_by_hero(spark: SparkSession, root: str) -> DataFrame:
     return zones.camp_share_by_hero(_samples(spark, root), _zones(spark, root))
 
 
+def farming_routes(spark: SparkSession, root: str) -> DataFrame:
+    assigned = zones.assign_camps(_samples(spark, root), _zones(spark, root))
+    return zones.farming_routes(assigned, read_table(spark, root, "player_matches"))
+
+
+def lane_phase_economy(spark: SparkSession, root: str) -> DataFrame:
+    return matchups.lane_phase_economy(read_table(spark, root, "player_matches"), _samples(spark, root))
+
+
+def ward_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return wards.ward_coverage(read_table(spark, root, "ward_placements"), _bounds(spark, root))
+
+
 def approx_unique_players(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_unique_players(_samples(spark, root))
 

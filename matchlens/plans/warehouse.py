@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import discovery, leaderboards
+from ..operators import discovery, leaderboards, matchups
 from ..sources.tables import read_silver, read_table
 
 
@@ -51,6 +51,10 @@ def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
     return leaderboards.dataset_summary(_m(spark, root), _pm(spark, root))
 
 
+def draft_pair_report(spark: SparkSession, root: str) -> DataFrame:
+    return matchups.draft_pairs(_pm(spark, root))
+
+
 def top_kills(spark: SparkSession, root: str) -> DataFrame:
     return leaderboards.top_kills(_pm(spark, root))
 

@@ -118,8 +118,14 @@ CAMP_ZONES = StructType([
 
 MAP_BOUNDS = _struct(("xmin", D), ("xmax", D), ("ymin", D), ("ymax", D))
 
+WARD_PLACEMENTS = _struct(
+    ("match_id", L), ("ward_index", L), ("player_id", L), ("is_radiant", B), ("ward_type", S),
+    ("placed_seconds", D), ("removed_seconds", D), ("x", D), ("y", D), ("vision_radius", D),
+)
+
 TABLES = {
     **SILVER,
+    "ward_placements": WARD_PLACEMENTS,
     "parsed_matches": PARSED_MATCH,
     "league_matches": LEAGUE_MATCHES,
     "match_documents": MATCH_DOCUMENTS,

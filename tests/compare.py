@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = [
     "league_matches", "match_documents", "replay_files", "parsed_matches", "matches", "player_matches",
-    "player_timeseries", "camp_zones", "map_bounds",
+    "player_timeseries", "camp_zones", "map_bounds", "ward_placements",
 ]
 
 
