@@ -13,7 +13,7 @@ player key and therefore reuse its partitioning, giving one shuffle per query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import GRID_SIZE, MIN_EXPOSURE, grid_cell, histogram_cell, normalized, r2, r4, safe_div
@@ -38,6 +38,11 @@ def _in_bounds(samples: DataFrame, bounds: Bounds, extra: list[str] | None = Non
     return _in_unit_square(_with_normalized(_deltas(samples, extra), bounds))
 
 
+def _positions(samples: DataFrame, bounds: Bounds) -> DataFrame:
+    """Gameplay samples inside the map, for figures that need no previous sample and so no order by player."""
+    return _in_unit_square(_with_normalized(gameplay(samples), bounds))
+
+
 def normalize_positions(samples: DataFrame, bounds: Bounds) -> DataFrame:
     """Gameplay positions scaled to the unit square, keeping samples inside it (ends included)."""
     return _in_bounds(samples, bounds).select(
@@ -66,7 +71,7 @@ def normalized_range(samples: DataFrame, bounds: Bounds) -> DataFrame:
 
 def grid_cells(samples: DataFrame, bounds: Bounds, size: int = GRID_SIZE) -> DataFrame:
     """Cell of every in-bounds gameplay sample on an N x N grid; the upper edge is in the last cell."""
-    return _in_bounds(samples, bounds).select(
+    return _positions(samples, bounds).select(
         *KEY, "sample_index",
         grid_cell(F.col("normalized_x"), size).alias("grid_x"),
         grid_cell(F.col("normalized_y"), size).alias("grid_y"),
@@ -260,7 +265,11 @@ def dense_grid(cells: DataFrame, size: int = GRID_SIZE, min_exposure: int = MIN_
 
 def movement_density(samples: DataFrame, bounds: Bounds, size: int = GRID_SIZE) -> DataFrame:
     """2-D histogram of each player's in-bounds gameplay samples ("seconds" are sample counts)."""
-    return _cell_totals(samples, bounds, size).select(*KEY, "grid_x", "grid_y", "seconds")
+    return _positions(samples, bounds).groupBy(
+        *KEY,
+        histogram_cell(F.col("normalized_x"), size).alias("grid_x"),
+        histogram_cell(F.col("normalized_y"), size).alias("grid_y"),
+    ).agg(F.count(F.lit(1)).alias("seconds"))
 
 
 def growth_density(samples: DataFrame, bounds: Bounds, size: int = GRID_SIZE) -> DataFrame:
@@ -297,24 +306,20 @@ def top_efficiency_cells(
 def spatial_summary(samples: DataFrame, bounds: Bounds, size: int = GRID_SIZE) -> DataFrame:
     """Per-player sample totals next to the grid totals that must reconcile with them.
 
-    The sample totals come straight from the in-bounds samples and the grid totals
-    from the histogram cells, so the two are computed independently.
+    The sample totals are counted from the in-bounds samples and the grid totals
+    from the histogram cells, in one aggregate over the samples.
     """
-    delta = F.col("net_worth_delta")
-    inb = _in_bounds(samples, bounds)
-    totals = inb.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("in_bounds_samples"),
-        F.count_if(delta > 0).alias("positive_events"),
-        F.coalesce(F.sum(F.when(delta > 0, delta)), F.lit(0)).cast("bigint").alias("positive_growth"),
-    )
-    grid = _cell_totals(samples, bounds, size).groupBy(*KEY).agg(
-        F.sum("seconds").alias("movement_grid_total"),
-        F.coalesce(F.sum("nw_growth"), F.lit(0)).cast("bigint").alias("growth_grid_total"),
-    )
-    return totals.join(grid, KEY, "left").select(
-        *KEY, "in_bounds_samples", "positive_events", "positive_growth",
-        F.coalesce(F.col("movement_grid_total"), F.lit(0)).cast("bigint").alias("movement_grid_total"),
-        F.coalesce(F.col("growth_grid_total"), F.lit(0)).cast("bigint").alias("growth_grid_total"),
+    totals = cell_and_player_totals(samples, bounds, size)
+
+    def of(level: str, value: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("level") == level, F.col(value))), F.lit(0)).cast("bigint")
+
+    return totals.groupBy(*KEY).agg(
+        of("player", "seconds").alias("in_bounds_samples"),
+        of("player", "positive_events").alias("positive_events"),
+        of("player", "nw_growth").alias("positive_growth"),
+        of("cell", "seconds").alias("movement_grid_total"),
+        of("cell", "nw_growth").alias("growth_grid_total"),
     )
 
 

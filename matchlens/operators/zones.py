@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import centre_distance, h2, inside_ellipse, non_negative
-from .timeseries import KEY, _deltas, top_per_player
+from .timeseries import KEY, _deltas, gameplay, top_per_player
 
 INLINE_MAX_ZONES = 256
 ZONE_CELL = 1024.0
@@ -158,7 +158,7 @@ def zone_containment(
     samples: DataFrame, zones: DataFrame, strategy: str = "auto", cell: float = ZONE_CELL
 ) -> DataFrame:
     """Every (gameplay sample, zone) pair whose ellipse contains the sample; overlaps give several rows."""
-    d = _deltas(samples).select(*SAMPLE_COLUMNS)
+    d = gameplay(samples).select(*KEY, "sample_index", "x", "y")
     kind, rows = _strategy(zones, strategy)
     if kind == "inline":
         hits = _inline_hits(rows)

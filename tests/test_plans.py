@@ -31,6 +31,16 @@ def test_one_sample_shuffle(spark, job):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("job,exchanges", [(telemetry.grid_cells, 0), (telemetry.zone_containment, 0), (telemetry.movement_density, 1)])
+def test_positions_are_not_sorted_by_player(spark, job, exchanges):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(job(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning") == exchanges and "Window" not in plan
+
+
 def test_scan_is_pruned_and_filtered(spark):
     plan = plan_of(telemetry.spatial_growth(spark, data_dir("sf0.001")))
     assert "hero_name" not in plan.split("ReadSchema")[1].split("\n")[0]
