@@ -17,7 +17,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars
     known = known.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(1 << 20)))
     sizes = known.groupBy("label").count()
     # A label's rows are thinned by hash before they meet in one task; four times the wanted number stay, about.
-    likely = F.col("part") * F.col("count") < F.lit(4 * per_label + 100) * F.lit(1 << 20)
+    likely = F.col("part") * F.col("count") < F.lit((4 * per_label + 100) << 20)
     known = known.join(F.broadcast(sizes), "label").filter(likely).select("doc_id", "label")
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = known.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= 2 * per_label)

@@ -231,3 +231,11 @@ def test_shared_passages_have_their_borders(docs, empty):
     assert found[(10, 1)] == (30, 99)
     assert {i for pair in found for i in pair} == {1, 2, 3, 10}
     assert shared_passages.shared_passages(empty).count() == 0
+
+
+def test_words_get_the_same_ids_as_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    encoder = packing.WordEncoder(path)
+    texts = ["Plain words, then. a.b,c", "don't I'LL, it's.'s ,.x", "É. straße İx ABC..", "a***,--\nb|c <|endoftext|>. ok,", "x" * 200 + ".", ""]
+    whole = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert list(encoder.encode(texts)) == whole
