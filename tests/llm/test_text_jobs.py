@@ -233,6 +233,17 @@ def test_shared_passages_have_their_borders(docs, empty):
     assert shared_passages.shared_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize(("first", "change", "second"), [(40, 15, 60), (100, 60, 100)])
+def test_passages_after_a_long_difference_are_found(spark, first, change, second):
+    parts = prose(20, first), prose(21, second)
+    texts = [" ".join([prose(30 + i, 20), parts[0], prose(40 + i, change), parts[1], prose(50 + i, 20)]) for i in range(2)]
+    found = shared_passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    begins = [20, 20 + first + change]
+    wanted = {(begin, begin + n - 1) for begin, n in zip(begins, (first, second), strict=True) if n >= shared_passages.LEAST_WORDS}
+    for i in range(2):
+        assert {(r.first_word, r.last_word) for r in found if r.doc_id == i} == wanted
+
+
 def test_words_get_the_same_ids_as_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     encoder = packing.WordEncoder(path)
