@@ -244,6 +244,14 @@ def test_passages_after_a_long_difference_are_found(spark, first, change, second
         assert {(r.first_word, r.last_word) for r in found if r.doc_id == i} == wanted
 
 
+def test_the_first_holder_has_a_row_if_the_last_holds_parts_only(spark):
+    passage = prose(60, 60).split()
+    parts = [passage, passage, [*passage[:40], *prose(64, 20).split(), *passage[20:]]]
+    texts = [" ".join([prose(61 + i, 20), *part, prose(91 + i, 20)]) for i, part in enumerate(parts)]
+    found = shared_passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id, r.first_word, r.last_word) for r in found} == {(0, 1, 20, 79), (1, 0, 20, 79)}
+
+
 def test_words_get_the_same_ids_as_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     encoder = packing.WordEncoder(path)
