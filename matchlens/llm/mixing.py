@@ -111,8 +111,9 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
 
     ``labelled`` holds ``doc_id`` and ``label``, the domain; at most ``SAMPLE_PER_DOMAIN``
     documents of each teach the classifier. Domains without a target get 0. The total is
-    what the largest domain allows without repeats, and no rate exceeds ``most``, so with
-    1 no document is repeated. Returns ``doc_id``, ``words``, ``chances`` (by domain), ``rate``
+    what the domain with the largest target allows without repeats (of several, the one with
+    the fewest words), so that domain is kept whole and others are thinned out, however large
+    they are. No rate exceeds ``most``, so with 1 no document is repeated. Returns ``doc_id``, ``words``, ``chances`` (by domain), ``rate``
     and ``copies``: the rate rounded up or down by the document's id, so that the expected
     number is the rate. Without labels every rate is 1; null texts have no words.
     """
@@ -129,7 +130,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
             now = [float(v or 0) for v in rows.agg(*sums).first()]
             if goal is None:
                 start = [max(v, 1e-9 * sum(now), 1e-9) for v in now]
-                main = max(range(len(domains)), key=lambda i: start[i])
+                main = max(range(len(domains)), key=lambda i: (targets[domains[i]], -start[i]))
                 total = HEADROOM * start[main] / max(targets[domains[main]], 1e-9)
                 goal = [total * targets[d] for d in domains]
             steps.append([(v - g) / s for v, g, s in zip(now, goal, start, strict=True)])

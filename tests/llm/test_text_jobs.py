@@ -186,6 +186,15 @@ def test_mixing_lowers_toxic_and_keeps_clean(spark, empty):
     assert mixing.mixing_rates(empty, table.limit(0), {"clean": 1.0}).count() == 0
 
 
+def test_mixing_thins_a_domain_that_outweighs_the_others(spark):
+    rows = [(i, prose(i, 50) + (" junk spam" if i % 5 else " calm plain"), "noisy" if i % 5 else "clean") for i in range(500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    rates = mixing.mixing_rates(table, table, {"clean": 0.95, "noisy": 0.05}).collect()
+    assert all(r.copies == 1 for r in rates if r.doc_id % 5 == 0)
+    noisy = sum(r.rate * r.words for r in rates if r.doc_id % 5)
+    assert 0.04 < noisy / sum(r.rate * r.words for r in rates) < 0.06
+
+
 def test_model_scores_equal_the_formula(docs, empty, texts):
     rows = ngram_model.score_texts(docs, "doc_id % 2 = 1").collect()
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in texts.items()}
