@@ -37,8 +37,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near duplicates, and one row of it."""
-    kept = _only(docs, near_duplicate_groups(docs).filter("kept"))
+    """One document of every group that shares at least 80 percent of its shingles, and one row of it."""
+    kept = _only(docs, near_duplicate_groups(docs, percent=80).filter("kept"))
     one = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
     return kept.withColumn("_row", F.row_number().over(one)).filter("_row = 1").select(*docs.columns)
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from matchlens.llm import (
     content_lines,
     language,
@@ -97,6 +98,13 @@ def test_near_duplicates_equal_brute_force(docs, empty, texts):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    text = prose(95, 200).split()
+    changed = [f"x{i}" if i in (30, 70, 110, 150) else w for i, w in enumerate(text)]
+    table = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, table, "").collect()] == [1]
+
+
 def test_packing_is_an_exact_round_trip(docs, empty, texts):
     from tokenizers import Tokenizer
 
