@@ -11,8 +11,10 @@ confirmed on the full shingle sets.
 
 Groups of copies never turn into all their pairs. Documents with equal sets are
 one representative from the start. In a band group every representative is
-compared with the group's most copied one; only those that this leaves apart are
-then compared with their neighbours in register order.
+compared with the group's most copied one. An exact search then looks for links
+between the groups that this leaves apart: with all shingles in one order, the first
+one that two similar sets share stands near the beginning of both. The order begins
+with rare shingles, so few other sets share them.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
@@ -35,8 +37,8 @@ BAND = 4
 BASE = 1.001
 RATE = 20.0
 TOP = 65534
-NEIGHBOURS = 6
-LARGE_GROUP = 10_000
+SAMPLE_SHINGLES = 4_000_000
+COMMON = 4
 SMALL_ID_LIST = 2_000_000
 
 _FACTORS = np.random.default_rng(977).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -140,27 +142,60 @@ def _with_first(banded: DataFrame) -> DataFrame:
     return banded.select("key", F.col("doc_id").alias("a")).join(centre, "key").filter("a <> b").select("a", "b").distinct()
 
 
-def _with_neighbours(banded: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of members of one band group that no link connects yet, taken in register order."""
-    labelled = banded.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
-    apart = labelled.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
-    )
-    members = labelled.join(apart.filter("low <> high").select("key", "n"), "key")
-    width = 2 * BAND
-    order = F.expr(f"substring(concat(registers, registers), {width} * (band + 1) + 1, {width * 4})")
-    part = F.when(F.col("n") > LARGE_GROUP, F.xxhash64(F.substring(order, 1, 2))).otherwise(F.lit(0))
-    w = Window.partitionBy("key", "part").orderBy("order", "doc_id")
-    near = [F.lag(F.struct("doc_id", "component"), i).over(w) for i in range(1, NEIGHBOURS + 1)]
-    pairs = (
-        members.select("key", "doc_id", "component", order.alias("order"), part.alias("part"))
-        .select("doc_id", "component", F.array(*near).alias("near"))
-        .select("doc_id", "component", F.explode("near").alias("near"))
-        .filter("near IS NOT NULL AND near.component <> component")
-    )
-    return pairs.select(F.least("doc_id", "near.doc_id").alias("a"), F.greatest("doc_id", "near.doc_id").alias("b")).distinct()
+def _shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, "text", 1 << 20):
+        keys = shingle_sets(split_words(block.column("text"), lower=True), size)
+        yield pa.RecordBatch.from_arrays([pa.array(set_values(keys).view(np.int64))], ["shingle"])
+
+
+def _common_shingles(sets: DataFrame, docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that a sample of the documents repeats, ascending, and how often; they only order the exact search."""
+    total = sets.agg(F.sum("n_shingles")).first()[0] or 1
+    part = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < int(min(1.0, SAMPLE_SHINGLES / total) * (1 << 30))
+    counts = docs.filter(part).select("text").mapInArrow(partial(_shingles, size=size), "shingle long").groupBy("shingle").count()
+    found = counts.filter(F.col("count") >= COMMON).toArrow()
+    shingle, n = (found.column(c).to_numpy() for c in ("shingle", "count"))
+    order = np.argsort(shingle)
+    return shingle[order].astype(np.uint64), n[order]
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], size: int, percent: int, common: np.ndarray, often: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The beginning of every set, rare shingles first, that must hold the first one shared with any similar set."""
+    for block in blocks(batches, "text", 1 << 20):
+        keys = shingle_sets(split_words(block.column("text"), lower=True), size)
+        text, values = owners(keys), set_values(keys)
+        count = np.zeros(len(keys), np.int64)
+        if len(common):
+            place = np.minimum(np.searchsorted(common, values), len(common) - 1)
+            count = np.where(common[place] == values, often[place], 0)
+        values = values[np.lexsort((values, count, text))]
+        n = np.bincount(text, minlength=block.num_rows)
+        first = np.cumsum(n) - n
+        length = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
+        chosen = values[np.arange(len(values)) - first[text] < length[text]]
+        lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(length)]).astype(np.int32), chosen.view(np.int64))
+        yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(n), lists], ["doc_id", "n", "rarest"])
+
+
+def _still_apart(sets: DataFrame, groups: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs of sets in different groups that can be similar enough."""
+    common, often = _common_shingles(sets, docs, size)
+    ids = sets.select("doc_id").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    ids = ids.select("doc_id", F.coalesce("component", "doc_id").alias("component"))
+    begin = partial(_rarest, size=size, percent=percent, common=common, often=often)
+    rarest = stored(docs.mapInArrow(begin, "doc_id long, n long, rarest array<long>").join(ids, "doc_id"), "rarest")
+    members = rarest.select("doc_id", "component", "n", F.posexplode("rarest").alias("at", "key"))
+    apart = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    members = stored(members.join(apart.select("key"), "key"), "members")
+    # Members of a key's largest group are never paired with each other, so they are one side of the join only.
+    sizes = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("size", "component")).alias("m")).select("key", F.col("m.component").alias("main"))
+    one = members.join(largest, "key").filter("component <> main").alias("one")
+    # What two sets share lies behind their first shared shingle in both.
+    enough = (100 + percent) * F.least(F.expr("one.n - one.at"), F.expr("two.n - two.at")) >= percent * F.expr("one.n + two.n")
+    once = F.expr("one.component <> two.component AND (two.component = one.main OR one.doc_id < two.doc_id)")
+    pairs = one.join(members.alias("two"), (F.col("one.key") == F.col("two.key")) & once & enough)
+    return pairs.select(F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 85) -> DataFrame:
@@ -186,7 +221,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 85)
     sets = stored(sets, "sets")
     banded = _banded(sets)
     links = stored(_confirm(_with_first(banded), sets, slim, shingle, percent), "confirmed")
-    more = stored(_confirm(_with_neighbours(banded, connected(links)), sets, slim, shingle, percent), "confirmed")
+    more = stored(_confirm(_still_apart(sets, connected(links), slim, shingle, percent), sets, slim, shingle, percent), "confirmed")
     groups = connected(links.union(more))
     found = sets.select(*same, F.col("doc_id").alias("id")).join(groups, "id", "left")
     found = found.select(*same, F.coalesce("component", "id").alias("component_id"))

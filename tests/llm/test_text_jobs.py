@@ -98,6 +98,23 @@ def test_near_duplicates_equal_brute_force(docs, empty, texts):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_copies_are_found_among_many_texts_on_one_template(spark):
+    rng, template, texts = np.random.default_rng(5), prose(80, 400).split(), []
+    for i in range(400):
+        one = list(template)
+        for at in rng.choice(400, 4, replace=False):
+            one[at] = f"a{i}-{at}"
+        two = list(one)
+        for at in rng.choice(400, 5, replace=False):
+            two[at] = f"b{i}-{at}"
+        texts += [" ".join(one), " ".join(two)]
+    sets = [{tuple(w[i : i + 5]) for i in range(396)} for w in map(str.split, texts)]
+    close = [i for i in range(0, 800, 2) if 100 * len(sets[i] & sets[i + 1]) >= 85 * len(sets[i] | sets[i + 1])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    group = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(table).collect()}
+    assert len(close) > 300 and [i for i in close if group[i] != group[i + 1]] == []
+
+
 def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
     text = prose(95, 200).split()
     changed = [f"x{i}" if i in (30, 70, 110, 150) else w for i, w in enumerate(text)]
