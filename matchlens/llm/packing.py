@@ -11,6 +11,8 @@ length that many documents share is spread over tasks.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -30,9 +32,20 @@ SEQUENCE = 4096
 CLASS_WIDTH = 16
 END = 2
 GROUPS = 64
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 CACHED_LENGTH = 64
 SIGNS = ".,;:!?*#$%&|<>()-"
+#: Letters that are one character in lower case too.
+_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-įĴ-ň]+")
+
+
+def _byte_letters() -> dict[int, int]:
+    """Byte-level vocabularies write a byte as its Latin-1 character if that is visible, else as the next one from 256 on."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
+_BYTE_LETTERS = _byte_letters()
 
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 
@@ -67,20 +80,25 @@ class WordEncoder:
                     self.known = {"": b""}
 
     def _encode_words(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of words. Plain letters need no normalising or splitting and go straight to the model.
+        """Ids of words. Plain Latin letters need no normalising or splitting and go straight to the model.
 
         The vocabulary never joins letters with the signs after them, apostrophes aside.
         """
-        found, others = {}, []
+        found, others, tokenize = {}, [], self.tokenizer.model.tokenize
         for word in words:
             letters = word.rstrip(SIGNS)
-            if letters.isascii() and letters.isalpha() and len(word) <= CACHED_LENGTH:
-                ids = [token.id for token in self.tokenizer.model.tokenize(letters.lower())]
-                found[word] = np.array(ids, "<u4").tobytes() + self._signs(word[len(letters) :])
+            if letters.isalpha() and len(word) <= CACHED_LENGTH and (letters.isascii() or _LATIN.fullmatch(letters)):
+                low = letters.lower()
+                if not letters.isascii():
+                    low = low.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                ids = [token.id for token in tokenize(low)]
+                found[word] = struct.pack(f"<{len(ids)}I", *ids) + (self._signs(word[len(letters) :]) if letters != word else b"")
             else:
                 others.append(word)
-        coded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        return found | {w: np.array(c.ids, "<u4").tobytes() for w, c in zip(others, coded, strict=True)}
+        if others:
+            coded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+            found |= {w: np.array(c.ids, "<u4").tobytes() for w, c in zip(others, coded, strict=True)}
+        return found
 
     def _signs(self, signs: str) -> bytes:
         if signs not in self.known:
@@ -89,17 +107,18 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> WordEncoder:
+def encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker."""
     return WordEncoder(path)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, with_ids: bool) -> Iterator[pa.RecordBatch]:
-    encoder, end = _encoder(path), np.array([END], "<u4").tobytes()
+    encode, end = encoder(path).encode, np.array([END], "<u4").tobytes()
     names = [c.split()[0] for c in _PIECE.split(", ")]
     for batch in batches:
         rows = []
         texts = [t or "" for t in batch.column("text").to_pylist()]
-        for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
+        for doc, ids in zip(batch.column("doc_id").to_pylist(), encode(texts), strict=True):
             ids += end
             total = len(ids) // 4
             for start in range(0, total, SEQUENCE):
