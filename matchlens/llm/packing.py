@@ -89,10 +89,12 @@ class WordEncoder:
             letters = word.rstrip(SIGNS)
             if letters.isalpha() and len(word) <= CACHED_LENGTH and (letters.isascii() or _LATIN.fullmatch(letters)):
                 low = letters.lower()
-                if not letters.isascii():
-                    low = low.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                ids = [token.id for token in tokenize(low)]
-                found[word] = struct.pack(f"<{len(ids)}I", *ids) + (self._signs(word[len(letters) :]) if letters != word else b"")
+                ids = found.get(low) or self.known.get(low)
+                if ids is None:
+                    plain = low if letters.isascii() else low.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                    coded = [token.id for token in tokenize(plain)]
+                    found[low] = ids = struct.pack(f"<{len(coded)}I", *coded)
+                found[word] = ids + self._signs(word[len(letters) :]) if letters != word else ids
             else:
                 others.append(word)
         if others:

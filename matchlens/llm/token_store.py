@@ -2,9 +2,9 @@
 
 A store is a folder of
 
-- ``ids-*.bin``: the token ids of all documents as little-endian unsigned 32-bit
-  numbers, one document after the other in ascending ``doc_id`` order, a file for each
-  range of ``doc_id``;
+- ``ids-*.u2`` or ``ids-*.u4``: the token ids of all documents as little-endian unsigned
+  numbers of two bytes, or four if the vocabulary needs them, one document after the other in
+  ascending ``doc_id`` order, a file for each range of ``doc_id``;
 - ``shards``: a small table with the name of each file and the number of ids before it;
 - ``index``: a minimal perfect hash function for each bucket of keys. It gives every key
   a slot of its own, in which the place of its ids is stored with a fingerprint of the key, so a
@@ -106,14 +106,16 @@ def _keys(table: pa.Table) -> np.ndarray:
 def _write_ids(batches: Iterator[pa.RecordBatch], folder: str, vocabulary: str) -> Iterator[pa.RecordBatch]:
     """Writes the ids of one partition to a file of its own and tells where each document lies in it."""
     store, path = _open(folder)
-    name, end = f"ids-{uuid.uuid4().hex}.bin", np.array([END], "<u4").tobytes()
+    code = encoder(vocabulary)
+    width = 2 if code.tokenizer.get_vocab_size() <= 1 << 16 else 4
+    name, end = f"ids-{uuid.uuid4().hex}.u{width}", np.array([END], "<u4").tobytes()
     at, last, copy = 0, (), 0
     with store.open_output_stream(f"{path}/{name}", buffer_size=BUFFER) as out:
         for batch in batches:
             rows = []
             texts = batch.column("text").fill_null("").to_pylist()
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder(vocabulary).encode(texts), strict=True):
-                out.write(ids + end)
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), code.encode(texts), strict=True):
+                out.write(np.frombuffer(ids + end, "<u4").astype(f"<u{width}"))
                 last, copy = (doc,), copy + 1 if last == (doc,) else 0
                 rows.append((doc, copy, at, len(ids) // 4 + 1))
                 at += len(ids) // 4 + 1
@@ -149,14 +151,15 @@ def _find(wanted: pa.Table, index: pa.Table) -> pa.Table:
 
 def _read_ids(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     store, path = _open(folder)
-    name, file = None, None
+    name, file, width = None, None, 0
     for batch in batches:
         ids = []
         for wanted, start, length in zip(*(batch.column(c).to_pylist() for c in ("file", "start", "length")), strict=True):
             if wanted != name:
                 name, file = wanted, io.BufferedReader(store.open_input_file(f"{path}/{wanted}"), BUFFER)
-            file.seek(4 * start)
-            ids.append(file.read(4 * length))
+                width = int(name[-1])
+            file.seek(width * start)
+            ids.append(np.frombuffer(file.read(width * length), f"<u{width}").astype("<u4").tobytes())
         before = pa.array(batch.column("before").to_numpy() + batch.column("start").to_numpy())
         crc = pa.array([zlib.crc32(x) for x in ids], pa.int64())
         columns = [*(batch.column(c) for c in ("doc_id", "copy")), before, batch.column("length"), crc, pa.array(ids, pa.binary())]
@@ -218,7 +221,7 @@ def read_tokens(keys: DataFrame, folder: str) -> DataFrame:
     """The stored ids of ``keys`` (``doc_id``, ``copy``); keys that the store doesn't hold give no row, repeated ones one.
 
     Returns ``doc_id``, ``copy``, ``start`` (ids of all documents before it), ``n_tokens``,
-    ``ids_crc32`` and ``ids``. A fingerprint has 32 bits, so about one in four billion
+    ``ids_crc32`` and ``ids`` (four bytes each). A fingerprint has 32 bits, so about one in four billion
     foreign keys is taken for a stored one.
     """
     spark = keys.sparkSession
