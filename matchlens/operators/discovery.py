@@ -147,19 +147,27 @@ def league_profile(league_matches: DataFrame) -> DataFrame:
     )
 
 
+def is_json_object(body: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(body)).startswith("OBJECT"), F.lit(False))
+
+
+def document_url(body: Column) -> Column:
+    """The replay URL in a raw match document, null unless the document is a JSON object with a string there."""
+    parsed = F.try_parse_json(body)
+    kind = F.schema_of_variant(F.try_variant_get(parsed, "$.replay_url", "variant"))
+    is_string = F.coalesce(kind == F.lit("STRING"), F.lit(False))
+    return F.when(is_json_object(body) & is_string, F.try_variant_get(parsed, "$.replay_url", "string"))
+
+
 def raw_documents(match_documents: DataFrame) -> DataFrame:
     """Landed raw documents, one per (file, landing time), with the id, JSON validity and replay URL."""
     docs = match_documents.dropDuplicates(["file_name", "landed_at"])
     digits = F.regexp_extract(F.col("file_name"), RAW_NAME, 1)
-    parsed = F.try_parse_json(F.col("body"))
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    url = F.try_variant_get(parsed, "$.replay_url", "variant")
-    url_is_string = F.coalesce(F.schema_of_variant(url) == F.lit("STRING"), F.lit(False))
     return docs.select(
         "file_name", "landed_at",
         F.when(digits != "", digits).try_cast("bigint").alias("match_id"),
-        is_object.alias("is_json"),
-        F.when(is_object & url_is_string, F.try_variant_get(parsed, "$.replay_url", "string")).alias("replay_url"),
+        is_json_object(F.col("body")).alias("is_json"),
+        document_url(F.col("body")).alias("replay_url"),
         "body",
     )
 

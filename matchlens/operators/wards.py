@@ -1,10 +1,12 @@
-"""Which parts of the map a team's wards watch, and when."""
+"""Which parts of the map a team's wards watch, when, and how long wards last."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import TICKS_PER_SECOND
+
 CELLS = 10
 
 
@@ -55,8 +57,43 @@ def ward_coverage(wards: DataFrame, bounds: dict[str, float], size: int = CELLS)
     return merged.select(*key, "from_second", end.alias("to_second"), "wards")
 
 
-# SQL over the stored tables (views named after them) stating what the operator
-# returns: a period starts where no other ward of the team covers the cell just before.
+def ward_lifetimes(wards: DataFrame, matches: DataFrame, ticks_per_second: float = TICKS_PER_SECOND) -> DataFrame:
+    """The share of each ward type that survives every age at which a ward was removed (Kaplan-Meier estimate).
+
+    A ward still standing at the end of its match is known to have reached that age, and counts among the wards at
+    risk until then, but not as removed. Matches without a positive duration are left out. The windows
+    run over one row per type and age in ticks, so their size is bounded by the length of a match.
+    """
+    played = matches.filter("duration_seconds > 0").select("match_id", "duration_seconds")
+    lived = F.coalesce("removed_seconds", "duration_seconds") - F.col("placed_seconds")
+    age = F.greatest(F.floor(lived * F.lit(float(ticks_per_second)) + F.lit(0.5)), F.lit(0))
+    ages = wards.join(played, "match_id").groupBy("ward_type", age.alias("age_ticks")).agg(
+        F.count(F.lit(1)).alias("wards"), F.count("removed_seconds").alias("removed")
+    )
+    by_age = Window.partitionBy("ward_type").orderBy("age_ticks")
+    at_risk = F.sum("wards").over(by_age.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    rows = ages.withColumn("at_risk", at_risk).filter("removed > 0")
+    survival = F.product(1 - F.col("removed") / F.col("at_risk")).over(by_age)
+    return rows.select("ward_type", "age_ticks", "at_risk", "removed", survival.alias("survival"))
+
+
+# SQL over the stored tables (views named after them) stating what each operator
+# returns. Coverage: a period starts where no other ward of the team covers the cell just before.
+
+WARD_LIFETIMES_SQL = """
+WITH w AS (
+    SELECT ward_type, removed_seconds IS NOT NULL AS gone,
+           CAST(greatest(floor((coalesce(removed_seconds, duration_seconds) - placed_seconds) * 30 + 0.5::DOUBLE), 0) AS BIGINT) AS age_ticks
+    FROM ward_placements JOIN matches USING (match_id) WHERE duration_seconds > 0
+), a AS (
+    SELECT ward_type, age_ticks, count(*) AS n, count(*) FILTER (WHERE gone) AS removed FROM w GROUP BY ward_type, age_ticks
+), r AS (
+    SELECT *, CAST(sum(n) OVER (PARTITION BY ward_type ORDER BY age_ticks DESC) AS BIGINT) AS at_risk FROM a
+)
+SELECT ward_type, age_ticks, at_risk, removed,
+       product(1 - removed / at_risk) OVER (PARTITION BY ward_type ORDER BY age_ticks) AS survival
+FROM r WHERE removed > 0
+"""
 
 WARD_COVERAGE_SQL = """
 WITH c AS (

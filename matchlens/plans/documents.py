@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import builders, events, profile, quality
+from ..operators import builders, events, profile, quality, teamfights
 from ..sources.tables import read_table
 from .outputs import deliver
 
@@ -41,6 +41,10 @@ def objective_timeline(spark: SparkSession, root: str) -> DataFrame:
     return events.objective_timeline(documents(spark, root))
 
 
+def teamfight_report(spark: SparkSession, root: str) -> DataFrame:
+    return teamfights.teamfight_report(documents(spark, root))
+
+
 def build_match(spark: SparkSession, root: str) -> DataFrame:
     return builders.build_match(documents(spark, root))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import matchups, model, sketches, spatial, timeseries, wards, zones
+from ..operators import derived_zones, encounters, matchups, model, phases, sketches, spatial, timeseries, wards, zones
 from ..session import checkpoint_dir
 from ..sources.tables import bounds_values, camp_zones, map_bounds, read_table
 
@@ -166,3 +166,19 @@ def approx_net_worth_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def win_outcome_model(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_dir(spark)
     return model.win_outcome_model(_samples(spark, root), read_table(spark, root, "matches"))
+
+
+def player_encounters(spark: SparkSession, root: str) -> DataFrame:
+    return encounters.player_encounters(_samples(spark, root))
+
+
+def derived_camp_zones(spark: SparkSession, root: str) -> DataFrame:
+    return derived_zones.derived_camp_zones(_samples(spark, root), _bounds(spark, root))
+
+
+def comeback_points(spark: SparkSession, root: str) -> DataFrame:
+    return phases.comeback_points(_samples(spark, root))
+
+
+def ward_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+    return wards.ward_lifetimes(read_table(spark, root, "ward_placements"), read_table(spark, root, "matches"))

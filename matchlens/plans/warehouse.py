@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import discovery, leaderboards, matchups
+from ..operators import discovery, leaderboards, matchups, ratings
 from ..sources.tables import read_silver, read_table
 
 
@@ -170,6 +170,10 @@ def silver_quality_audit(spark: SparkSession, root: str) -> DataFrame:
     return incomplete.unionByName(m_rows).unionByName(pm_rows).unionByName(ts_rows)
 
 
+def team_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.team_ratings(read_table(spark, root, "matches"))
+
+
 # SQL over the stored tables (views named after them) stating what the view
 # summary returns; the tests compare the job with it in DuckDB.
 
