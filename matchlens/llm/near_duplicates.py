@@ -14,7 +14,9 @@ one representative from the start. In a band group every representative is
 compared with the group's most copied one. An exact search then looks for links
 between the groups that this leaves apart: with all shingles in one order, the first
 one that two similar sets share stands near the beginning of both. The order begins
-with rare shingles, so few other sets share them.
+with rare shingles, so few other sets share them. A shingle that many sets turn out to share
+is not used to pair them. Its holders are searched once more among themselves, in
+an order that puts such shingles last, so the number of pairs stays in proportion to the sets.
 """
 
 from __future__ import annotations
@@ -39,6 +41,10 @@ RATE = 20.0
 TOP = 65534
 SAMPLE_SHINGLES = 4_000_000
 COMMON = 4
+CROWDED = 16
+FIRST_KEYS = 4
+SEARCHES = 5
+KNOWN_CROWDED = 1_000_000
 SMALL_ID_LIST = 2_000_000
 
 _FACTORS = np.random.default_rng(977).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -148,17 +154,29 @@ def _shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([pa.array(set_values(keys).view(np.int64))], ["shingle"])
 
 
-def _common_shingles(sets: DataFrame, docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that a sample of the documents repeats, ascending, and how often; they only order the exact search."""
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 1
+def _common_shingles(docs: DataFrame, total: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that a sample of ``docs`` repeats, ascending, and how often; they only order the exact search."""
     part = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < int(min(1.0, SAMPLE_SHINGLES / total) * (1 << 30))
     counts = docs.filter(part).select("text").mapInArrow(partial(_shingles, size=size), "shingle long").groupBy("shingle").count()
-    found = counts.filter(F.col("count") >= COMMON).toArrow()
-    shingle, n = (found.column(c).to_numpy() for c in ("shingle", "count"))
+    return _by_shingle(counts.filter(F.col("count") >= COMMON).toArrow())
+
+
+def _by_shingle(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    shingle, n = (column.to_numpy() for column in counts.columns)
     order = np.argsort(shingle)
     return shingle[order].astype(np.uint64), n[order]
 
 
+def _either(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Both lists of shingles and counts as one, with the larger count of each shingle."""
+    shingle = np.union1d(one[0], two[0])
+    count = np.zeros(len(shingle), np.int64)
+    for known, n in (one, two):
+        at = np.searchsorted(shingle, known)
+        count[at] = np.maximum(count[at], n)
+    return shingle, count
+
+
 def _rarest(batches: Iterator[pa.RecordBatch], size: int, percent: int, common: np.ndarray, often: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The beginning of every set, rare shingles first, that must hold the first one shared with any similar set."""
     for block in blocks(batches, "text", 1 << 20):
@@ -178,24 +196,48 @@ def _rarest(batches: Iterator[pa.RecordBatch], size: int, percent: int, common:
 
 
 def _still_apart(sets: DataFrame, groups: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """All pairs of sets in different groups that can be similar enough."""
-    common, often = _common_shingles(sets, docs, size)
-    ids = sets.select("doc_id").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    ids = ids.select("doc_id", F.coalesce("component", "doc_id").alias("component"))
-    begin = partial(_rarest, size=size, percent=percent, common=common, often=often)
-    rarest = stored(docs.mapInArrow(begin, "doc_id long, n long, rarest array<long>").join(ids, "doc_id"), "rarest")
-    members = rarest.select("doc_id", "component", "n", F.posexplode("rarest").alias("at", "key"))
-    apart = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    members = stored(members.join(apart.select("key"), "key"), "members")
-    # Members of a key's largest group are never paired with each other, so they are one side of the join only.
-    sizes = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
-    largest = sizes.groupBy("key").agg(F.max(F.struct("size", "component")).alias("m")).select("key", F.col("m.component").alias("main"))
-    one = members.join(largest, "key").filter("component <> main").alias("one")
-    # What two sets share lies behind their first shared shingle in both.
-    enough = (100 + percent) * F.least(F.expr("one.n - one.at"), F.expr("two.n - two.at")) >= percent * F.expr("one.n + two.n")
-    once = F.expr("one.component <> two.component AND (two.component = one.main OR one.doc_id < two.doc_id)")
-    pairs = one.join(members.alias("two"), (F.col("one.key") == F.col("two.key")) & once & enough)
-    return pairs.select(F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b")).distinct()
+    """All pairs of sets in different groups that can be similar enough.
+
+    A pair shares its first shingle either with few others, and is paired there, or with
+    many. Then both are among the holders of crowded shingles, which the next search is about.
+    """
+    ids = sets.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    ids = ids.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+    found, crowded, texts = None, (np.zeros(0, np.uint64), np.zeros(0, np.int64)), docs
+    for search in range(SEARCHES):
+        if search:
+            wanted = ids.select("doc_id")
+            texts = docs.join(F.broadcast(wanted) if ids.count() <= SMALL_ID_LIST else wanted, "doc_id", "left_semi")
+        total = ids.agg(F.sum("n_shingles")).first()[0]
+        if not total:
+            break
+        common, often = _either(_common_shingles(texts, total, size), crowded)
+        begin = partial(_rarest, size=size, percent=percent, common=common, often=often)
+        rarest = texts.mapInArrow(begin, "doc_id long, n long, rarest array<long>").join(ids.drop("n_shingles"), "doc_id")
+        members = stored(rarest, "rarest").select("doc_id", "component", "n", F.posexplode("rarest").alias("at", "key"))
+        apart = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+        members = stored(members.join(apart.select("key"), "key"), "members")
+        # Members of a key's largest group are never paired with each other, so they are one side of the join only.
+        sizes = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
+        keys = sizes.groupBy("key").agg(F.max(F.struct("size", "component")).alias("m"), F.sum("size").alias("holders"))
+        keys = stored(keys.select("key", F.col("m.component").alias("main"), "holders", (F.col("holders") - F.col("m.size")).alias("others")), "keys")
+        many = F.col("others") > (CROWDED if search < SEARCHES - 1 else 1 << 62)
+        open_keys = members.join(keys.filter(~many).select("key", "main"), "key")
+        # Two sets that share several keys are paired at one of the first few they share, not at each.
+        first = F.slice(F.array_sort(F.collect_list(F.struct("at", "key"))), 1, FIRST_KEYS).alias("first")
+        open_keys = stored(open_keys.join(open_keys.groupBy("doc_id").agg(first), "doc_id"), "open")
+        one = open_keys.filter("component <> main").alias("one")
+        # What two sets share lies behind their first shared shingle in both.
+        enough = (100 + percent) * F.least(F.expr("one.n - one.at"), F.expr("two.n - two.at")) >= percent * F.expr("one.n + two.n")
+        once = F.expr("one.component <> two.component AND (two.component = one.main OR one.doc_id < two.doc_id)")
+        before = F.expr("NOT exists(one.first, f -> f.at < one.at AND array_contains(two.first.key, f.key))")
+        pairs = one.join(open_keys.alias("two"), (F.col("one.key") == F.col("two.key")) & once & enough & before)
+        pairs = pairs.select(F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b"))
+        found = pairs if found is None else found.union(pairs)
+        shared = keys.filter(many)
+        ids = stored(ids.join(members.join(shared.select("key"), "key").select("doc_id").distinct(), "doc_id", "left_semi"), "crowds")
+        crowded = _either(crowded, _by_shingle(shared.select("key", "holders").orderBy(F.desc("holders"), "key").limit(KNOWN_CROWDED).toArrow()))
+    return found.distinct() if found is not None else sets.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 85) -> DataFrame:
