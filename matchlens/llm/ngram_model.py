@@ -32,7 +32,7 @@ from .words import blocks, mix, split_words
 
 BACKOFF = 200.0
 STEPS = 65535
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 1_000_000
 BLOCK_BYTES = 12 << 20
 BEGIN, END = np.uint64(0x5BD1E9955BD1E995), np.uint64(0xC6A4A7935BD1E995)
 
