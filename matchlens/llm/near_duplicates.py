@@ -224,8 +224,11 @@ def _still_apart(sets: DataFrame, groups: DataFrame, docs: DataFrame, size: int,
         many = F.col("others") > (CROWDED if search < SEARCHES - 1 else 1 << 62)
         open_keys = members.join(keys.filter(~many).select("key", "main"), "key")
         # Two sets that share several keys are paired at one of the first few they share, not at each.
-        first = F.slice(F.array_sort(F.collect_list(F.struct("at", "key"))), 1, FIRST_KEYS).alias("first")
-        open_keys = stored(open_keys.join(open_keys.groupBy("doc_id").agg(first), "doc_id"), "open")
+        shared_keys = F.array_sort(F.collect_list(F.struct("at", "key", "main")))
+        by_set = open_keys.groupBy("doc_id", "component", "n").agg(shared_keys.alias("keys"))
+        first = F.transform(F.slice("keys", 1, FIRST_KEYS), lambda k: F.struct(k["at"].alias("at"), k["key"].alias("key")))
+        each = by_set.select("doc_id", "component", "n", first.alias("first"), F.explode("keys").alias("k"))
+        open_keys = stored(each.select("doc_id", "component", "n", "first", "k.*"), "open")
         one = open_keys.filter("component <> main").alias("one")
         # What two sets share lies behind their first shared shingle in both.
         enough = (100 + percent) * F.least(F.expr("one.n - one.at"), F.expr("two.n - two.at")) >= percent * F.expr("one.n + two.n")
