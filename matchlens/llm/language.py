@@ -7,7 +7,6 @@ second best says how sure the answer is. Case is ignored.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -27,8 +26,6 @@ PIECE = 4096
 LEVEL = 6
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def dictionaries(texts: list[tuple[str, str]]) -> dict[str, bytes]:
     """Raw dictionary content per language from ``(language, text)`` pairs, an equal share of each text."""
@@ -51,7 +48,7 @@ def _predict(batches: Iterator[pa.RecordBatch], known: dict[str, bytes], margin:
         languages, scores = [], []
         for value in batch.column("text"):
             text = value.as_py()
-            if not coders or text is None or _LETTER.search(text) is None:
+            if not coders or text is None or not any(map(str.isalpha, text)):
                 languages.append(UNKNOWN)
                 scores.append(0.0)
                 continue

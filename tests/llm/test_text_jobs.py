@@ -177,9 +177,9 @@ def test_languages_on_held_out_texts(spark, empty):
         return " ".join(w.tobytes().decode() for w in words)
 
     table = spark.createDataFrame([(i, speak("abc"[i % 3], i), "abc"[i % 3]) for i in range(90)], "doc_id long, text string, lang string")
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (4, speak("b", 177))], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (4, speak("b", 177)), (5, "½ ² ①")], "doc_id long, text string")
     got = {r.doc_id: r.lang_pred for r in language.identify_languages(odd, table).collect()}
-    assert got == {1: "und", 2: "und", 3: "und", 4: "b"}
+    assert got == {1: "und", 2: "und", 3: "und", 4: "b", 5: "und"}
     assert {r.lang_pred for r in language.identify_languages(odd, empty).collect()} == {"und"}
 
 
