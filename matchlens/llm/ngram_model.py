@@ -1,27 +1,30 @@
 """Scoring texts with a bigram language model that is spread over the cluster.
 
-Tokens are dealt to shards by their word, so everything a shard needs to know
-about a word is in one place: how often it was seen, and after which words. Each
-shard keeps this as a compact two-level trie: its words in order with Elias-Fano
-coded pointers to their predecessors, and the predecessors in order with a
-quantised log probability. A token is scored by a search among the predecessors
-of its word. With ``c`` for counts in the training texts, ``p1`` for the smoothed word
-probability and a constant ``m``,
+Tokens are sorted by their word over the cluster, so everything a task needs to know
+about a word is in one place: how often it was seen, and after which words. A task
+takes a bounded number of tokens at a time and keeps what it learns of their words as a
+compact two-level trie: the words in order with Elias-Fano coded pointers to their
+predecessors, and the predecessors in order with a quantised log probability. A token is
+scored by a search among the predecessors of its word. With ``c`` for counts in the
+training texts, ``p1`` for the smoothed word probability and a constant ``m``,
 
     p(word | before) = (c(before word) + m p1(word)) / (c(before) + m)
 
 is one for all words together. Its denominator depends on one word only, so every
 token adds it where its own word lives, and a document's score is a sum over
-shards. Words frequent enough to burden one shard are dealt by word pair.
+words. Words too frequent for one task are sorted by word pair, and pairs too frequent
+for one task are scored where their texts are, from counts that every task knows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +35,9 @@ from .words import blocks, mix, split_words
 
 BACKOFF = 200.0
 STEPS = 65535
-SHARD_TOKENS = 1_000_000
+TRIE_TOKENS = 1_000_000
+# Words or pairs with a larger share of all tokens than one in this many are known to every task.
+KNOWN_SHARE = 1_000_000
 BLOCK_BYTES = 12 << 20
 BEGIN, END = np.uint64(0x5BD1E9955BD1E995), np.uint64(0xC6A4A7935BD1E995)
 
@@ -107,10 +112,48 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, before, np.repeat(np.arange(n), words.counts + 1)
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@dataclass
+class Common:
+    """Counts that every task knows: of all tokens, and of the words and pairs too frequent for one task."""
+
+    total: int
+    distinct: int
+    words: np.ndarray
+    word_counts: np.ndarray
+    pairs: np.ndarray
+    pair_counts: np.ndarray
+
+    def chance(self, counts: np.ndarray) -> np.ndarray:
+        return (counts + 0.5) / (self.total + 0.5 * (self.distinct + 1))
+
+
+def _find(keys: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each key in a sorted array, and whether it is there."""
+    if not len(among):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(among, keys), len(among) - 1)
+    return at, among[at] == keys
+
+
+def _pair(word: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return mix(word ^ mix(before))
+
+
+def _learnt(block: pa.RecordBatch, text: np.ndarray) -> np.ndarray:
+    return block.column("learn").to_numpy(zero_copy_only=False).astype(bool)[text]
+
+
+def _count(batches: Iterator[pa.RecordBatch], ends: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs, in all and in training texts; with ``ends``, each pair that ends with one of these words."""
     for block in blocks(batches, "text", BLOCK_BYTES, 60_000):
-        word, n = np.unique(_tokens(block.column("text"))[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
+        key, before, text = _tokens(block.column("text"))
+        learn = _learnt(block, text)
+        if ends is not None:
+            inside = _find(key, ends)[1]
+            key, learn = _pair(key[inside], before[inside]), learn[inside]
+        key, at, n = np.unique(key, return_inverse=True, return_counts=True)
+        learnt = np.bincount(at, learn, len(key)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n), pa.array(learnt)], ["key", "n", "learnt"])
 
 
 def _runs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,65 +165,117 @@ def _runs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield part.slice(a, b - a)
 
 
-_DEALT = "shard long, block long, docs long, learn binary, words binary, owner binary, before binary, text binary"
+# What a group of tokens adds to the texts of a block.
+PART = np.dtype([("text", "<u2"), ("tokens", "<u4"), ("known", "<u4"), ("base", "<f8"), ("score", "<f8")])
+_SORTED = "key long, word long, block long, learnt int, before binary, text binary, sums binary"
 
 
-def _deal(batches: Iterator[pa.RecordBatch], shards: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    names = [c.split()[0] for c in _DEALT.split(", ")]
+def _parts(text: np.ndarray, known: np.ndarray, base: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sums for each distinct ``text`` number, and these numbers."""
+    distinct, at, n = np.unique(text, return_inverse=True, return_counts=True)
+    parts = np.empty(len(distinct), PART)
+    parts["text"], parts["tokens"] = distinct & 0xFFFF, n
+    for name, value in (("known", known), ("base", base), ("score", score)):
+        parts[name] = np.bincount(at, value, len(distinct))
+    return parts, distinct
+
+
+def _cut(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` as one binary for each stretch that begins at one of ``cuts``."""
+    offsets = (np.append(cuts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _joined(column: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all binaries of a column, and how many each holds."""
+    values = np.frombuffer(b"".join(column.to_pylist()), kind)
+    return values, pc.binary_length(column).to_numpy().astype(np.int64) // values.itemsize
+
+
+def _by_word(batches: Iterator[pa.RecordBatch], common: Common) -> Iterator[pa.RecordBatch]:
+    """The tokens of every block by word: their predecessors and texts, those to learn from first."""
+    names = [c.split()[0] for c in _SORTED.split(", ")]
     for block in _runs(blocks(batches, "text", BLOCK_BYTES, 60_000)):
         word, before, text = _tokens(block.column("text"))
-        learn = np.packbits(block.column("learn").to_numpy(zero_copy_only=False).astype(bool)).tobytes()
-        spread = np.isin(word, frequent)
-        shard = (mix(np.where(spread, word ^ mix(before), word)) % np.uint64(shards)).astype(np.int64)
-        order = np.lexsort((text, word, shard))
-        word, before, text, shard = word[order], before[order], text[order], shard[order]
-        cuts = np.searchsorted(shard, np.arange(shards + 1))
-        for i in np.flatnonzero(np.diff(cuts)):
-            part = slice(cuts[i], cuts[i + 1])
-            distinct, owner = np.unique(word[part], return_inverse=True)
-            row = (
-                i, block.column("row")[0].as_py(), block.num_rows, learn, distinct.tobytes(), owner.astype("<u4").tobytes(),
-                (mix(before[part]) >> np.uint64(32)).astype("<u4").tobytes(), text[part].astype("<u2").tobytes(),
+        learn, pair, first = _learnt(block, text), _pair(word, before), block.column("row")[0].as_py()
+        at, ready = _find(pair, common.pairs)
+        if ready.any():
+            counts = common.word_counts[_find(word[ready], common.words)[0]]
+            chance = common.chance(counts)
+            score = np.log10(common.pair_counts[at[ready]] + BACKOFF * chance) - np.log10(counts + BACKOFF)
+            sums = _parts(text[ready], counts > 0, np.log10(chance), score)[0].tobytes()
+            row = (int(mix(np.array([first], np.uint64)).view(np.int64)[0]), 0, first, 0, b"", b"", sums)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([v], t) for v, t in zip(row, [pa.int64()] * 3 + [pa.int32()] + [pa.binary()] * 3, strict=True)], names
             )
-            yield pa.RecordBatch.from_pydict({name: [value] for name, value in zip(names, row, strict=True)})
-
-
-def _score_shard(table: pa.Table, frequent: np.ndarray, often: np.ndarray, total: int, distinct: int) -> pa.Table:
-    rows = table.to_pylist()
-    words = np.unique(np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows]))
-    word, before, text, learn, base = [], [], [], [], 0
-    for r in rows:
-        mine = np.searchsorted(words, np.frombuffer(r["words"], np.uint64))
-        word.append(mine[np.frombuffer(r["owner"], "<u4")])
-        before.append(np.frombuffer(r["before"], "<u4"))
-        at = np.frombuffer(r["text"], "<u2").astype(np.int64)
-        learn.append(np.unpackbits(np.frombuffer(r["learn"], np.uint8))[at].astype(bool))
-        text.append(at + base)
-        base += r["docs"]
-    word, before, text, learn = (np.concatenate(x) for x in (word, before, text, learn))
-    counts = np.bincount(word[learn], minlength=len(words))
-    if len(frequent):
-        place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-        counts = np.where(frequent[place] == words, often[place], counts)
-    chance = (counts + 0.5) / (total + 0.5 * (distinct + 1))
-    pairs, seen = np.unique((word[learn].astype(np.uint64) << np.uint64(32)) | before[learn], return_counts=True)
-    trie = Trie(words, chance, (pairs >> np.uint64(32)).astype(np.int64), pairs.astype(np.uint32), seen)
-    score = trie.score(word, before) - np.log10(counts + BACKOFF)[word]
-    sums = [np.bincount(text, value, base) for value in (score, np.log10(chance)[word], counts[word] > 0, np.ones(len(word)))]
-    cuts = np.cumsum([0, *(r["docs"] for r in rows)])
-    parts = [np.stack([s[a:b] for s in sums]).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    return pa.table({"block": [r["block"] for r in rows], "sums": pa.array(parts, pa.binary())})
+        word, before, text, learn, pair = (x[~ready] for x in (word, before, text, learn, pair))
+        key = np.where(_find(word, common.words)[1], pair, word).view(np.int64)
+        order = np.lexsort((~learn, key))
+        key, word, before, text, learn = (x[order] for x in (key, word, before, text, learn))
+        cuts = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+        if len(cuts):
+            n = len(cuts)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(key[cuts]), pa.array(word[cuts].view(np.int64)), pa.array(np.full(n, first, np.int64)),
+                pa.array(np.add.reduceat(learn.astype(np.int32), cuts), pa.int32()),
+                _cut((mix(before) >> np.uint64(32)).astype("<u4"), cuts), _cut(text.astype("<u2"), cuts), pa.nulls(n, pa.binary()),
+            ], names)
+
+
+def _whole_words(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.Table]:
+    """Sorted rows in tables of about ``tokens`` tokens that end where a key ends."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += pc.sum(pc.binary_length(batch.column("text"))).as_py() // 2
+        if size >= tokens:
+            rows = pa.Table.from_batches(held)
+            key = rows["key"].to_numpy()
+            last = int(np.searchsorted(key, key[-1]))
+            if last:
+                yield rows.slice(0, last)
+                held = rows.slice(last).to_batches()
+                size = sum(pc.sum(pc.binary_length(b.column("text"))).as_py() for b in held) // 2
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _score_words(batches: Iterator[pa.RecordBatch], common: Common, tokens: int) -> Iterator[pa.RecordBatch]:
+    for rows in _whole_words(batches, tokens):
+        ready = pc.is_valid(rows["sums"])
+        yield from rows.filter(ready).select(["block", "sums"]).to_batches()
+        rows = rows.filter(pc.invert(ready))
+        if not rows.num_rows:
+            continue
+        key = rows["key"].to_numpy()
+        new = np.append(True, key[1:] != key[:-1])
+        words = rows["word"].to_numpy()[new].view(np.uint64)
+        before, sizes = _joined(rows["before"], "<u4")
+        text = _joined(rows["text"], "<u2")[0].astype(np.int64)
+        word = np.repeat(np.cumsum(new) - 1, sizes)
+        learn = np.arange(len(text)) < np.repeat(np.cumsum(sizes) - sizes + rows["learnt"].to_numpy(), sizes)
+        counts = np.bincount(word[learn], minlength=len(words))
+        at, frequent = _find(words, common.words)
+        counts[frequent] = common.word_counts[at[frequent]]
+        chance = common.chance(counts)
+        pairs, seen = np.unique((word[learn].astype(np.uint64) << np.uint64(32)) | before[learn], return_counts=True)
+        trie = Trie(words, chance, (pairs >> np.uint64(32)).astype(np.int64), pairs.astype(np.uint32), seen)
+        score = trie.score(word, before) - np.log10(counts + BACKOFF)[word]
+        owners, owner = np.unique(rows["block"].to_numpy(), return_inverse=True)
+        parts, distinct = _parts((np.repeat(owner, sizes) << 16) | text, counts[word] > 0, np.log10(chance)[word], score)
+        cuts = np.searchsorted(distinct >> 16, np.arange(len(owners)))
+        yield pa.RecordBatch.from_arrays([pa.array(owners), _cut(parts, cuts)], ["block", "sums"])
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    sums = sum(np.frombuffer(s, np.float64) for s in table["sums"].to_pylist()).reshape(4, -1)
-    rows = table["block"][0].as_py() + np.arange(sums.shape[1])
-    whole = (np.rint(s).astype(np.int64) for s in sums[2:])
-    known, tokens = whole
-    return pa.table({"row": rows, "n_tokens": tokens, "n_known": known, "base_score": sums[1], "score": sums[0]})
+    parts = _joined(table["sums"], PART)[0]
+    tokens, known, base, score = (np.bincount(parts["text"], parts[name]) for name in PART.names[1:])
+    rows = table["block"][0].as_py() + np.arange(len(tokens))
+    tokens, known = (np.rint(n).astype(np.int64) for n in (tokens, known))
+    return pa.table({"row": rows, "n_tokens": tokens, "n_known": known, "base_score": base, "score": score})
 
 
-def score_texts(docs: DataFrame, learn: str) -> DataFrame:
+def score_texts(docs: DataFrame, learn: str, trie_tokens: int = TRIE_TOKENS) -> DataFrame:
     """Log10 probability of every text under a bigram model of the texts that satisfy ``learn``.
 
     ``docs`` needs ``doc_id`` and ``text``; ``learn`` is an SQL condition on its columns. Words
@@ -188,7 +283,8 @@ def score_texts(docs: DataFrame, learn: str) -> DataFrame:
     a null text is that token alone. Returns per row ``doc_id``, ``held_out`` (not learnt
     from), ``n_tokens``, ``n_known`` (tokens whose word was learnt), ``train_tokens``,
     ``base_score`` (the sum over words alone) and ``score``. If nothing is learnt from, all
-    words are equally likely. An empty table gives an empty result.
+    words are equally likely. An empty table gives an empty result. A task holds about
+    ``trie_tokens`` tokens at a time; the scores don't depend on it.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -197,28 +293,35 @@ def score_texts(docs: DataFrame, learn: str) -> DataFrame:
         F.col("text").cast("string").alias("text"),
         F.coalesce(F.expr(learn), F.lit(False)).alias("learn"),
     )
-    counts = slim.filter("learn").select("text").mapInArrow(_word_counts, "word long, n long")
-    counts = stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    facts = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count(F.lit(1)).alias("distinct")).first()
-    shards = max(2 * spark.sparkContext.defaultParallelism, -(-facts["total"] // SHARD_TOKENS))
-    rows = counts.filter(F.col("n") > facts["total"] / (8 * shards)).collect()
-    frequent = np.array([r["word"] for r in rows], np.int64).view(np.uint64)
-    order = np.argsort(frequent)
-    often = np.array([r["n"] for r in rows], np.int64)[order]
-    frequent = frequent[order]
-
     numbered = stored(slim.withColumn("row", F.monotonically_increasing_id()), "numbered")
-    dealt = numbered.select("row", "text", "learn").mapInArrow(partial(_deal, shards=shards, frequent=frequent), _DEALT)
 
-    def score(shard: pa.Table) -> pa.Table:
-        return _score_shard(shard, frequent, often, facts["total"], facts["distinct"])
-
-    parts = dealt.groupBy("shard").applyInArrow(score, "block long, sums binary")
+    def counted(ends: np.ndarray | None) -> DataFrame:
+        each = numbered.select("text", "learn").mapInArrow(partial(_count, ends=ends), "key long, n long, learnt long")
+        return each.groupBy("key").agg(F.sum("n").alias("n"), F.sum("learnt").alias("learnt"))
+
+    def frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        rows = counts.filter(F.col("n") > limit).toArrow()
+        keys = rows["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        return keys[order], rows["learnt"].to_numpy()[order]
+
+    counts = stored(counted(None), "words")
+    totals = counts.agg(F.sum("n").alias("n"), F.sum("learnt").alias("learnt"), F.count_if(F.col("learnt") > 0).alias("distinct"))
+    facts = totals.first()
+    limit = max(trie_tokens // 4, (facts["n"] or 0) // KNOWN_SHARE)
+    words, word_counts = frequent(counts)
+    pairs, pair_counts = frequent(counted(words)) if len(words) else (words, word_counts)
+    common = Common(facts["learnt"] or 0, facts["distinct"], words, word_counts, pairs, pair_counts)
+
+    tokens = numbered.select("row", "text", "learn").mapInArrow(partial(_by_word, common=common), _SORTED)
+    parts = tokens.repartition("key").sortWithinPartitions("key").mapInArrow(
+        partial(_score_words, common=common, tokens=trie_tokens), "block long, sums binary"
+    )
     found = parts.groupBy("block").applyInArrow(
         _add_up, "row long, n_tokens long, n_known long, base_score double, score double"
     )
     return numbered.select("row", "doc_id", (~F.col("learn")).alias("held_out")).join(found, "row").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(facts["total"]).cast("long").alias("train_tokens"), "base_score", "score"
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(common.total).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 

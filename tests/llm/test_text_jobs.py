@@ -220,14 +220,18 @@ def test_mixing_thins_a_domain_that_outweighs_the_others(spark):
     assert 0.04 < noisy / sum(r.rate * r.words for r in rates) < 0.06
 
 
-def test_model_scores_equal_the_formula(docs, empty, texts):
-    rows = ngram_model.score_texts(docs, "doc_id % 2 = 1").collect()
+@pytest.mark.parametrize("trie_tokens", [ngram_model.TRIE_TOKENS, 400, 8])
+def test_model_scores_equal_the_formula(docs, empty, texts, trie_tokens):
+    rows = ngram_model.score_texts(docs, "doc_id % 2 = 1", trie_tokens).collect()
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in texts.items()}
     learnt = [tokens[i] for i in [*texts, 7] if i % 2]
     words = [w for t in learnt for w in t]
     pairs = [p for t in learnt for p in zip([0, *t], t, strict=False)]
     n, m = len(words), ngram_model.BACKOFF
     for r in rows:
+        known = set(words)
+        assert (r.n_tokens, r.train_tokens, r.held_out) == (len(tokens[r.doc_id]), n, r.doc_id % 2 == 0)
+        assert r.n_known == sum(w in known for w in tokens[r.doc_id])
         chance = [(words.count(w) + 0.5) / (n + 0.5 * (len(set(words)) + 1)) for w in tokens[r.doc_id][:200]]
         if len(tokens[r.doc_id]) <= 200:
             before = [0, *tokens[r.doc_id][:-1]]
