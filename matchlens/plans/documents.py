@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import builders, events, profile, quality, teamfights
+from ..operators import builders, events, profile, purchases, quality, teamfights
+from ..session import scratch_path
 from ..sources.tables import read_table
 from .outputs import deliver
 
@@ -31,16 +32,23 @@ def parsed_match_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_event_log(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """The event table of all documents (returned), with the entries that can't be read as a side output."""
+    """Write the event table of all documents (returned) and, beside it, the entries that can't be read.
+
+    Both go below ``output``, by default a new folder in the shared working folder.
+    """
     entries = events.log_entries(documents(spark, root))
     unreadable = entries.filter("event_seconds IS NULL").drop("event_seconds", "name")
-    return deliver(spark, entries.filter("event_seconds IS NOT NULL"), {"unreadable": unreadable}, output)
+    return deliver(spark, entries.filter("event_seconds IS NOT NULL"), {"unreadable": unreadable}, output or scratch_path(spark, "events"))
 
 
 def objective_timeline(spark: SparkSession, root: str) -> DataFrame:
     return events.objective_timeline(documents(spark, root))
 
 
+def purchase_orders(spark: SparkSession, root: str) -> DataFrame:
+    return purchases.purchase_orders(documents(spark, root))
+
+
 def teamfight_report(spark: SparkSession, root: str) -> DataFrame:
     return teamfights.teamfight_report(documents(spark, root))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import discovery, leaderboards, matchups, ratings
+from ..operators import discovery, identities, leaderboards, matchups, ratings
 from ..sources.tables import read_silver, read_table
 
 
@@ -182,3 +182,7 @@ SELECT 'matches' AS view_name, count(*) AS row_count, count(DISTINCT match_id) A
 UNION ALL SELECT 'player_matches', count(*), count(DISTINCT match_id) FROM player_matches
 UNION ALL SELECT 'player_timeseries', count(*), count(DISTINCT match_id) FROM player_timeseries
 """
+
+
+def player_identities(spark: SparkSession, root: str) -> DataFrame:
+    return identities.player_identities(read_table(spark, root, "player_matches"), read_table(spark, root, "matches"))
