@@ -12,7 +12,7 @@ training texts, ``p1`` for the smoothed word probability and a constant ``m``,
 
 is one for all words together. Its denominator depends on one word only, so every
 token adds it where its own word lives, and a document's score is a sum over
-words. Words too frequent for one task are sorted by word pair, and pairs too frequent
+words. Words too frequent for one task are split by their predecessors, and pairs too frequent
 for one task are scored where their texts are, from counts that every task knows.
 """
 
@@ -120,6 +120,7 @@ class Common:
     distinct: int
     words: np.ndarray
     word_counts: np.ndarray
+    splits: np.ndarray
     pairs: np.ndarray
     pair_counts: np.ndarray
 
@@ -166,7 +167,7 @@ def _runs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 # What a group of tokens adds to the texts of a block.
-PART = np.dtype([("text", "<u2"), ("tokens", "<u4"), ("known", "<u4"), ("base", "<f8"), ("score", "<f8")])
+PART = np.dtype([("text", "<u2"), ("tokens", "<u4"), ("known", "<u4"), ("base", "<f8"), ("score", "<f4")])
 _SORTED = "key long, word long, block long, learnt int, before binary, text binary, sums binary"
 
 
@@ -208,8 +209,11 @@ def _by_word(batches: Iterator[pa.RecordBatch], common: Common) -> Iterator[pa.R
             yield pa.RecordBatch.from_arrays(
                 [pa.array([v], t) for v, t in zip(row, [pa.int64()] * 3 + [pa.int32()] + [pa.binary()] * 3, strict=True)], names
             )
-        word, before, text, learn, pair = (x[~ready] for x in (word, before, text, learn, pair))
-        key = np.where(_find(word, common.words)[1], pair, word).view(np.int64)
+        word, before, text, learn = (x[~ready] for x in (word, before, text, learn))
+        key, (at, frequent) = word.copy(), _find(word, common.words)
+        split = mix(before[frequent]) % common.splits[at[frequent]]
+        key[frequent] = mix(word[frequent] ^ mix(split + np.uint64(1)))
+        key = key.view(np.int64)
         order = np.lexsort((~learn, key))
         key, word, before, text, learn = (x[order] for x in (key, word, before, text, learn))
         cuts = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
@@ -299,19 +303,19 @@ def score_texts(docs: DataFrame, learn: str, trie_tokens: int = TRIE_TOKENS) ->
         each = numbered.select("text", "learn").mapInArrow(partial(_count, ends=ends), "key long, n long, learnt long")
         return each.groupBy("key").agg(F.sum("n").alias("n"), F.sum("learnt").alias("learnt"))
 
-    def frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    def frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows = counts.filter(F.col("n") > limit).toArrow()
         keys = rows["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        return keys[order], rows["learnt"].to_numpy()[order]
+        return keys[order], rows["learnt"].to_numpy()[order], rows["n"].to_numpy()[order].astype(np.uint64) // np.uint64(limit) + np.uint64(1)
 
     counts = stored(counted(None), "words")
     totals = counts.agg(F.sum("n").alias("n"), F.sum("learnt").alias("learnt"), F.count_if(F.col("learnt") > 0).alias("distinct"))
     facts = totals.first()
     limit = max(trie_tokens // 4, (facts["n"] or 0) // KNOWN_SHARE)
-    words, word_counts = frequent(counts)
-    pairs, pair_counts = frequent(counted(words)) if len(words) else (words, word_counts)
-    common = Common(facts["learnt"] or 0, facts["distinct"], words, word_counts, pairs, pair_counts)
+    words = frequent(counts)
+    pairs = frequent(counted(words[0])) if len(words[0]) else words
+    common = Common(facts["learnt"] or 0, facts["distinct"], *words, *pairs[:2])
 
     tokens = numbered.select("row", "text", "learn").mapInArrow(partial(_by_word, common=common), _SORTED)
     parts = tokens.repartition("key").sortWithinPartitions("key").mapInArrow(
