@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -27,6 +28,9 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # How this vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space in a row that the pattern is not run over, as it would go too deep.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
 
 @lru_cache(maxsize=1)
 def _encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
@@ -38,6 +42,17 @@ def _encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("sections", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a whole text. The last blank of a very long run belongs to what follows, the others are one piece."""
+    ids, at = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids.append(encoding.encode_to_numpy(text[at : run.start()], disallowed_special=()))
+        ids.append(np.array(encoding._encode_single_piece(text[run.start() : end]), np.uint32))
+        at = end
+    return np.concatenate([*ids, encoding.encode_to_numpy(text[at:], disallowed_special=())])
+
+
 def attribute(sizes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, int]:
     """Tokens per section and the number of tokens that cross a border.
 
@@ -69,7 +84,7 @@ def _count(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBa
             raw = np.frombuffer(text.encode(), np.uint8)
             bounds = np.unique(np.concatenate([[0], np.flatnonzero(raw == 10) + 1, [len(raw)]]))
             if len(raw):
-                ids = encoding.encode_to_numpy(text, disallowed_special=())
+                ids = token_ids(encoding, text)
                 counts, crossing = attribute(sizes[ids], bounds)
             else:
                 ids, counts, crossing = [], np.zeros(0, np.int64), 0

@@ -296,3 +296,11 @@ def test_words_get_the_same_ids_as_whole_texts():
     texts = ["Plain words, then. a.b,c", "don't I'LL, it's.'s ,.x", "É. straße İx ABC..", "a***,--\nb|c <|endoftext|>. ok,", "x" * 200 + ".", ""]
     whole = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert list(encoder.encode(texts)) == whole
+
+
+def test_very_long_blanks_have_the_ids_of_the_whole_text():
+    encoding = token_counts._encoding(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY))[0]
+    for blank in (" ", "\n", "\u3000", " \n"):
+        for text in (f"a b{blank * 120_000}c d", blank * 120_000, f"{blank * 120_000}, x{blank * 120_000}"):
+            assert token_counts.token_ids(encoding, text).tolist() == encoding.encode(text)
+    assert len(token_counts.token_ids(encoding, "a" + " " * 1_200_000 + "b")) > 2
