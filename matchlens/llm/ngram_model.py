@@ -145,12 +145,15 @@ def _learnt(block: pa.RecordBatch, text: np.ndarray) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch], ends: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """How often each word occurs, in all and in training texts; with ``ends``, each pair that ends with one of these words."""
+    """How often each word occurs, in all and in training texts; with ``ends``, each pair of two of these words.
+
+    The beginning of a text counts as one of them.
+    """
     for block in blocks(batches, "text", BLOCK_BYTES, 60_000):
         key, before, text = _tokens(block.column("text"))
         learn = _learnt(block, text)
         if ends is not None:
-            inside = _find(key, ends)[1]
+            inside = _find(key, ends)[1] & (_find(before, ends)[1] | (before == BEGIN))
             key, learn = _pair(key[inside], before[inside]), learn[inside]
         key, at, n = np.unique(key, return_inverse=True, return_counts=True)
         learnt = np.bincount(at, learn, len(key)).astype(np.int64)
