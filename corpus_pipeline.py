@@ -5,6 +5,9 @@ kept and the folder of the stored tables, and returns the documents that go on;
 the last one returns packed sequences. ``run`` writes every stage's result to the
 shared working folder and reads it again, so a lost machine repeats one stage at
 most.
+
+Documents are told apart by ``doc_id``. Rows without one leave in the first stage. Rows
+with the same id stay if one of them does, until the near-duplicate stage keeps one row.
 """
 
 from __future__ import annotations

@@ -304,3 +304,9 @@ def test_very_long_blanks_have_the_ids_of_the_whole_text():
         for text in (f"a b{blank * 120_000}c d", blank * 120_000, f"{blank * 120_000}, x{blank * 120_000}"):
             assert token_counts.token_ids(encoding, text).tolist() == encoding.encode(text)
     assert len(token_counts.token_ids(encoding, "a" + " " * 1_200_000 + "b")) > 2
+
+
+def test_stages_decide_by_document_id(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "doc_id long, text string")
+    kept = spark.createDataFrame([(1,), (1,), (None,)], "doc_id long")
+    assert sorted(r.text for r in corpus_pipeline._only(docs, kept).collect()) == ["a", "b"]
