@@ -169,9 +169,21 @@ def _runs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield part.slice(a, b - a)
 
 
+# What is left of a token once it is sorted by its word.
+TOKEN = np.dtype([("before", "<u4"), ("text", "<u2")])
 # What a group of tokens adds to the texts of a block.
 PART = np.dtype([("text", "<u2"), ("tokens", "<u4"), ("known", "<u4"), ("base", "<f8"), ("score", "<f4")])
-_SORTED = "key long, word long, block long, learnt int, before binary, text binary, sums binary"
+# ``word`` is null where it equals ``key``.
+_SORTED = "key long, word long, block long, learnt int, tokens binary, sums binary"
+
+
+def _packed(parts: np.ndarray) -> bytes:
+    """The first bytes of all parts, then the second ones and so on: most are zeros of small counts, which compress well."""
+    return parts.view(np.uint8).reshape(-1, PART.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(data, np.uint8).reshape(PART.itemsize, -1).T.tobytes(), PART)
 
 
 def _parts(text: np.ndarray, known: np.ndarray, base: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -190,8 +202,8 @@ def _cut(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _joined(column: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers in all binaries of a column, and how many each holds."""
+def _joined(column: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values in all binaries of a column, and how many each holds."""
     values = np.frombuffer(b"".join(column.to_pylist()), kind)
     return values, pc.binary_length(column).to_numpy().astype(np.int64) // values.itemsize
 
@@ -207,10 +219,10 @@ def _by_word(batches: Iterator[pa.RecordBatch], common: Common) -> Iterator[pa.R
             counts = common.word_counts[_find(word[ready], common.words)[0]]
             chance = common.chance(counts)
             score = np.log10(common.pair_counts[at[ready]] + BACKOFF * chance) - np.log10(counts + BACKOFF)
-            sums = _parts(text[ready], counts > 0, np.log10(chance), score)[0].tobytes()
-            row = (int(mix(np.array([first], np.uint64)).view(np.int64)[0]), 0, first, 0, b"", b"", sums)
+            sums = _parts(text[ready], counts > 0, np.log10(chance), score)[0]
+            row = (int(mix(np.array([first], np.uint64)).view(np.int64)[0]), None, first, 0, b"", _packed(sums))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([v], t) for v, t in zip(row, [pa.int64()] * 3 + [pa.int32()] + [pa.binary()] * 3, strict=True)], names
+                [pa.array([v], t) for v, t in zip(row, [pa.int64()] * 3 + [pa.int32()] + [pa.binary()] * 2, strict=True)], names
             )
         word, before, text, learn = (x[~ready] for x in (word, before, text, learn))
         key, (at, frequent) = word.copy(), _find(word, common.words)
@@ -219,13 +231,15 @@ def _by_word(batches: Iterator[pa.RecordBatch], common: Common) -> Iterator[pa.R
         key = key.view(np.int64)
         order = np.lexsort((~learn, key))
         key, word, before, text, learn = (x[order] for x in (key, word, before, text, learn))
+        tokens = np.empty(len(key), TOKEN)
+        tokens["before"], tokens["text"] = mix(before) >> np.uint64(32), text
         cuts = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
         if len(cuts):
             n = len(cuts)
             yield pa.RecordBatch.from_arrays([
-                pa.array(key[cuts]), pa.array(word[cuts].view(np.int64)), pa.array(np.full(n, first, np.int64)),
+                pa.array(key[cuts]), pa.array(word[cuts].view(np.int64), mask=~frequent[order][cuts]), pa.array(np.full(n, first, np.int64)),
                 pa.array(np.add.reduceat(learn.astype(np.int32), cuts), pa.int32()),
-                _cut((mix(before) >> np.uint64(32)).astype("<u4"), cuts), _cut(text.astype("<u2"), cuts), pa.nulls(n, pa.binary()),
+                _cut(tokens, cuts), pa.nulls(n, pa.binary()),
             ], names)
 
 
@@ -234,7 +248,7 @@ def _whole_words(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.
     held, size = [], 0
     for batch in batches:
         held.append(batch)
-        size += pc.sum(pc.binary_length(batch.column("text"))).as_py() // 2
+        size += pc.sum(pc.binary_length(batch.column("tokens"))).as_py() // TOKEN.itemsize
         if size >= tokens:
             rows = pa.Table.from_batches(held)
             key = rows["key"].to_numpy()
@@ -242,7 +256,7 @@ def _whole_words(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.
             if last:
                 yield rows.slice(0, last)
                 held = rows.slice(last).to_batches()
-                size = sum(pc.sum(pc.binary_length(b.column("text"))).as_py() for b in held) // 2
+                size = sum(pc.sum(pc.binary_length(b.column("tokens"))).as_py() for b in held) // TOKEN.itemsize
     if held:
         yield pa.Table.from_batches(held)
 
@@ -256,9 +270,9 @@ def _score_words(batches: Iterator[pa.RecordBatch], common: Common, tokens: int)
             continue
         key = rows["key"].to_numpy()
         new = np.append(True, key[1:] != key[:-1])
-        words = rows["word"].to_numpy()[new].view(np.uint64)
-        before, sizes = _joined(rows["before"], "<u4")
-        text = _joined(rows["text"], "<u2")[0].astype(np.int64)
+        words = pc.coalesce(rows["word"], rows["key"]).to_numpy()[new].view(np.uint64)
+        found, sizes = _joined(rows["tokens"], TOKEN)
+        before, text = found["before"].copy(), found["text"].astype(np.int64)
         word = np.repeat(np.cumsum(new) - 1, sizes)
         learn = np.arange(len(text)) < np.repeat(np.cumsum(sizes) - sizes + rows["learnt"].to_numpy(), sizes)
         counts = np.bincount(word[learn], minlength=len(words))
@@ -270,12 +284,13 @@ def _score_words(batches: Iterator[pa.RecordBatch], common: Common, tokens: int)
         score = trie.score(word, before) - np.log10(counts + BACKOFF)[word]
         owners, owner = np.unique(rows["block"].to_numpy(), return_inverse=True)
         parts, distinct = _parts((np.repeat(owner, sizes) << 16) | text, counts[word] > 0, np.log10(chance)[word], score)
-        cuts = np.searchsorted(distinct >> 16, np.arange(len(owners)))
-        yield pa.RecordBatch.from_arrays([pa.array(owners), _cut(parts, cuts)], ["block", "sums"])
+        cuts = np.searchsorted(distinct >> 16, np.arange(1, len(owners)))
+        sums = [_packed(p) for p in np.split(parts, cuts)]
+        yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(sums, pa.binary())], ["block", "sums"])
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    parts = _joined(table["sums"], PART)[0]
+    parts = np.concatenate([_unpacked(data) for data in table["sums"].to_pylist()])
     tokens, known, base, score = (np.bincount(parts["text"], parts[name]) for name in PART.names[1:])
     rows = table["block"][0].as_py() + np.arange(len(tokens))
     tokens, known = (np.rint(n).astype(np.int64) for n in (tokens, known))

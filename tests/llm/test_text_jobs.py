@@ -248,6 +248,16 @@ def test_pointers_read_back():
     assert (ngram_model.EliasFano(values).get(np.arange(500)) == values).all()
 
 
+def test_parts_of_scores_are_packed_so_that_they_compress():
+    random = np.random.default_rng(5)
+    text, known = np.sort(random.integers(0, 3000, 4000)), random.integers(0, 2, 4000)
+    parts = ngram_model._parts(text, known, random.normal(size=4000), random.normal(size=4000))[0]
+    packed = ngram_model._packed(parts)
+    assert (ngram_model._unpacked(packed) == parts).all()
+    codec = pa.Codec("lz4")
+    assert len(codec.compress(packed)) < 0.9 * len(codec.compress(parts.tobytes()))
+
+
 def test_neighbours_reach_the_needed_recall(spark):
     points = np.random.default_rng(8).normal(size=(1500, 16))
     rows = [(i, p.tolist()) for i, p in enumerate(points)]
