@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from ..session import session_conf, ship_package
 from ..sources.tables import table_path
 from .components import connected, stored
 from .words import blocks, mix, owners, set_values, shingle_sets, split_words
@@ -46,6 +46,8 @@ FIRST_KEYS = 4
 SEARCHES = 5
 KNOWN_CROWDED = 1_000_000
 SMALL_ID_LIST = 2_000_000
+# Texts, or pairs of texts, that a Python step receives at a time; the usual 10,000 take much memory.
+BATCH_ROWS = 2000
 
 _FACTORS = np.random.default_rng(977).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, registers binary"
@@ -256,18 +258,19 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 85)
     spark = docs.sparkSession
     ship_package(spark)
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = stored(slim.mapInArrow(partial(_sketch, size=shingle), _SKETCH_SCHEMA), "sketches")
-    same = ["n_shingles", "set_a", "set_b"]
-    sets = (
-        sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-        .groupBy(*same)
-        .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("registers").alias("registers"))
-    )
-    sets = stored(sets, "sets")
-    banded = _banded(sets)
-    links = stored(_confirm(_with_first(banded), sets, slim, shingle, percent), "confirmed")
-    more = stored(_confirm(_still_apart(sets, connected(links), slim, shingle, percent), sets, slim, shingle, percent), "confirmed")
-    groups = connected(links.union(more))
+    with session_conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS)):
+        sketches = stored(slim.mapInArrow(partial(_sketch, size=shingle), _SKETCH_SCHEMA), "sketches")
+        same = ["n_shingles", "set_a", "set_b"]
+        sets = (
+            sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
+            .groupBy(*same)
+            .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("registers").alias("registers"))
+        )
+        sets = stored(sets, "sets")
+        banded = _banded(sets)
+        links = stored(_confirm(_with_first(banded), sets, slim, shingle, percent), "confirmed")
+        more = stored(_confirm(_still_apart(sets, connected(links), slim, shingle, percent), sets, slim, shingle, percent), "confirmed")
+        groups = connected(links.union(more))
     found = sets.select(*same, F.col("doc_id").alias("id")).join(groups, "id", "left")
     found = found.select(*same, F.coalesce("component", "id").alias("component_id"))
     return (

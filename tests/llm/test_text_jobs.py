@@ -248,6 +248,16 @@ def test_pointers_read_back():
     assert (ngram_model.EliasFano(values).get(np.arange(500)) == values).all()
 
 
+def test_near_duplicates_hand_few_texts_at_a_time_to_python(spark, monkeypatch):
+    name, seen, stored = "spark.sql.execution.arrow.maxRecordsPerBatch", set(), near_duplicates.stored
+    before = spark.conf.get(name)
+    monkeypatch.setattr(near_duplicates, "stored", lambda *args: (seen.add(int(spark.conf.get(name))), stored(*args))[1])
+    table = spark.createDataFrame([(1, prose(70, 60)), (2, prose(70, 60)), (3, prose(71, 60))], "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(table).collect()}
+    assert groups == {1: 1, 2: 1, 3: 3}
+    assert max(seen) <= 2000 and spark.conf.get(name) == before
+
+
 def test_parts_of_scores_are_packed_so_that_they_compress():
     random = np.random.default_rng(5)
     text, known = np.sort(random.integers(0, 3000, 4000)), random.integers(0, 2, 4000)
