@@ -26,7 +26,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import session_conf, ship_package
@@ -217,8 +217,9 @@ def _still_apart(sets: DataFrame, groups: DataFrame, docs: DataFrame, size: int,
         begin = partial(_rarest, size=size, percent=percent, common=common, often=often)
         rarest = texts.mapInArrow(begin, "doc_id long, n long, rarest array<long>").join(ids.drop("n_shingles"), "doc_id")
         members = stored(rarest, "rarest").select("doc_id", "component", "n", F.posexplode("rarest").alias("at", "key"))
-        apart = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-        members = stored(members.join(apart.select("key"), "key"), "members")
+        holders = Window.partitionBy("key")
+        apart = F.min("component").over(holders) < F.max("component").over(holders)
+        members = stored(members.withColumn("apart", apart).filter("apart").drop("apart"), "members")
         # Members of a key's largest group are never paired with each other, so they are one side of the join only.
         sizes = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
         keys = sizes.groupBy("key").agg(F.max(F.struct("size", "component")).alias("m"), F.sum("size").alias("holders"))
