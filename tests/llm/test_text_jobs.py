@@ -310,6 +310,55 @@ def test_the_first_holder_has_a_row_if_the_last_holds_parts_only(spark):
     assert {(r.doc_id, r.other_id, r.first_word, r.last_word) for r in found} == {(0, 1, 20, 79), (1, 0, 20, 79)}
 
 
+def found_passages(spark, texts):
+    table = spark.createDataFrame([(i, " ".join(itertools.chain.from_iterable(t))) for i, t in enumerate(texts)], "doc_id long, text string")
+    return {(r.doc_id, r.first_word, r.last_word) for r in shared_passages.shared_passages(table).collect()}
+
+
+def test_documents_between_others_that_hold_parts_have_their_passage(spark):
+    passage, other = prose(200, 50).split(), [prose(201 + i, 30).split() for i in range(12)]
+    whole = [(other[i], passage, other[i + 1]) for i in (4, 6)]
+    parts = [(other[0], passage[:30], other[1]), (other[2], passage[20:], other[3])]
+    ends = [(other[8], passage[:30], other[9]), (other[10], passage[20:], other[11])]
+    assert found_passages(spark, [*parts, *whole, *ends]) == {(2, 30, 79), (3, 30, 79)}
+
+
+def test_every_repeated_run_of_fifty_words_lies_in_a_passage(spark):
+    rng, sources, texts = np.random.default_rng(250), [prose(251 + i, 160).split() for i in range(3)], []
+    for i in range(60):
+        parts = []
+        for k in range(3):
+            begin, size = rng.integers(0, 100), rng.integers(25, 80)
+            part = sources[rng.integers(0, 3)][begin : begin + size]
+            parts += [[f"x{i}-{k}" if rng.random() < 0.01 else w for w in part], prose(300 + 3 * i + k, 12).split()]
+        texts.append(parts)
+    found, holders = found_passages(spark, texts), {}
+    for i, words in enumerate(list(itertools.chain.from_iterable(t)) for t in texts):
+        for at in range(len(words) - 49):
+            holders.setdefault(tuple(words[at : at + 50]), set()).add((i, at))
+    repeated = [place for places in holders.values() if len({i for i, _ in places}) > 1 for place in places]
+    assert len(repeated) > 100
+    assert [(i, at) for i, at in repeated if not any(d == i and p <= at and at + 49 <= q for d, p, q in found)] == []
+
+
+def test_every_place_of_a_passage_is_found(spark):
+    passage, other = prose(220, 60).split(), [prose(221 + i, 30).split() for i in range(5)]
+    texts = [(other[0], passage, other[1], passage), (other[2], passage, other[3])]
+    assert found_passages(spark, texts) == {(0, 30, 89), (0, 120, 179), (1, 30, 89)}
+
+
+def test_a_passage_before_text_on_a_common_template_is_found(spark):
+    passage, template = prose(230, 60).split(), prose(231, 200).split()
+    filled = [[w if k % 10 < 4 else f"t{i}-{k}" for k, w in enumerate(template)] for i in range(2)]
+    # With four blanks of the template, 76 of 94 words are equal; with one more, 80 of 104.
+    assert found_passages(spark, [(passage, t) for t in filled]) == {(0, 0, 93), (1, 0, 93)}
+
+
+def test_two_short_parts_around_a_change_are_one_passage(spark):
+    one, two = prose(240, 40).split(), prose(241, 40).split()
+    assert found_passages(spark, [(one, prose(242 + i, 15).split(), two) for i in range(2)]) == {(0, 0, 94), (1, 0, 94)}
+
+
 def test_words_get_the_same_ids_as_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     encoder = packing.WordEncoder(path)
