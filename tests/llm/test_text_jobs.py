@@ -359,6 +359,26 @@ def test_two_short_parts_around_a_change_are_one_passage(spark):
     assert found_passages(spark, [(one, prose(242 + i, 15).split(), two) for i in range(2)]) == {(0, 0, 94), (1, 0, 94)}
 
 
+def test_alignments_with_too_few_equal_words_are_not_searched_for_passages(monkeypatch):
+    searched, passages = [], shared_passages.passages
+    monkeypatch.setattr(shared_passages, "passages", lambda runs: searched.append(runs[:, 2].sum()) or passages(runs))
+    common = prose(260, 60).split()
+    texts = [[" ".join([prose(261 + i, 30), *common[:n], prose(271 + i, 30)]) for n in (12, 49, 60)] for i in range(2)]
+    seeds = [[30]] * 3
+    columns = {"doc_id": [0, 1, 2], "other_id": [3, 4, 5], "at": seeds, "other_at": seeds, "text": texts[0], "other_text": texts[1]}
+    found = pa.Table.from_batches(shared_passages._aligned(iter([pa.RecordBatch.from_pydict(columns)]))).to_pylist()
+    assert {(r["doc_id"], r["first_word"], r["last_word"], r["equal_words"]) for r in found} == {(2, 30, 89, 60), (5, 30, 89, 60)}
+    assert searched == [60]
+
+
+def test_texts_go_on_after_the_smallest_change():
+    rng = np.random.default_rng(280)
+    for _ in range(300):
+        one, two = (rng.integers(0, 60, rng.integers(0, 26)).tolist() for _ in range(2))
+        places = [(a + b, abs(a - b), a, b) for a, v in enumerate(one) for b, w in enumerate(two) if v == w]
+        assert shared_passages._next_match(one, two) == (min(places)[2:] if places else None)
+
+
 def test_words_get_the_same_ids_as_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     encoder = packing.WordEncoder(path)
